@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import FEATURES, FOLD, IS_TRAIN, LABEL, SEED
 from shelfcast.operators.folds import assign_folds, fold_column
-from shelfcast.operators.rows import filter_missing
 
 
 @dataclass(frozen=True)
@@ -29,11 +28,11 @@ class Split:
 
     def fitting_rows(self, rows: DataFrame) -> DataFrame:
         """The complete training rows of the other folds."""
-        return filter_missing(rows.where(~self.predicts), [LABEL, FEATURES])
+        return rows.where(~self.predicts).dropna(subset=[LABEL, FEATURES])
 
     def validation_rows(self, rows: DataFrame) -> DataFrame:
         """The complete training rows of this fold."""
-        return filter_missing(rows.where(self.holds_out), [LABEL, FEATURES])
+        return rows.where(self.holds_out).dropna(subset=[LABEL, FEATURES])
 
 
 @dataclass(frozen=True)

@@ -1 +1,4 @@
-"""DataFrame operators. They take column names as arguments and know nothing about retail."""
+"""DataFrame operators. They take column names as arguments and know nothing about retail.
+
+A missing value is null. Rows from elsewhere than ``sources`` should go through ``without_nans`` first.
+"""

@@ -14,7 +14,7 @@ from shelfcast.operators.groupstats import global_mean
 from shelfcast.operators.keys import KEY_NAME, KEY_VALUE, Keys, aggregate_by, cross_keys, melt_keys
 from shelfcast.operators.lookup import Lookup, attach, lookups_by_key_name
 from shelfcast.operators.ordering import with_running_totals
-from shelfcast.operators.rows import fill_scalar, filter_missing
+from shelfcast.operators.rows import fill_scalar
 
 DEFAULT_SMOOTH = 20
 
@@ -125,7 +125,7 @@ def encoding_errors(
     count, mean and variance, and no row needs to be encoded.
     """
     cells = (
-        melt_keys(filter_missing(train, [target]), keys, target, fold)
+        melt_keys(train.dropna(subset=target), keys, target, fold)
         .groupBy(*_ENTRY, fold)
         .agg(F.count(target).alias("n"), F.sum(target).alias("total"), F.var_pop(target).alias("variance"))
     )

@@ -9,7 +9,6 @@ from shelfcast.columns import FOLD, LABEL, MODEL, PREDICTION, SEED
 from shelfcast.functions.aggregates import root_mean_square
 from shelfcast.functions.scalar import named
 from shelfcast.operators.predictions import average_folds, average_seeds
-from shelfcast.operators.rows import filter_missing
 from shelfcast.sources.scratch import materialize
 
 # Scores that agree to this many decimals are a tie. Later digits only reflect the order of summation.
@@ -21,13 +20,13 @@ def rmse(
 ) -> DataFrame:
     """``n_rows``, ``rmse`` and any further aggregates over the rows with both a label and a prediction."""
     error = root_mean_square(F.col(prediction) - F.col(label))
-    scored = filter_missing(df, [label, prediction])
+    scored = df.dropna(subset=[label, prediction])
     return scored.groupBy(*by).agg(F.count("*").alias("n_rows"), error.alias("rmse"), *named(more))
 
 
 def cv_report(log: DataFrame, labels: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Each model's pooled error under each seed and, as scope ``averaged``, that of its seed average."""
-    labelled = filter_missing(labels, [LABEL]).select(*row_key, LABEL)
+    labelled = labels.dropna(subset=LABEL).select(*row_key, LABEL)
     by_seed = average_folds(log, row_key).join(labelled, list(row_key))
     scopes = by_seed.withColumn("scope", F.col(SEED).cast("string")).unionByName(
         average_seeds(by_seed, [*row_key, LABEL]).withColumn("scope", F.lit("averaged")), allowMissingColumns=True

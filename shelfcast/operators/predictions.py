@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FOLD, IS_TRAIN, MODEL, PREDICTION, SEED
-from shelfcast.operators.rows import filter_missing
 
 
 def clean_log(log: DataFrame) -> DataFrame:
     """The log without missing predictions and repeated entries, so with at most one entry per row and fit."""
-    return filter_missing(log, [PREDICTION]).distinct()
+    return log.dropna(subset=PREDICTION).distinct()
 
 
 def average_folds(log: DataFrame, row_key: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.scalar import named
+from shelfcast.functions.scalar import named, nan_to_null
 from shelfcast.operators.keys import Keys, aggregate_by, key_columns
 from shelfcast.operators.ordering import with_running_totals
 
@@ -49,7 +49,8 @@ def column_quantiles(df: DataFrame, cols: Sequence[str], q: float) -> dict[str,
 
 def melt_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """All values of the columns as ``(position, value)``, so that one narrow aggregate covers them all."""
-    return df.select(F.posexplode(F.array(*cols).cast("array<double>")).alias("position", "value"))
+    melted = df.select(F.posexplode(F.array(*cols).cast("array<double>")).alias("position", "value"))
+    return melted.withColumn("value", nan_to_null("value"))
 
 
 def _bracketed_quantiles(df: DataFrame, brackets: Mapping[str, Sequence[float]], q: float) -> dict[str, float]:

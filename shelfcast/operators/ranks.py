@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
+from shelfcast.functions.scalar import nan_to_null
 from shelfcast.functions.sketches import rank_sketch, sketched_rank
 from shelfcast.operators.keys import Keys, aggregate_by, key_columns
 from shelfcast.operators.lookup import Lookup, attach
@@ -34,6 +35,6 @@ def percentile_rank(df: DataFrame, col: str, **groupings: Keys) -> DataFrame:
 
 def approx_percentile_rank(df: DataFrame, col: str, by: Keys, name: str, error: float = 0.01) -> DataFrame:
     """Add the rank of ``col`` to within ``error``, from one small sketch per group and without sorting."""
-    n_points = math.ceil(1 / error)
-    sketches = Lookup.learn(df, by, _sketch=rank_sketch(col, n_points))
-    return attach(df, sketches).withColumn(name, sketched_rank(col, "_sketch", n_points)).drop("_sketch")
+    value, n_points = nan_to_null(col), math.ceil(1 / error)
+    sketches = Lookup.learn(df, by, _sketch=rank_sketch(value, n_points))
+    return attach(df, sketches).withColumn(name, sketched_rank(value, "_sketch", n_points)).drop("_sketch")

@@ -1,6 +1,8 @@
 """Operators that need no statistics: combining, splitting, filtering and projecting rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +27,9 @@ def split_rows(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
     return df.where(predicate), df.where(~predicate.eqNullSafe(True))
 
 
-def filter_missing(df: DataFrame, cols: Sequence[str], keep: Literal["present", "missing"] = "present") -> DataFrame:
+def filter_missing(df: DataFrame, cols: Sequence[str], keep: Literal["present", "missing"]) -> DataFrame:
     """The rows that have all of ``cols``, or those that lack any of them."""
-    missing, present = split_rows(df, F.array_contains(F.array(*map(F.isnull, cols)), True))
+    missing, present = split_rows(df, reduce(or_, map(F.isnull, cols)))
     return {"present": present, "missing": missing}[keep]
 
 

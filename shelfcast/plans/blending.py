@@ -10,7 +10,6 @@ from shelfcast.columns import IS_TRAIN, LABEL, MODEL, PREDICTION, ROW_ID, SEED
 from shelfcast.functions.aggregates import is_constant
 from shelfcast.functions.scalar import inverse_log_transform, named, ratio
 from shelfcast.operators import blending, metrics, predictions
-from shelfcast.operators.rows import filter_missing
 from shelfcast.plans.definitions import with_label
 from shelfcast.plans.recipe import DELIVERY_HEADINGS, ITEM, N_FOLDS, OUTLET, PREDICTED_SALES, SALES, SEEDS
 from shelfcast.plans.second_level import SecondLevel, fit_ensemble
@@ -32,7 +31,7 @@ def blend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``blend_rows`` that errors can be measured on."""
-    return filter_missing(blend_rows(spark, data_dir).where(IS_TRAIN), [LABEL])
+    return blend_rows(spark, data_dir).where(IS_TRAIN).dropna(subset=LABEL)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +76,13 @@ def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's out-of-fold error and bias per outlet."""
     values = predictions.average_seeds(predictions.average_folds(_log(spark, data_dir), [ROW_ID]), [ROW_ID])
-    labelled = values.join(filter_missing(labelled_rows(spark, data_dir), [OUTLET]), ROW_ID)
+    labelled = values.join(labelled_rows(spark, data_dir).dropna(subset=OUTLET), ROW_ID)
     return metrics.rmse(labelled, by=[OUTLET, MODEL], bias=F.avg(F.col(PREDICTION) - F.col(LABEL)))
 
 
 def model_error_matrix(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> DataFrame:
     """How alike each two models' out-of-fold errors are. The less alike, the more blending can gain."""
-    complete = filter_missing(stack_predictions(spark, data_dir, models), [LABEL, *models])
+    complete = stack_predictions(spark, data_dir, models).dropna(subset=[LABEL, *models])
     errors = complete.select(named({model: F.col(model) - F.col(LABEL) for model in models}))
     spreads = {model: F.when(~is_constant(model), F.stddev_pop(model)) for model in models}
 

@@ -35,7 +35,8 @@ def repair_rows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def unrepaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that still lack a weight, a visibility or a size after repair, and which of them."""
     rows, cols = all_rows(spark, data_dir).withColumn(VISIBILITY, measured_visibility()), [WEIGHT, VISIBILITY, SIZE]
-    left_over = filter_missing(repair(filter_missing(rows, cols), learn_from=rows), cols)
+    repaired = repair(filter_missing(rows, cols, keep="missing"), learn_from=rows)
+    left_over = filter_missing(repaired, cols, keep="missing")
     gaps = {"lacks_weight": F.isnull(WEIGHT), "lacks_visibility": F.isnull(VISIBILITY), "lacks_size": F.isnull(SIZE)}
     return left_over.select(*ROW_KEY, ITEM, OUTLET, *named(gaps))
 

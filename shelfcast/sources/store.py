@@ -71,6 +71,7 @@ class Store:
         if write:
             write(path)
         filesystem.write_text(self.spark, f"{path}/{MARKER}", json.dumps(notes, indent=1))
+        log.info("finished %s", path)
         return Version(path, notes)
 
     def write(self, df: DataFrame, **notes: Any) -> DataFrame:

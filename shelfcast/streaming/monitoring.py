@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import FOLD, LABEL, MODEL, PREDICTION, ROW_ID, SEED
 from shelfcast.operators.metrics import rmse
-from shelfcast.operators.rows import filter_missing
 from shelfcast.plans.blending import labelled_rows
 from shelfcast.sources.store import Store
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_stream, upsert_into_table
@@ -19,7 +18,7 @@ def stream_fold_errors(
     stream's state. Entries without a label or a prediction are dropped before they get that far.
     """
     fit = [MODEL, SEED, FOLD]
-    entries = filter_missing(read_stream(spark, data_dir, "fold_predictions", pace), [PREDICTION])
+    entries = read_stream(spark, data_dir, "fold_predictions", pace).dropna(subset=PREDICTION)
     labelled = entries.join(labelled_rows(spark, data_dir).select(ROW_ID, LABEL), ROW_ID)
     errors = rmse(labelled.dropDuplicates([ROW_ID, *fit]), by=fit)
     return upsert_into_table(errors, fit, Store.at(spark, output_dir), pace)
