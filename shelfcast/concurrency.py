@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,14 +19,14 @@ def map_concurrently(
 ) -> list[Result]:
     """``[function(item) for item in items]``, with up to ``limit`` calls in flight.
 
-    The threads inherit the caller's job group and scheduler pool, so cancelling the caller cancels
-    their jobs too. After a failure, calls that have not started are dropped.
+    The threads inherit the caller's scratch space, scheduler pool and job group, so cancelling the
+    caller cancels their jobs too. After a failure, calls that have not started are dropped.
     """
     spark = SparkSession.active()
     pool = ThreadPoolExecutor(max_workers=limit)
     try:
         # Wrapped once per call: each wrapping makes the copy of the job properties that its thread will alter.
-        futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(function), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.learners.base import Learner, MLlibModel, labelled_vectors
 
 MLLIB_MAX_DEPTH = 30
+# Each task sends off a histogram per tree node, which on fewer rows than this costs more than the rows do.
+MIN_ROWS_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class BoostedTrees(Learner):
         MLlib can neither wait out a bad stretch nor continue a finished model. So this boosts as far as
         a run at this rate usually needs, and starts over with twice as many rounds if that fell short.
         """
-        train = labelled_vectors(fitting)
+        train = _training_set(fitting, fitting.count())
         horizon = min(self.patience + math.ceil(5 / self.learning_rate), self.max_rounds)
         while True:
             trees = self._regressor(horizon, seed).fit(train)
@@ -98,6 +100,12 @@ def rmse_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
     return errors
 
 
+def _training_set(fitting: DataFrame, n_rows: int) -> DataFrame:
+    if not n_rows:
+        raise ValueError("there are no labelled rows to fit on")
+    return labelled_vectors(fitting).coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
+
+
 def _first_trees(trees: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """The model cut short, without fitting it again. Only the JVM side of MLlib has the constructor."""
     whole = trees._java_obj
@@ -129,7 +137,8 @@ class RandomizedForest(Learner):
 
     def fit(self, fitting: DataFrame, held_out: DataFrame, seed: int) -> MLlibModel:
         """Grow all trees together, level by level."""
-        depth = self.depth_for(fitting.count())
+        n_rows = fitting.count()
+        depth = self.depth_for(n_rows)
         forest = RandomForestRegressor(
             numTrees=self.n_trees,
             bootstrap=False,
@@ -138,4 +147,4 @@ class RandomizedForest(Learner):
             maxDepth=depth,
             seed=seed,
         )
-        return MLlibModel(forest.fit(labelled_vectors(fitting)), {"max_depth": depth})
+        return MLlibModel(forest.fit(_training_set(fitting, n_rows)), {"max_depth": depth})

@@ -1,27 +1,35 @@
 """Fill gaps from the row's group. With a missing key, or nothing to learn from, a gap stays.
 
-Each operator also leaves the group's figure in the column ``name``, for ratios and for auditing.
+Only the rows with a gap meet the group figures, unless ``keep_as`` asks for the figure as a column on all rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.scalar import sentinel_to_null
-from shelfcast.operators.groupstats import group_mode, with_group_mean
+from shelfcast.operators.groupstats import group_mean, group_mode
 from shelfcast.operators.keys import Keys
-from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.operators.lookup import Lookup, attach, attach_where
 
+_FILL = "_fill"
 
-def impute_group_mean(df: DataFrame, col: str, by: Keys, name: str = "group_mean") -> DataFrame:
+
+def impute_group_mean(df: DataFrame, col: str, by: Keys, keep_as: str | None = None) -> DataFrame:
     """Fill ``col`` with its group's mean."""
-    return with_group_mean(df, col, by, name).withColumn(col, F.coalesce(col, name))
+    return _fill(df, col, Lookup.store(group_mean(df, col, by, _FILL), by), keep_as)
 
 
-def impute_sentinel(df: DataFrame, col: str, by: Keys, sentinel: float = 0, name: str = "group_mean") -> DataFrame:
+def impute_sentinel(df: DataFrame, col: str, by: Keys, sentinel: float = 0, keep_as: str | None = None) -> DataFrame:
     """Treat ``sentinel`` as a gap too, and fill with the mean of the group's other values."""
-    return impute_group_mean(df.withColumn(col, sentinel_to_null(col, sentinel)), col, by, name)
+    return impute_group_mean(df.withColumn(col, sentinel_to_null(col, sentinel)), col, by, keep_as)
 
 
-def impute_group_mode(df: DataFrame, col: str, by: Keys, name: str = "group_mode") -> DataFrame:
+def impute_group_mode(df: DataFrame, col: str, by: Keys, keep_as: str | None = None) -> DataFrame:
     """Fill ``col`` with its group's commonest value, the smallest on a tie."""
-    return attach(df, Lookup.store(group_mode(df, col, by, name), by)).withColumn(col, F.coalesce(col, name))
+    return _fill(df, col, Lookup.store(group_mode(df, col, by, _FILL), by), keep_as)
+
+
+def _fill(df: DataFrame, col: str, fills: Lookup, keep_as: str | None) -> DataFrame:
+    attached = attach(df, fills) if keep_as else attach_where(df, F.isnull(col), fills)
+    filled = attached.withColumn(col, F.coalesce(col, _FILL))
+    return filled.withColumnRenamed(_FILL, keep_as) if keep_as else filled.drop(_FILL)

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from shelfcast.columns import ROW_ID
 from shelfcast.concurrency import map_concurrently
 from shelfcast.operators.keys import KEY_NAME, KEY_VALUE, Keys, aggregate_by, key_columns
+from shelfcast.operators.rows import split_rows
 from shelfcast.sources.literal import literal_table
 from shelfcast.sources.scratch import materialize, scratch_path
 
@@ -102,6 +103,20 @@ def attach(df: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined
 
 
+def attach_where(df: DataFrame, needed: Column, lookup: Lookup) -> DataFrame:
+    """``attach`` for when only some rows need the figures. The others are never shuffled, and may get nulls."""
+    if lookup.is_small:
+        return attach(df, lookup)
+    wanting, others = split_rows(df, needed)
+    return attach(wanting, lookup).unionByName(others, allowMissingColumns=True)
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` that agree with some row of ``keys``. If those are few, ``df`` is only scanned."""
+    wanted = Lookup.store(keys.distinct().withColumn("_is_wanted", F.lit(True)), keys.columns)
+    return attach(df, wanted).where("_is_wanted").drop("_is_wanted")
+
+
 def _total_bytes(table: DataFrame) -> Column:
     """An aggregate for the table's size as in-memory rows: 8 bytes a value, plus text and array contents."""
 

@@ -5,23 +5,25 @@ These operators count the values, number them with distributed running totals an
 surround the wanted position.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.scalar import named, nan_to_null
 from shelfcast.operators.keys import Keys, aggregate_by, key_columns
 from shelfcast.operators.ordering import with_running_totals
 
-# Rank error of the sketch that narrows down where a column's quantile lies.
-BRACKET_ERROR = 0.001
+# A whole column is first counted in bands of this width, relative to the size of their values.
+BAND_WIDTH = 0.01
+
+# Where among n sorted values, numbered from 0, a quantile lies.
+Position = Callable[[Column], Column]
 
 
 def group_quantile(df: DataFrame, col: str, by: Keys, q: float, name: str) -> DataFrame:
     """The ``q`` quantile of ``col``, as ``name``, for each key that has a value."""
-    return _quantiles(df, F.col(col), by, q, {name: F.count("*")})
+    return _quantiles(df, F.col(col), by, _position_of(q), {name: F.count("*")})
 
 
 def group_quantile_per_held_out_fold(
@@ -30,57 +32,77 @@ def group_quantile_per_held_out_fold(
     """``group_quantile`` as a ``per_held_out_fold`` array. All folds share one ordering of the values."""
     counts = {f"_without_{held_out}": F.count_if(F.col(fold) != held_out) for held_out in range(n_folds)}
     counts["_all"] = F.count("*")
-    return _quantiles(df, F.col(col), by, q, counts).withColumn(name, F.array(*counts)).drop(*counts)
+    quantiles = _quantiles(df, F.col(col), by, _position_of(q), counts)
+    return quantiles.withColumn(name, F.array(*counts)).drop(*counts)
 
 
 def column_quantiles(df: DataFrame, cols: Sequence[str], q: float) -> dict[str, float | None]:
     """The ``q`` quantile of each whole column; ``None`` for a column without values.
 
-    A sketch first brackets each quantile. Values outside the bracket only need counting, so under one
-    percent of them are shuffled. The sketch affects the cost alone: if it misses, as it may on a tiny
-    table, that column is counted again in full.
+    A histogram first narrows each quantile down to one or two thin bands, so only the values in those
+    are shuffled and sorted. Where the bands hold a single value, as for codes and flags, that is all.
     """
-    shares = [max(q - 3 * BRACKET_ERROR, 0.0), min(q + 3 * BRACKET_ERROR, 1.0)]
-    sketched = zip(cols, df.approxQuantile(list(cols), shares, BRACKET_ERROR))
-    found = _bracketed_quantiles(df, {col: bracket for col, bracket in sketched if bracket}, q)
-    missed = {col: (-math.inf, math.inf) for col, value in found.items() if not math.isfinite(value)}
-    return dict.fromkeys(cols) | found | _bracketed_quantiles(df, missed, q)
+    brackets = {cols[bracket.column]: bracket for bracket in _brackets(df, cols, _position_of(q))}
+    settled = {col: bracket.low for col, bracket in brackets.items() if bracket.low == bracket.high}
+    unsettled = {col: bracket for col, bracket in brackets.items() if col not in settled}
+    return dict.fromkeys(cols) | settled | _quantiles_within(df, unsettled)
 
 
 def melt_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """All values of the columns as ``(position, value)``, so that one narrow aggregate covers them all."""
-    melted = df.select(F.posexplode(F.array(*cols).cast("array<double>")).alias("position", "value"))
+    """Every ``value`` of the columns, with the number of its ``column``, for one narrow aggregate to cover."""
+    melted = df.select(F.posexplode(F.array(*cols).cast("array<double>")).alias("column", "value"))
     return melted.withColumn("value", nan_to_null("value"))
 
 
-def _bracketed_quantiles(df: DataFrame, brackets: Mapping[str, Sequence[float]], q: float) -> dict[str, float]:
-    """Each column's quantile if it lies within the bracket, and otherwise something that is not finite."""
+def _position_of(q: float) -> Position:
+    if not 0 <= q <= 1:
+        raise ValueError(f"a quantile lies between 0 and 1, not at {q}")
+    return lambda n: (n - 1) * q
+
+
+def _brackets(df: DataFrame, cols: Sequence[str], position_among: Position) -> list[Row]:
+    """Per column, the ``low`` and ``high`` ends of the bands around its quantile, and its ``position`` in them.
+
+    Bands are even on a log scale, so their number is bounded by the range of a double.
+    """
+    band = [F.col("value") > 0, F.floor(F.ln(F.abs("value")) / BAND_WIDTH)]
+    extent = {"n": F.count("*"), "low": F.min("value"), "high": F.max("value")}
+    bands = melt_numbers(df, cols).dropna().groupBy("column", *band).agg(*named(extent))
+
+    whole = Window.partitionBy("column")
+    placed = bands.withColumns(
+        {"start": F.sum("n").over(whole.orderBy("low")) - F.col("n"), "target": position_among(F.sum("n").over(whole))}
+    )
+    offset = F.col("target") - F.col("start")
+    around = placed.where((offset > -1) & (offset < F.col("n")))
+    return aggregate_by(around, "column", low=F.min("low"), high=F.max("high"), position=F.max(offset)).collect()
+
+
+def _quantiles_within(df: DataFrame, brackets: Mapping[str, Row]) -> dict[str, float]:
     if not brackets:
         return {}
     cols = list(brackets)
-    lower, upper = (F.lit(list(bounds))[F.col("position")] for bounds in zip(*brackets.values()))
-    value = F.col("value")
-    collapsed = F.when(value < lower, -math.inf).when(value > upper, math.inf).otherwise(value)
-    quantiles = _quantiles(melt_numbers(df, cols), collapsed, "position", q, {"quantile": F.count("*")})
-    return {cols[position]: quantile for position, quantile in quantiles.collect()}
+    low, high, position = (
+        F.lit([float(bracket[field]) for bracket in brackets.values()])[F.col("column")]
+        for field in ("low", "high", "position")
+    )
+    inside = melt_numbers(df, cols).where(F.col("value").between(low, high))
+    quantiles = _quantiles(inside, F.col("value"), "column", lambda _: position, {"quantile": F.count("*")})
+    return {cols[column]: quantile for column, quantile in quantiles.collect()}
 
 
-def _quantiles(df: DataFrame, value: Column, by: Keys, q: float, counts: Mapping[str, Column]) -> DataFrame:
+def _quantiles(df: DataFrame, value: Column, by: Keys, position: Position, counts: Mapping[str, Column]) -> DataFrame:
     """Per key, one quantile for each way of counting its values, named as in ``counts``."""
-    if not 0 <= q <= 1:
-        raise ValueError(f"a quantile lies between 0 and 1, not at {q}")
     keys = key_columns(by)
     values = aggregate_by(df, {**keys, "_value": value.cast("double")}, **counts)
     numbered = with_running_totals(values, list(keys), ["_value"], list(counts))
-    return numbered.groupBy(*keys).agg(*named({count: _interpolate(count, q) for count in counts}))
-
+    quantiles = {count: _interpolate(count, position(F.col(f"{count}_total"))) for count in counts}
+    return numbered.groupBy(*keys).agg(*named(quantiles))
 
-def _interpolate(count: str, q: float) -> Column:
-    position = (F.col(f"{count}_total") - 1) * q
-    before = F.col(f"{count}_before")
 
+def _interpolate(count: str, position: Column) -> Column:
     def value_at(index: Column) -> Column:
-        return F.max(F.when((F.col(count) > 0) & (before <= index), F.col("_value")))
+        return F.max(F.when((F.col(count) > 0) & (F.col(f"{count}_before") <= index), F.col("_value")))
 
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))

@@ -29,14 +29,14 @@ def fit_scales(train: DataFrame, cols: Sequence[str]) -> dict[str, Scale]:
     """The exact median, and the mean and population deviation after filling, of each column that has values."""
     moments = aggregate_by(
         melt_numbers(train, cols),
-        "position",
+        "column",
         present=F.count("value") / F.count("*"),
         mean=F.avg("value"),
         variance=F.var_pop("value"),
         is_constant=is_constant("value"),
     )
     medians, raw = run_concurrently(lambda: column_quantiles(train, cols, 0.5), moments.collect)
-    by_name = {cols[row.position]: row for row in raw}
+    by_name = {cols[row.column]: row for row in raw}
     return {col: _scale(by_name[col], median) for col, median in medians.items() if median is not None}
 
 

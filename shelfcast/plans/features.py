@@ -17,16 +17,17 @@ from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.functions.scalar import ratio
 from shelfcast.functions.sketches import rank_sketch, sketched_rank
 from shelfcast.operators import encoding
-from shelfcast.operators.groupstats import global_mean, group_mean, group_mode
+from shelfcast.operators.groupstats import global_mean, group_mean
 from shelfcast.operators.keys import Keys, aggregate_by, cross_keys
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.quantiles import group_quantile
 from shelfcast.operators.ranks import percentile_lookup
-from shelfcast.operators.rows import fill_scalar, interactions, split_rows, spread
+from shelfcast.operators.rows import fill_scalar, interactions, spread
 from shelfcast.operators.scaling import standardize
 from shelfcast.operators.target_stats import target_moments
 from shelfcast.plans import definitions, recipe
-from shelfcast.plans.recipe import CATEGORY, ITEM, OUTLET, OUTLET_TYPE, PRICE, SALES, SIZE, VISIBILITY
+from shelfcast.plans.recipe import CATEGORY, ITEM, OUTLET, OUTLET_TYPE, PRICE, SALES, VISIBILITY
+from shelfcast.plans.repair import commonest_sizes, repair_from_item, repair_size
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store
 
@@ -71,7 +72,7 @@ class FeatureModel:
 
     def transform(self, prepared: DataFrame) -> DataFrame:
         """Each row's key, identifiers, label and 56 features. The rows may be a stream."""
-        sized = _with_repaired_size(prepared, self.lookups[_COMMONEST_SIZE])
+        sized = repair_size(prepared, self.lookups[_COMMONEST_SIZE])
         rows = attach(sized, *(lookup for name, lookup in self.lookups.items() if name != _COMMONEST_SIZE))
         rows = fill_scalar(rows, recipe.SALES_STATISTICS, self.prior, where=~F.col(IS_TRAIN))
         rows = rows.withColumns(definitions.item_repairs())
@@ -109,7 +110,7 @@ def feature_table(rows: DataFrame) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every row's identifiers, label and 56 features, and return them as read back."""
-    return Store.at(spark, output_dir).write(feature_table(definitions.all_rows(spark, data_dir)))
+    return Store.at(spark, output_dir).build(lambda: feature_table(definitions.all_rows(spark, data_dir)))
 
 
 def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,7 @@ def _column_lookups(rows: DataFrame, encodings: Column, for_later_batches: bool)
         lambda: _sizes_and_codes(rows),
         lambda: group_quantile(rows, SALES, OUTLET, 0.5, "outlet_sales_median"),
     )
-    parts[OUTLET] += [medians, _outlet_visibility(rows, items)]
+    parts[OUTLET] += [medians, group_mean(repair_from_item(rows, items), VISIBILITY, OUTLET, "outlet_mean_visibility")]
     coded = map_concurrently(lambda key: _merged_lookup(key, [codes[key].table, *parts[key]]), parts)
     return {_COMMONEST_SIZE: sizes, ITEM: items, **codes, **dict(zip(parts, coded))}
 
@@ -153,16 +154,5 @@ def _merged_lookup(key: str, parts: list[DataFrame]) -> Lookup:
 
 
 def _sizes_and_codes(rows: DataFrame) -> tuple[Lookup, dict[str, Lookup]]:
-    sizes = Lookup.store(group_mode(rows, SIZE, OUTLET_TYPE, _COMMONEST_SIZE), OUTLET_TYPE)
-    return sizes, encoding.label_codes(_with_repaired_size(rows, sizes), recipe.CODED_KEYS)
-
-
-def _with_repaired_size(rows: DataFrame, sizes: Lookup) -> DataFrame:
-    return attach(rows, sizes).withColumn(SIZE, F.coalesce(SIZE, _COMMONEST_SIZE))
-
-
-def _outlet_visibility(rows: DataFrame, items: Lookup) -> DataFrame:
-    """The mean repaired visibility per outlet. Only the few rows with a gap need to meet the item lookup."""
-    measured, gaps = split_rows(rows, definitions.measured_visibility().isNotNull())
-    filled = attach(gaps, items).withColumns(definitions.item_repairs()).select(rows.columns)
-    return group_mean(measured.unionByName(filled), VISIBILITY, OUTLET, "outlet_mean_visibility")
+    sizes = commonest_sizes(rows)
+    return sizes, encoding.label_codes(repair_size(rows, sizes), recipe.CODED_KEYS)

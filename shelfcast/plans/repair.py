@@ -9,27 +9,43 @@ from shelfcast.functions.scalar import named, ratio
 from shelfcast.operators import impute, scaling
 from shelfcast.operators.groupstats import group_mode
 from shelfcast.operators.keys import aggregate_by
-from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.operators.lookup import Lookup, attach_where
 from shelfcast.operators.rows import filter_missing
 from shelfcast.plans.definitions import all_rows, item_means, item_repairs, measured_visibility, with_category
 from shelfcast.plans.recipe import CATEGORY, FAT, ITEM, OUTLET, OUTLET_TYPE, RAW_NUMBERS, SIZE, VISIBILITY, WEIGHT
 from shelfcast.sources.store import Store
 
 
+def commonest_sizes(rows: DataFrame) -> Lookup:
+    """The lookup of each outlet type's commonest size."""
+    return Lookup.store(group_mode(rows, SIZE, OUTLET_TYPE, "commonest_size"), OUTLET_TYPE)
+
+
+def repair_size(rows: DataFrame, sizes: Lookup) -> DataFrame:
+    """Fill the outlet size from ``commonest_sizes``."""
+    attached = attach_where(rows, F.isnull(SIZE), sizes)
+    return attached.withColumn(SIZE, F.coalesce(SIZE, "commonest_size")).select(rows.columns)
+
+
+def repair_from_item(rows: DataFrame, items: Lookup) -> DataFrame:
+    """Fill weight and visibility from a lookup that has the ``item_means``."""
+    has_gap = F.isnull(WEIGHT) | measured_visibility().isNull()
+    return attach_where(rows, has_gap, items).withColumns(item_repairs()).select(rows.columns)
+
+
 def repair(rows: DataFrame, learn_from: DataFrame | None = None) -> DataFrame:
     """Fill weight and visibility from the item and size from the outlet type, and add the category."""
     source = rows if learn_from is None else learn_from
-    lookups = run_concurrently(
+    items, sizes = run_concurrently(
         lambda: Lookup.learn(source, ITEM, **item_means()),
-        lambda: Lookup.store(group_mode(source, SIZE, OUTLET_TYPE, "commonest_size"), OUTLET_TYPE),
+        lambda: commonest_sizes(source),
     )
-    filled = attach(rows, *lookups).withColumns({**item_repairs(), SIZE: F.coalesce(SIZE, "commonest_size")})
-    return with_category(filled.select(rows.columns))
+    return with_category(repair_size(repair_from_item(rows, items), sizes))
 
 
 def repair_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned table, with all repairs applied, and return it as read back."""
-    return Store.at(spark, output_dir).write(repair(all_rows(spark, data_dir)))
+    return Store.at(spark, output_dir).build(lambda: repair(all_rows(spark, data_dir)))
 
 
 def unrepaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +73,13 @@ def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's outlet size, or else the commonest size of its outlet type."""
-    filled = impute.impute_group_mode(all_rows(spark, data_dir), SIZE, OUTLET_TYPE, "commonest_size")
+    filled = impute.impute_group_mode(all_rows(spark, data_dir), SIZE, OUTLET_TYPE, keep_as="commonest_size")
     return filled.select(*ROW_KEY, SIZE, "commonest_size")
 
 
 def impute_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's measured visibility, or else its item's mean, and its ratio to that mean."""
-    filled = impute.impute_sentinel(all_rows(spark, data_dir), VISIBILITY, ITEM, name="item_mean")
+    filled = impute.impute_sentinel(all_rows(spark, data_dir), VISIBILITY, ITEM, keep_as="item_mean")
     return filled.select(*ROW_KEY, VISIBILITY, ratio(VISIBILITY, "item_mean").alias("item_visibility_meanratio"))
 
 

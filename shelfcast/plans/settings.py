@@ -47,10 +47,10 @@ FULL = Settings()
 QUICK = Settings(
     folds=RepeatedKFold(SEEDS[:1], n_folds=2),
     n_trials=2,
-    trial_trees=BoostedTrees(max_rounds=3, patience=50),
-    max_rounds=8,
-    patience=3,
-    min_learning_rate=0.4,
+    trial_trees=BoostedTrees(max_rounds=2, patience=50),
+    max_rounds=5,
+    patience=2,
+    min_learning_rate=0.5,
     forest=RandomizedForest(n_trees=12, max_depth=8),
     network=NeuralRegressor(learning_rate=0.003, max_epochs=6),
 )

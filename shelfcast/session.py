@@ -4,7 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The code generated for a table of 56 features exceeds the size up to which the JVM compiles a method
+# by default. Interpreted, it takes four times as long.
+_COMPILE_WIDE_PLANS = "-XX:-DontCompileHugeMethods"
+
 SETTINGS = {
+    "spark.driver.defaultJavaOptions": _COMPILE_WIDE_PLANS,
+    "spark.executor.defaultJavaOptions": _COMPILE_WIDE_PLANS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

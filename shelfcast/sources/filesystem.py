@@ -1,5 +1,9 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size on disk of everything under the path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -44,10 +54,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def new_folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a random name in ``parent``. It is removed again when the application ends."""
+    path = _new_folder(spark, parent)
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def new_folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a random name in ``parent``. It is removed again when the block ends."""
+    path = _new_folder(spark, parent)
+    system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/shelfcast-{uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return path

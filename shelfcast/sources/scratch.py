@@ -1,7 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,9 @@ from shelfcast.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_folder_of_block: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may go without naming one.
@@ -28,16 +33,27 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared}/shelfcast-{uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
-
-
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path whose content lasts until the application ends."""
-    return f"{_own_folder(spark, checkpoint_folder(spark))}/{uuid4().hex}"
+    """An unused path. Its content lasts until the enclosing ``temporary_scratch``, or else the application, ends."""
+    return f"{_folder_of_block.get() or _folder_of_application(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends. Whatever is needed later must be stored elsewhere."""
+    with filesystem.new_folder_for_block(spark, checkpoint_folder(spark)) as folder:
+        outer = _folder_of_block.set(folder)
+        try:
+            yield
+        finally:
+            _folder_of_block.reset(outer)
+
+
+def _folder_of_application(spark: SparkSession) -> str:
+    shared = checkpoint_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = filesystem.new_folder_until_exit(spark, shared)
+    return _application_folders[shared]
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:

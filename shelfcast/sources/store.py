@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import filesystem
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.sources.scratch import scratch_path, temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,9 @@ MARKER = "_FINISHED.json"
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write: its folder, and the notes kept in its marker."""
+    """A finished write: its number, its folder, and the notes kept in its marker."""
 
+    number: int
     path: str
     notes: dict[str, Any]
 
@@ -48,31 +49,31 @@ class Store:
     def __truediv__(self, name: str) -> Store:
         return Store(self.spark, f"{self.path}/{name}")
 
-    def history(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
-        for path in map(self._version_path, sorted(self._version_numbers(), reverse=True)):
-            if filesystem.is_file(self.spark, f"{path}/{MARKER}"):
-                yield Version(path, json.loads(filesystem.read_text(self.spark, f"{path}/{MARKER}")))
-
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return next(self.history(), None) is not None
+        return self._number_in_force() is not None
 
     def current(self) -> Version:
         """The version in force."""
-        version = next(self.history(), None)
-        if version is None:
+        number = self._number_in_force()
+        if number is None:
             raise FileNotFoundError(f"no finished result in {self.path}")
-        return version
+        return self.version(number)
+
+    def version(self, number: int) -> Version:
+        """A finished version."""
+        path = self._version_path(number)
+        return Version(number, path, json.loads(filesystem.read_text(self.spark, f"{path}/{MARKER}")))
 
     def publish(self, write: Callable[[str], object] | None = None, **notes: Any) -> Version:
         """Have ``write`` fill a new folder, then put that in force. Without it, publish only the notes."""
-        path = self._version_path(max(self._version_numbers(), default=0) + 1)
+        number = max(self._version_numbers(), default=0) + 1
+        path = self._version_path(number)
         if write:
             write(path)
         filesystem.write_text(self.spark, f"{path}/{MARKER}", json.dumps(notes, indent=1))
         log.info("finished %s", path)
-        return Version(path, notes)
+        return Version(number, path, notes)
 
     def write(self, df: DataFrame, **notes: Any) -> DataFrame:
         """Publish a Parquet table and return it as read back."""
@@ -84,9 +85,14 @@ class Store:
         schema = StructType.fromJson(versions[0].notes["schema"])
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
-    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
+    def build(self, make: Callable[[], DataFrame]) -> DataFrame:
+        """``write`` the table that ``make`` returns, and free the scratch space that went into it."""
+        with temporary_scratch(self.spark):
+            return self.write(make())
+
+    def read_or_build(self, make: Callable[[], DataFrame]) -> DataFrame:
         """The table in force, built first if no earlier run finished it."""
-        return self.read() if self.exists() else self.write(build())
+        return self.read() if self.exists() else self.build(make)
 
     def report(self, **figures: Any) -> None:
         """Log a job's figures and keep them in ``report``, beside its results."""
@@ -94,6 +100,12 @@ class Store:
             log.info("%s: %s", name, figure)
         (self / "report").publish(**figures)
 
+    def _number_in_force(self) -> int | None:
+        for number in sorted(self._version_numbers(), reverse=True):
+            if filesystem.is_file(self.spark, f"{self._version_path(number)}/{MARKER}"):
+                return number
+        return None
+
     def _version_numbers(self) -> list[int]:
         return [int(name[1:]) for name in filesystem.list_names(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
 

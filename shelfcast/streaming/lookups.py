@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from shelfcast.columns import ROW_ID
 from shelfcast.functions.aggregates import shrink
 from shelfcast.functions.scalar import ColumnOrName, cross_key, named, number, ratio
-from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.operators.lookup import rows_with_keys
 from shelfcast.plans.corrections import TrainingTable
 from shelfcast.plans.recipe import ITEM, OUTLET_TYPE, SALES, SMOOTHING
 from shelfcast.sources.keyed_table import KeyedTable, rows_without_keys
+from shelfcast.sources.scratch import materialize, temporary_scratch
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming.runner import CATCH_UP, Pace, apply_batches, read_stream, upsert_into_table
@@ -67,18 +68,15 @@ class ItemSales:
         same changes and writes the same totals again.
         """
         previous_item = f"previous_{ITEM}"
-        changes = self.ledger.changes(updates, previous=[ITEM]).persist()
-        try:
+        with temporary_scratch(updates.sparkSession):
+            changes = materialize(self.ledger.changes(updates, previous=[ITEM]))
             new_rows = changes.drop(previous_item)
-            items = changes.select(F.explode(F.array(ITEM, previous_item)).alias(ITEM)).distinct()
-            touched = Lookup.store(items.withColumn("is_touched", F.lit(True)), ITEM)
-            kept_rows = rows_without_keys(attach(self.ledger.read(), touched).where("is_touched"), new_rows, [ROW_ID])
-            # Each touched item also comes once without a row, so that one with no rows left is set to zero.
-            rows = kept_rows.unionByName(new_rows, True).unionByName(touched.table, True)
+            touched = changes.select(F.explode(F.array(ITEM, previous_item)).alias(ITEM))
+            kept_rows = rows_without_keys(rows_with_keys(self.ledger.table.read(), touched), new_rows.select(ROW_ID))
+            # Each touched item also comes without a row, so that one with no rows left is set to zero.
+            rows = kept_rows.unionByName(new_rows).unionByName(touched, allowMissingColumns=True)
             self.totals.upsert(_sales_totals(rows, ITEM))
             self.ledger.table.upsert(new_rows)
-        finally:
-            changes.unpersist()
 
     def read(self) -> DataFrame:
         """Per item that has rows: ``n_sales``, ``mean_sales`` and the smoothed ``encoding``."""

@@ -22,6 +22,7 @@ from shelfcast.operators.predictions import stack_predictions
 from shelfcast.operators.rows import select_features
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store
+from shelfcast.sources.tables import without_nans
 from tests.support import assert_same_rows
 
 FOLDS = RepeatedKFold(seeds=(1, 2), n_folds=3)
@@ -36,7 +37,7 @@ def problem(spark, n_rows):
     is_train = np.arange(n_rows) % 5 > 0
     label[~is_train], label[1::50], a[2::55], a[::60] = np.nan, np.nan, np.nan, np.nan
     frame = pd.DataFrame({"is_train": is_train, "row_id": range(n_rows), "label": label, "a": a, "b": b})
-    return materialize(select_features(spark.createDataFrame(frame).repartition(2), ["a", "b"]))
+    return materialize(select_features(without_nans(spark.createDataFrame(frame)).repartition(2), ["a", "b"]))
 
 
 @pytest.fixture(scope="module")

@@ -53,7 +53,7 @@ def test_held_out_medians_are_those_of_the_other_folds(spark, as_if_large, skewe
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(numbers=st.lists(st.none() | st.floats(-1e6, 1e6), max_size=12), q=st.floats(0, 1))
-def test_quantiles_of_tiny_columns_do_not_depend_on_the_sketch(spark, numbers, q):
+def test_quantiles_that_fall_between_bands_signs_and_zero(spark, numbers, q):
     present = [number for number in numbers if number is not None]
     found = quantiles.column_quantiles(literal_table(spark, zip(numbers), "x double"), ["x"], q)["x"]
     assert found == (pytest.approx(np.quantile(present, q), abs=1e-6) if present else None)

@@ -26,7 +26,7 @@ def test_union_matches_columns_by_name_and_hides_a_scoring_target(spark):
 def test_splitting_and_filtering_lose_no_row(table):
     df = table("a int, b int", (1, 1), (2, None), (None, None))
     assert [values(part, "row_id") for part in rows.split_rows(df, F.col("a") == 1)] == [[0], [1, 2]]
-    assert values(rows.filter_missing(df, ["a", "b"]), "row_id") == [0]
+    assert values(rows.filter_missing(df, ["a", "b"], keep="present"), "row_id") == [0]
     assert values(rows.filter_missing(df, ["a", "b"], keep="missing"), "row_id") == [1, 2]
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from shelfcast.plans.corrections import TrainingTable
 from shelfcast.plans.corrections_sql import MERGED_TRAINING_ROWS
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.literal import literal_table
-from shelfcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_folder, materialize
+from shelfcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_folder, materialize, temporary_scratch
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql
@@ -47,14 +48,16 @@ def test_a_write_without_its_marker_does_not_count(spark, store):
     assert store.read_or_build(lambda: spark.range(7)).count() == 3
 
 
-def test_a_keyed_table_keeps_the_last_write_of_each_key_through_compaction(spark, store):
-    table, expected = KeyedTable(store, ["k"], max_change_sets=3), {}
+@pytest.mark.parametrize(("changed_share", "is_rewritten"), [(0.25, True), (100.0, False)])
+def test_a_keyed_table_keeps_the_last_write_of_each_key_through_compaction(spark, store, changed_share, is_rewritten):
+    table, expected = KeyedTable(store, ["k"], max_change_sets=3, max_changed_share=changed_share), {}
     for step, keys in enumerate([["a", None, "z"], ["a"], [None, "b"], [], ["b", "c"], ["a", "c"]]):
         table.upsert(literal_table(spark, [(key, step) for key in keys], "k string, step int"))
         expected |= dict.fromkeys(keys, step)
         rows = table.read().collect()
         assert len(rows) == len(expected) and dict(rows) == expected
-    assert [version.notes["is_full_copy"] for version in store.history()].count(True) == 2
+        assert len(store.current().notes["builds_on"]) < 3
+    assert (1 not in store.current().notes["builds_on"]) == is_rewritten
 
 
 def test_loads_of_updates_may_come_in_any_order_and_twice(spark, store, awkward_dir):
@@ -78,6 +81,17 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_frees_its_own_scratch_space_and_no_other(spark):
+    def is_on_disk(df):
+        return all(Path(urlparse(file).path).exists() for file in df.inputFiles())
+
+    outside = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        (inside,) = map_concurrently(materialize, [spark.range(3)])
+        assert is_on_disk(inside)
+    assert is_on_disk(outside) and not is_on_disk(inside)
+
+
 def session_stub(master, settings):
     used = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=used.append)
