@@ -3,6 +3,7 @@
 This module and ``perceptron`` travel with the tasks, so executors need not have the library installed.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -16,7 +17,7 @@ cloudpickle.register_pickle_by_value(perceptron)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A tally holds sums only, so tallies merge by addition. State and steps are summed once per fitting row.
-TALLY_SCHEMA = "n_fitted double, steps double, n_checked double, squared_error double, state array<double>"
+TALLY_SCHEMA = "n_fitted double, steps double, n_checked double, squared_error double, state array<float>"
 
 
 def train_on_shard(
@@ -42,10 +43,11 @@ def train_on_shard(
 
         shuffled = generator.permutation(np.flatnonzero(~is_check))
         n_fitted += len(shuffled)
-        for rows in np.array_split(shuffled, -(-len(shuffled) // batch_rows)) if len(shuffled) else ():
+        n_steps = math.ceil(len(shuffled) / batch_rows)
+        for rows in (shuffled[step::n_steps] for step in range(n_steps)):
             steps += 1
             perceptron.adam_step(trained, perceptron.gradient(trained[0], sizes, x[rows], y[rows], l2), steps, rate)
-    state_sum = trained.ravel().astype(np.float64) * n_fitted
+    state_sum = trained.ravel() * n_fitted
     yield _tally(state_sum, n_fitted=n_fitted, steps=steps * n_fitted, n_checked=n_checked, squared_error=squared_error)
 
 

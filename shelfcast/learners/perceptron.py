@@ -47,7 +47,8 @@ def gradient(weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.nda
     *inputs, output = activations(weights, sizes, x)
     result = np.empty_like(weights)
     signal = output - y[:, None]
-    for seen, (matrix, _), (by_matrix, by_bias) in reversed([*zip(inputs, layers(weights, sizes), layers(result, sizes))]):
+    by_layer = list(zip(inputs, layers(weights, sizes), layers(result, sizes)))
+    for seen, (matrix, _), (by_matrix, by_bias) in reversed(by_layer):
         by_matrix[:] = seen.T @ signal + l2 * matrix
         by_bias[:] = signal.sum(axis=0)
         signal = (signal @ matrix.T) * (seen > 0)

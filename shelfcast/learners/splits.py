@@ -1,6 +1,6 @@
 """Repeated K-fold validation: which rows each fit learns from, and which it predicts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +40,12 @@ class RepeatedKFold:
     """``n_folds`` hash folds under each seed.
 
     Every fit is a distributed job. Running ``parallel_fits`` of them at once fills the pauses between
-    their stages, at the price of one cached copy of the fitting rows each.
+    their stages, at the price of one cached copy of the fitting rows each. It changes no result.
     """
 
     seeds: tuple[int, ...]
     n_folds: int
-    parallel_fits: int = 8
+    parallel_fits: int = field(default=8, repr=False)
 
     def __post_init__(self) -> None:
         if self.n_folds < 2 or not self.seeds or len(set(self.seeds)) < len(self.seeds):

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.aggregates import entry_for_fold, per_held_out_fold, shrink, smoothed_mean
+from shelfcast.functions.aggregates import per_held_out_fold, shrink, smoothed_mean
 from shelfcast.functions.scalar import MISSING_CATEGORY, as_category, number
 from shelfcast.operators.groupstats import global_mean
 from shelfcast.operators.keys import KEY_NAME, KEY_VALUE, Keys, aggregate_by, cross_keys, melt_keys
@@ -69,11 +69,6 @@ def held_out_encodings(
     return per_held_out_fold(lambda values: smoothed_mean(values, prior, smooth), target, fold, n_folds)
 
 
-def encoding_for_fold(encodings: str, fold: str, prior: float | None) -> Column:
-    """A row's entry of ``held_out_encodings``, or the prior for want of history."""
-    return F.coalesce(entry_for_fold(encodings, fold), number(prior))
-
-
 def held_out_lookups(
     df: DataFrame, keys: Keys, target: str, fold: str, encodings: Column, keep_lone_values: bool = False
 ) -> dict[str, Lookup]:
@@ -99,8 +94,7 @@ def target_encode_oof(
     """
     prior = global_mean(df, target)
     lookups = held_out_lookups(df, keys, target, fold, held_out_encodings(target, fold, n_folds, prior, smooth))
-    names = [f"{key}_te" for key in lookups]
-    return attach(df, *lookups.values()).withColumns({name: encoding_for_fold(name, fold, prior) for name in names})
+    return fill_scalar(attach(df, *lookups.values(), fold=fold), [f"{key}_te" for key in lookups], prior)
 
 
 def cross_target_encode(

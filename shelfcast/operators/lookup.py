@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shelfcast.columns import ROW_ID
 from shelfcast.concurrency import map_concurrently
+from shelfcast.functions.aggregates import entry_for_fold
 from shelfcast.operators.keys import KEY_NAME, KEY_VALUE, Keys, aggregate_by, key_columns
 from shelfcast.operators.rows import split_rows
 from shelfcast.sources.literal import literal_table
@@ -86,21 +87,23 @@ def lookups_by_key_name(melted: DataFrame, keys: Keys) -> dict[str, Lookup]:
     return {key: lookup(key, value) for key, value in key_columns(keys).items()}
 
 
-def attach(df: DataFrame, *lookups: Lookup) -> DataFrame:
+def attach(df: DataFrame, *lookups: Lookup, fold: str | None = None) -> DataFrame:
     """``df`` with the non-key columns of each lookup; they are null where a row finds no entry.
 
-    Shuffle joins come first, while the rows are still narrow.
+    Given the rows' ``fold`` column, each row keeps only its own entry of any ``per_held_out_fold`` array.
+    To keep the shuffled rows narrow, large lookups are joined first, those with the fewest columns ahead.
     """
     small = [lookup for lookup in lookups if lookup.is_small]
-    large = [lookup for lookup in lookups if lookup not in small]
+    large = sorted((lookup for lookup in lookups if lookup not in small), key=lambda lookup: len(lookup.table.columns))
     joined = df
     for lookup, hot in zip(large, map_concurrently(lambda lookup: _hot_keys(df, lookup), large)):
         table, on = _join_sides(lookup)
         joined = _left_join(joined, table, on) if hot is None else _salted_join(joined, table, on, hot)
+        joined = _own_entries(joined, [lookup], fold)
     for lookup in small:
         table, on = _join_sides(lookup)
         joined = _left_join(joined, F.broadcast(table), on)
-    return joined
+    return _own_entries(joined, small, fold)
 
 
 def attach_where(df: DataFrame, needed: Column, lookup: Lookup) -> DataFrame:
@@ -141,11 +144,16 @@ def _left_join(df: DataFrame, table: DataFrame, on: dict[str, Column]) -> DataFr
     return df.join(table, [key.eqNullSafe(F.col(name)) for name, key in on.items()], "left").drop(*on)
 
 
+def _own_entries(df: DataFrame, attached: list[Lookup], fold: str | None) -> DataFrame:
+    arrays = [name for lookup in attached for name, kind in lookup.table.dtypes if kind.startswith("array")]
+    return df.withColumns({name: entry_for_fold(name, fold) for name in arrays}) if fold and arrays else df
+
+
 def _hot_keys(df: DataFrame, lookup: Lookup) -> DataFrame | None:
     """The hashes of the keys that are too frequent for one task, each with its number of pieces.
 
     Each holds more than ``1 / n_pieces`` of the rows, so there are fewer than ``n_pieces`` of them.
-    A stream has none, since the size limit of a micro-batch already bounds every key.
+    A stream cannot be counted ahead. There, adaptive execution splits what is skewed in a micro-batch.
     """
     if df.isStreaming:
         return None

@@ -28,10 +28,8 @@ def cv_report(log: DataFrame, labels: DataFrame, row_key: Sequence[str]) -> Data
     """Each model's pooled error under each seed and, as scope ``averaged``, that of its seed average."""
     labelled = labels.dropna(subset=LABEL).select(*row_key, LABEL)
     by_seed = average_folds(log, row_key).join(labelled, list(row_key))
-    scopes = by_seed.withColumn("scope", F.col(SEED).cast("string")).unionByName(
-        average_seeds(by_seed, [*row_key, LABEL]).withColumn("scope", F.lit("averaged")), allowMissingColumns=True
-    )
-    return rmse(scopes, by=[MODEL, "scope"])
+    in_both_scopes = by_seed.withColumn("scope", F.explode(F.array(F.col(SEED).cast("string"), F.lit("averaged"))))
+    return rmse(average_seeds(in_both_scopes, [*row_key, LABEL, "scope"]), by=[MODEL, "scope"])
 
 
 def fold_scores(labelled_log: DataFrame) -> DataFrame:

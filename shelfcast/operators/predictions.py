@@ -2,6 +2,9 @@
 
 ``row_key`` names the columns that identify a row. Columns that depend on the row alone, such as its
 label, can be listed there too and are then carried along.
+
+In a clean log a row has no more entries than there were fits. So it is safe to partition the log by
+row, and all averages and joins that follow share that one shuffle.
 """
 
 from collections.abc import Sequence
@@ -9,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FOLD, IS_TRAIN, MODEL, PREDICTION, SEED
+from shelfcast.columns import IS_TRAIN, MODEL, PREDICTION, SEED
 
 
 def clean_log(log: DataFrame) -> DataFrame:
@@ -18,11 +21,7 @@ def clean_log(log: DataFrame) -> DataFrame:
 
 
 def average_folds(log: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """Per row, model and seed of a clean log: ``n_folds`` and their mean ``prediction``.
-
-    A row has no more entries than there were fits, so it is safe to bring them together at once. This
-    average, the next one and the stack then all share that one shuffle.
-    """
+    """Per row, model and seed of a clean log: ``n_folds`` and their mean ``prediction``."""
     by_row = log.repartition(*row_key)
     return by_row.groupBy(*row_key, MODEL, SEED).agg(F.count("*").alias("n_folds"), F.avg(PREDICTION).alias(PREDICTION))
 
@@ -34,9 +33,10 @@ def average_seeds(by_seed: DataFrame, row_key: Sequence[str]) -> DataFrame:
 
 def stack_predictions(log: DataFrame, models: Sequence[str], row_key: Sequence[str]) -> DataFrame:
     """One row per predicted row, with each model's average over folds and seeds in a column of its name."""
-    averaged = average_seeds(average_folds(log.where(F.col(MODEL).isin(*models)), row_key), row_key)
-    values = [F.max(F.when(F.col(MODEL) == model, F.col(PREDICTION))).alias(model) for model in models]
-    return averaged.groupBy(*row_key).agg(*values)
+    by_row = log.where(F.col(MODEL).isin(*models)).repartition(*row_key)
+    fold_means = [F.avg(F.when(F.col(MODEL) == model, F.col(PREDICTION))).alias(model) for model in models]
+    by_seed = by_row.groupBy(*row_key, SEED).agg(*fold_means)
+    return by_seed.groupBy(*row_key).agg(*(F.avg(model).alias(model) for model in models))
 
 
 def coverage_gaps(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import IS_TRAIN
-from shelfcast.functions.aggregates import entry_for_fold, per_held_out_fold, sample_std
+from shelfcast.functions.aggregates import per_held_out_fold, sample_std
 from shelfcast.operators.keys import Keys, aggregate_by, key_columns
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.quantiles import group_quantile, group_quantile_per_held_out_fold
@@ -34,14 +34,15 @@ def group_target_profile(train: DataFrame, target: str, by: Keys, stem: str, **m
 def attach_target_stats(df: DataFrame, stats: Iterable[Lookup], fallback: float | None) -> DataFrame:
     """Attach stored statistics. On scoring rows, and only there, every gap in them becomes ``fallback``.
 
-    A training row's statistics include its own target; ``attach_held_out_stats`` avoids that.
+    A training row's statistics include its own target. Those of ``held_out_target_profile`` do not.
     """
     attached = attach(df, *stats)
-    return fill_scalar(attached, _added_columns(df, attached), fallback, where=~F.col(IS_TRAIN))
+    added = [name for name in attached.columns if name not in df.columns]
+    return fill_scalar(attached, added, fallback, where=~F.col(IS_TRAIN))
 
 
 def held_out_target_moments(train: DataFrame, target: str, by: Keys, stem: str, fold: str, n_folds: int) -> DataFrame:
-    """``group_target_moments`` with an array in each column: one entry for each fold left out."""
+    """``group_target_moments`` for each fold left out, as arrays for ``attach`` to pick from by a row's fold."""
     arrays = {f"{stem}_{name}": per_held_out_fold(moment, target, fold, n_folds) for name, moment in _MOMENTS.items()}
     return aggregate_by(train, by, **arrays)
 
@@ -51,13 +52,3 @@ def held_out_target_profile(train: DataFrame, target: str, by: Keys, stem: str,
     medians = group_quantile_per_held_out_fold(train, target, by, 0.5, f"{stem}_median", fold, n_folds)
     moments = held_out_target_moments(train, target, by, stem, fold, n_folds)
     return moments.join(medians, list(key_columns(by)), "left")
-
-
-def attach_held_out_stats(df: DataFrame, stats: Iterable[Lookup], fold: str) -> DataFrame:
-    """Attach stored held-out statistics, giving each row those of the folds other than its own."""
-    attached = attach(df, *stats)
-    return attached.withColumns({name: entry_for_fold(name, fold) for name in _added_columns(df, attached)})
-
-
-def _added_columns(before: DataFrame, after: DataFrame) -> list[str]:
-    return after.columns[len(before.columns) :]

@@ -72,12 +72,12 @@ class FeatureModel:
 
     def transform(self, prepared: DataFrame) -> DataFrame:
         """Each row's key, identifiers, label and 56 features. The rows may be a stream."""
-        sized = repair_size(prepared, self.lookups[_COMMONEST_SIZE])
-        rows = attach(sized, *(lookup for name, lookup in self.lookups.items() if name != _COMMONEST_SIZE))
+        lookups = dict(self.lookups)
+        sized = repair_size(prepared, lookups.pop(_COMMONEST_SIZE))
+        rows = attach(sized, *lookups.values(), fold=FOLD).withColumns(definitions.item_repairs())
         rows = fill_scalar(rows, recipe.SALES_STATISTICS, self.prior, where=~F.col(IS_TRAIN))
-        rows = rows.withColumns(definitions.item_repairs())
+        rows = fill_scalar(rows, recipe.ENCODINGS, self.prior)
 
-        encoded = [name for name in recipe.FEATURE_NAMES if name.endswith("_te")]
         ranks_of_new_prices = {
             name: F.coalesce(name, sketched_rank(PRICE, f"{name}_sketch", PRICE_SKETCH_POINTS))
             for name in recipe.PRICE_RANKS
@@ -87,7 +87,6 @@ class FeatureModel:
             **definitions.outlet_flags(),
             **definitions.price_transforms(),
             **ranks_of_new_prices,
-            **{name: encoding.encoding_for_fold(name, FOLD, self.prior) for name in encoded},
             "item_visibility_meanratio": ratio(VISIBILITY, "mean_visibility"),
             "visibility_vs_outlet": ratio(VISIBILITY, "outlet_mean_visibility"),
             "item_mrp_vs_category": ratio(PRICE, "category_mean_mrp"),

@@ -50,6 +50,7 @@ ENCODED_PAIRS = (
     (ITEM_TYPE, OUTLET_TYPE),
     (FAT, OUTLET_TYPE),
 )
+ENCODINGS = (*(f"{key}_te" for key in ENCODED_KEYS), *(f"{first}_x_{second}_te" for first, second in ENCODED_PAIRS))
 # A key's mean sales are pulled towards the overall mean with the weight of this many rows.
 SMOOTHING = 20
 
@@ -101,8 +102,7 @@ FEATURE_NAMES = (
     "item_outlet_spread",
     *(f"{key}_count" for key in COUNTED_KEYS),
     *SALES_STATISTICS,
-    *(f"{key}_te" for key in ENCODED_KEYS),
-    *(f"{first}_x_{second}_te" for first, second in ENCODED_PAIRS),
+    *ENCODINGS,
     *INTERACTIONS,
 )
 

@@ -10,7 +10,7 @@ from shelfcast.functions.sketches import approx_quantile
 from shelfcast.operators import encoding, target_stats
 from shelfcast.operators.groupstats import global_mean
 from shelfcast.operators.keys import KEY_NAME, aggregate_by, cross_keys, with_every_key_name
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.plans.definitions import (
     all_rows,
     encoding_keys,
@@ -73,7 +73,7 @@ def attach_target_stats_oof(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Lookup.store(profile(train, SALES, OUTLET, "outlet_sales", FOLD, N_FOLDS), OUTLET),
         lambda: Lookup.store(moments(train, SALES, ITEM, "item_sales", FOLD, N_FOLDS), ITEM),
     )
-    return target_stats.attach_held_out_stats(train, stats, FOLD).select(ROW_ID, FOLD, *SALES_STATISTICS)
+    return attach(train, *stats, fold=FOLD).select(ROW_ID, FOLD, *SALES_STATISTICS)
 
 
 def store_target_table(train: DataFrame, store: Store) -> DataFrame:

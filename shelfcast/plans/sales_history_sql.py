@@ -1,6 +1,6 @@
 """What the jobs of ``sales_history`` return, in SQL."""
 
-from shelfcast.plans.definitions_sql import ALL_ROWS, FOLDED_ROWS, PAIR_KEYS, PRIOR, SINGLE_KEYS, log1p, per
+from shelfcast.plans.definitions_sql import ALL_ROWS, FOLDED_ROWS, PAIR_KEYS, PRIOR, SINGLE_KEYS, log1p
 
 _ALL_KEYS = {key: key for key in SINGLE_KEYS} | PAIR_KEYS
 

@@ -17,6 +17,7 @@ from shelfcast.plans.definitions import all_rows, outlet_flags, training_rows, w
 from shelfcast.plans.recipe import N_FOLDS, N_TUNING_FOLDS, PRICE, SEEDS
 from shelfcast.plans.settings import FULL
 from shelfcast.sources.literal import literal_table
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store
 
 PRICE_LINE = LeastSquares(n_features=1)
@@ -48,12 +49,14 @@ def resume_cross_validation(
     The first sitting stops after ``stop_after`` fits. The second knows of it only through the output
     folder, as a restarted application would, and does the rest.
     """
-    rows, store, name = _log_prices(spark, data_dir), Store.at(spark, output_dir), "price_line"
+    rows = materialize(FULL.folds.assign(_log_prices(spark, data_dir)))
+    store, name = Store.at(spark, output_dir).for_input(rows), "price_line"
     CrossValidation(FULL.folds, store).run(rows, {name: PRICE_LINE}, max_fits=stop_after)
     resumed = CrossValidation(FULL.folds, store)
     resumed.run(rows, {name: PRICE_LINE})
 
-    lines = [(fit.seed, fit.fold, line["intercept"], *line["coefficients"]) for fit, line in resumed.facts(name).items()]
+    facts = resumed.facts(name)
+    lines = [(split.seed, split.fold, line["intercept"], *line["coefficients"]) for split, line in facts.items()]
     stored = aggregate_by(
         resumed.log([name]),
         {"seed": F.col(SEED), FOLD: F.col(FOLD)},

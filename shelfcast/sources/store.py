@@ -7,6 +7,7 @@ a stop midway leaves the previous one in force, and nothing that an earlier run
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import filesystem
@@ -49,6 +51,15 @@ class Store:
     def __truediv__(self, name: str) -> Store:
         return Store(self.spark, f"{self.path}/{name}")
 
+    def for_input(self, df: DataFrame) -> Store:
+        """A store beneath this one for results derived from exactly these rows, in whatever order they come."""
+        checksum = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first()
+        return self / f"rows-{_fingerprint(tuple(checksum))}"
+
+    def for_settings(self, settings: object) -> Store:
+        """A store beneath this one for results made under settings with exactly this ``repr``."""
+        return self / f"settings-{_fingerprint(settings)}"
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._number_in_force() is not None
@@ -111,3 +122,7 @@ class Store:
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
+
+
+def _fingerprint(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]

@@ -16,13 +16,14 @@ NAN = math.nan
 
 ODD_ITEMS = [None, "", "N", "nan", "nc01", " NC01", "NC01 ", 'PN, "old"', "ÑN07", "🧃🧃1", "éx", "a_b", "a", "NA"]
 ODD_OUTLETS = [None, "", "st01", "ST01 ", "c", "b_c", "nan", "#7", "back\\slash"]
-OUTLET_TYPES = ["Grocery Store", "Town Market", "Superstore", "grocery store", "Grocery Store ", None, "nan", "c", "b_c"]
+OUTLET_TYPES = ["Grocery Store", "Town Market", "Superstore"]
+ODD_OUTLET_TYPES = ["grocery store", "Grocery Store ", None, "nan", "c", "b_c"]
 ITEM_TYPES = ["Tea, Coffee", 'Flatbreads 8"', "Purées", "Purées", "Ｊuices", "🧃", "", "nan", None, "x" * 4000]
 FAT_CONTENTS = ["Low Fat", "low fat", "LF", "Regular", "reg", "lf", "Regular ", "", None]
 
 # Each is put in place of a weight or a year.
-ODD_CSV_NUMBERS = ["NA", "na", '"#N/A N/A"', " 12 ", '" 7 "', "+1990", "1e3", ".5", "5.", "1d", "0x10", "Infinity", " "]
-ODD_CSV_NUMBERS += ["9.4 kg", '"12,5"', "-", "1e", '""', "-1.#QNAN", "\t3", "٣"]
+ODD_CSV_NUMBERS = ["NA", "na", '"#N/A N/A"', " 12 ", '" 7 "', "+1990", "1e3", ".5", "5.", "1d", "0x10"]
+ODD_CSV_NUMBERS += ["Infinity", " ", "9.4 kg", '"12,5"', "-", "1e", '""', "-1.#QNAN", "\t3", "٣"]
 ODD_CSV_LINES = ["", " ", ",", "only", '"never closed', 'a,"cut ""off', '"a""', '"a"b', 'a"b', ' "a', "," * 11, "," * 12]
 
 
@@ -52,7 +53,7 @@ def _record(rng: random.Random, n_items: int = 90) -> dict:
     price = round(rng.uniform(5, 290), rng.choice([0, 2]))
     if rng.random() < 0.4:
         item, outlet, price = "PN00", "ST00", 99.5
-    outlet_type = mostly(rng.choice(OUTLET_TYPES[:3]), OUTLET_TYPES)
+    outlet_type = mostly(rng.choice(OUTLET_TYPES), OUTLET_TYPES + ODD_OUTLET_TYPES)
     sales = price * (2 if outlet_type == "Grocery Store" else 20) * rng.lognormvariate(0, 0.3)
     return {
         "item_identifier": item,

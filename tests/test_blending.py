@@ -34,7 +34,8 @@ def descend_on_the_simplex(x, y):
         for first in range(len(weights)):
             for second in range(first):
                 direction = x[:, first] - x[:, second]
-                shift = np.clip(direction @ (y - x @ weights) / (direction @ direction), -weights[first], weights[second])
+                unbounded = direction @ (y - x @ weights) / (direction @ direction)
+                shift = np.clip(unbounded, -weights[first], weights[second])
                 weights[[first, second]] += shift, -shift
     return weights
 

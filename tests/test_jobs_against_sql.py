@@ -22,8 +22,9 @@ from shelfcast.plans import (
     validation,
     validation_sql,
 )
+from shelfcast.sources.tables import SCHEMAS
 from shelfcast.streaming import lookups, lookups_sql, monitoring, monitoring_sql, scoring, scoring_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 
 SQL_OF_JOB = {
     features.build_features: features_sql.FEATURE_TABLE,
@@ -98,3 +99,19 @@ def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_
     expected = run_sql(SQL_OF_JOB[job], awkward_dir)
     assert expected.num_rows
     assert_same_rows(job(spark, awkward_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def nearly_empty_dir(tmp_path_factory):
+    """No scoring rows, updates, CSV files or logged predictions, and rows that have nothing but a number."""
+    bare = {"train_rows": [{"row_id": 1}, {"row_id": 2}], "blend_rows": [{"row_id": 1, "is_train": True}]}
+    return write_tables(tmp_path_factory.mktemp("nearly_empty"), {name: bare.get(name, []) for name in SCHEMAS})
+
+
+@each_job
+def test_with_nothing_to_learn_from(spark, nearly_empty_dir, job):
+    if job in (validation.oof_predict_linear, validation.resume_cross_validation, validation.tune_ridge_penalty):
+        with pytest.raises(ValueError, match="no training row falls into fold"):
+            job(spark, nearly_empty_dir)
+    else:
+        assert_same_rows(job(spark, nearly_empty_dir), run_sql(SQL_OF_JOB[job], nearly_empty_dir))

@@ -79,15 +79,15 @@ def test_an_empty_fold_and_a_constant_feature_are_refused(rows):
 
 def test_a_resumed_validation_does_only_unfinished_fits(spark, rows, tmp_path):
     validation, line = CrossValidation(FOLDS, Store(spark, str(tmp_path))), CountingLine(2)
-    validation.run(rows, {"line": line}, max_fits=4)
+    validation.run(FOLDS.assign(rows), {"line": line}, max_fits=4)
     # A fit that stopped after writing some of its predictions.
     rows.limit(5).write.parquet(str(tmp_path / "line" / "seed-2" / "fold-1" / "v000001"))
     assert validation.pending(["line"]) == [("line", Split(2, 1)), ("line", Split(2, 2))]
     with pytest.raises(FileNotFoundError):
         validation.log(["line"])
 
-    validation.run(rows, {"line": line})
-    validation.run(rows, {"line": line})
+    validation.run(FOLDS.assign(rows), {"line": line})
+    validation.run(FOLDS.assign(rows), {"line": line})
     assert sorted(line.seeds_fitted) == [1, 1, 1, 2, 2, 2]
     stored = stack_predictions(validation.log(["line"]), ["line"], ["is_train", "row_id", "label"])
     unbroken = oof_predict(rows, LeastSquares(2), FOLDS).drop("features")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import encoding, groupstats, impute, rows, scaling, target_stats
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.sources.literal import literal_table
 from tests.support import close_to, values
 
@@ -76,7 +76,7 @@ def test_a_target_never_reaches_the_held_out_statistics_of_its_own_fold(table):
     def statistics_of_fold_0(own_target):
         df = table("k string, fold int, y double", ("a", 0, own_target), ("a", 1, 0.1), ("a", 2, 0.7), ("a", 2, 0.2))
         stats = Lookup.store(target_stats.held_out_target_profile(df, "y", "k", "y", "fold", 3), "k")
-        return target_stats.attach_held_out_stats(df, [stats], "fold").where("fold = 0").drop("y").first()
+        return attach(df, stats, fold="fold").where("fold = 0").drop("y").first()
 
     assert statistics_of_fold_0(0.15) == statistics_of_fold_0(1e18)
 
