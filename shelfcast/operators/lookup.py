@@ -20,6 +20,7 @@ from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.aggregates import entry_for_fold
 from shelfcast.operators.keys import KEY_NAME, KEY_VALUE, Keys, aggregate_by, key_columns
 from shelfcast.operators.rows import split_rows
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.literal import literal_table
 from shelfcast.sources.scratch import materialize, scratch_path
 
@@ -158,7 +159,7 @@ def _hot_keys(df: DataFrame, lookup: Lookup) -> DataFrame | None:
     if df.isStreaming:
         return None
     spark = df.sparkSession
-    n_pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
     piece = df.count() // n_pieces + 1
     counts = df.groupBy(F.xxhash64(*lookup.keys.values()).alias("_key_hash")).count()
     hot = counts.where(F.col("count") > piece).select("_key_hash", F.ceil(F.col("count") / piece)).collect()

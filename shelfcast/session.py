@@ -14,8 +14,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of each Column triples the time it takes to build a wide plan.
+    # Recording the Python call site of each Column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds and micro-batches repeat the same plans, whose generated classes outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Boosting checkpoints its residuals every few trees; Spark can drop those once a fit is over.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -25,3 +27,9 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("shelfcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,8 @@
 """Follow a cross-validation that runs elsewhere, through the predictions that it logs."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import FOLD, LABEL, MODEL, PREDICTION, ROW_ID, SEED
@@ -19,6 +22,19 @@ def stream_fold_errors(
     """
     fit = [MODEL, SEED, FOLD]
     entries = read_stream(spark, data_dir, "fold_predictions", pace).dropna(subset=PREDICTION)
-    labelled = entries.join(labelled_rows(spark, data_dir).select(ROW_ID, LABEL), ROW_ID)
+    labelled = _thin_out_copies(entries).join(labelled_rows(spark, data_dir).select(ROW_ID, LABEL), ROW_ID)
     errors = rmse(labelled.dropDuplicates([ROW_ID, *fit]), by=fit)
     return upsert_into_table(errors, fit, Store.at(spark, output_dir), pace)
+
+
+def _thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Keep one of the equal rows within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` has no map-side step and would send all copies of a row to one task.
+    """
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.operators.lookup import BROADCAST_SETTING
 from shelfcast.session import start_session
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,12 +34,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plans as they are on large data: no lookup is broadcast, and shuffles keep their partitions."""
-    settings = {
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

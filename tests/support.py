@@ -12,8 +12,17 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfcast.operators.lookup import BROADCAST_SETTING
 from shelfcast.sources.tables import SCHEMAS, table_path
 
+# Settings that give the plans of large data: nothing is broadcast by size, and shuffles keep their partitions.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 def add_file(data_dir: Path | str, name: str, rows: Sequence[dict]) -> None:
     """Deliver one more file of a table. Columns that a row does not mention are null."""

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.plans import (
@@ -24,7 +26,7 @@ from shelfcast.plans import (
 )
 from shelfcast.sources.tables import SCHEMAS
 from shelfcast.streaming import lookups, lookups_sql, monitoring, monitoring_sql, scoring, scoring_sql
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, session_settings, write_tables
 
 SQL_OF_JOB = {
     features.build_features: features_sql.FEATURE_TABLE,
@@ -86,19 +88,7 @@ SQL_OF_JOB = {
     monitoring.stream_fold_errors: monitoring_sql.FIT_ERRORS,
 }
 
-each_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-
-
-@each_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_same_rows(job(spark, sample_dir), run_sql(SQL_OF_JOB[job], sample_dir))
-
-
-@each_job
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, job):
-    expected = run_sql(SQL_OF_JOB[job], awkward_dir)
-    assert expected.num_rows
-    assert_same_rows(job(spark, awkward_dir), expected)
+FITTING_JOBS = {validation.oof_predict_linear, validation.resume_cross_validation, validation.tune_ridge_penalty}
 
 
 @pytest.fixture(scope="module")
@@ -108,10 +98,32 @@ def nearly_empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("nearly_empty"), {name: bare.get(name, []) for name in SCHEMAS})
 
 
-@each_job
-def test_with_nothing_to_learn_from(spark, nearly_empty_dir, job):
-    if job in (validation.oof_predict_linear, validation.resume_cross_validation, validation.tune_ridge_penalty):
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "nearly_empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, data_dir, awkward_dir):
+    """The selected jobs, run side by side to save time. The awkward tables get the plans for large data."""
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    with session_settings(spark, AS_IF_LARGE if data_dir == awkward_dir else {}), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(rows_of, job, spark, data_dir) for job in SQL_OF_JOB if job in selected}
+
+
+def rows_of(job, spark, data_dir):
+    return job(spark, data_dir).toArrow()
+
+
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+def test_the_job_returns_what_its_sql_does(outcomes, data_dir, nearly_empty_dir, job):
+    if data_dir == nearly_empty_dir and job in FITTING_JOBS:
         with pytest.raises(ValueError, match="no training row falls into fold"):
-            job(spark, nearly_empty_dir)
+            outcomes[job].result()
     else:
-        assert_same_rows(job(spark, nearly_empty_dir), run_sql(SQL_OF_JOB[job], nearly_empty_dir))
+        assert_same_rows(outcomes[job].result(), run_sql(SQL_OF_JOB[job], data_dir))
+
+
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+def test_the_awkward_tables_give_the_job_something_to_return(awkward_dir, job):
+    assert run_sql(SQL_OF_JOB[job], awkward_dir).num_rows
