@@ -24,7 +24,7 @@ COMMANDS: dict[str, Callable] = {
     "blend": blending.blend_and_publish,
     "fit": saved_model.fit_model,
     "score": saved_model.score_batch,
-    "merge-updates": corrections.merge_updates,
+    "merge-updates": corrections.upsert_training_rows,
     "stream-score": scoring.score_stream,
     "stream-encode": scoring.stream_encode_scoring_rows,
     "stream-lookup": lookups.stream_target_table,

@@ -1,7 +1,7 @@
 """Submit independent Spark jobs side by side, so that one job's idle moments serve the others."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -27,6 +27,8 @@ def map_concurrently(
     try:
         # Wrapped once per call: each wrapping makes the copy of the job properties that its thread will alter.
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(function), item) for item in items]
+        for finished in as_completed(futures):
+            finished.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,6 +1,6 @@
 """What cross-validation asks of a regressor, and the adapter that lets any MLlib regressor answer it.
 
-Learners read ``row_id``, ``label`` and ``features``, an array of doubles.
+Learners read ``row_id``, ``label`` and ``features``, an array of numbers.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfcast.columns import FEATURES, LABEL, ROW_KEY
 from shelfcast.concurrency import run_concurrently
 from shelfcast.functions.aggregates import is_constant
 from shelfcast.functions.scalar import ColumnOrName, number
@@ -59,6 +60,14 @@ def apply_scales(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     )
 
 
+def scaled_features(df: DataFrame, scales: Mapping[str, Scale], keep: Sequence[str] = (*ROW_KEY, LABEL)) -> DataFrame:
+    """The learners' input: ``keep``, and the filled and standardised columns as the array ``features``.
+
+    Single precision is plenty for standardised values, and halves what every fit has to read.
+    """
+    return apply_scales(df, scales).select(*keep, F.array(*scales).cast("array<float>").alias(FEATURES))
+
+
 def standardize(df: DataFrame, cols: Sequence[str], fit_where: ColumnOrName) -> DataFrame:
     """Fill ``cols``, then bring them to mean 0 and deviation 1 over the rows that ``fit_where`` selects.
 

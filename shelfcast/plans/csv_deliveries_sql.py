@@ -1,4 +1,4 @@
-"""What the jobs of ``csv_deliveries`` return, in SQL over the tables of landed lines."""
+"""What the jobs of ``csv_deliveries`` that work on landed lines return, in SQL."""
 
 _NULL_SPELLINGS = """('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>',
                       '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
@@ -7,7 +7,7 @@ _IS_NUMBER = r"regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?
 _FIELD = '"(?:[^"]|"")*"(?:[^,"][^,]*)?|[^,"][^,]*|'
 _QUOTED = '^"((?:[^"]|"")*)"(.*)$'
 
-_SPLIT_LINES = f"""
+SPLIT_LINES = f"""
 WITH lines AS (
     SELECT *,
            NOT regexp_full_match(line_text || ',', '(?:(?:{_FIELD}),)*') AS has_open_quote,
@@ -39,14 +39,14 @@ WITH lines AS (
 """
 
 REJECTED_LINES = f"""
-{_SPLIT_LINES}
+{SPLIT_LINES}
 SELECT is_train, line_id, file_name, line_no, line_text, coalesce(fault, number_fault) AS reason
 FROM data_lines LEFT JOIN bad_numbers USING (is_train, line_id)
 WHERE reason IS NOT NULL
 """
 
 COLUMN_PROFILE = f"""
-{_SPLIT_LINES}
+{SPLIT_LINES}
 SELECT is_train, position, column_name,
        count(line_id) - count(value) AS n_null,
        count(*) FILTER ({_IS_INTEGER}) AS n_integer,
@@ -57,27 +57,3 @@ SELECT is_train, position, column_name,
 FROM header_columns LEFT JOIN cells USING (is_train, position)
 GROUP BY is_train, position, column_name
 """
-
-
-def _field(name: str, sql_type: str = "VARCHAR") -> str:
-    return f"CAST(max(value) FILTER (name = '{name}') AS {sql_type}) AS {name}"
-
-
-ACCEPTED_RECORDS = f"""
-{_SPLIT_LINES}
-SELECT is_train, {_field("item_identifier")}, {_field("item_weight", "DOUBLE")}, {_field("item_fat_content")},
-       {_field("item_visibility", "DOUBLE")}, {_field("item_type")}, {_field("item_mrp", "DOUBLE")},
-       {_field("outlet_identifier")}, {_field("outlet_establishment_year", "INTEGER")}, {_field("outlet_size")},
-       {_field("outlet_location_type")}, {_field("outlet_type")}, {_field("item_outlet_sales", "DOUBLE")}
-FROM cells ANTI JOIN bad_numbers USING (is_train, line_id)
-GROUP BY is_train, line_id
-"""
-
-BASELINE_FORECAST = f"""
-SELECT item_identifier, outlet_identifier,
-       (coalesce(sum(r.item_outlet_sales) OVER same_key, 0) + 20 * avg(r.item_outlet_sales) OVER ())
-           / (count(r.item_outlet_sales) OVER same_key + 20) AS item_outlet_sales
-FROM ({ACCEPTED_RECORDS}) r
-WINDOW same_key AS (PARTITION BY coalesce(substr(item_identifier, 1, 2), 'nan') || '_' || coalesce(outlet_type, 'nan'))
-QUALIFY NOT is_train
-"""

@@ -24,7 +24,8 @@ FAT_CONTENTS = ["Low Fat", "low fat", "LF", "Regular", "reg", "lf", "Regular ",
 # Each is put in place of a weight or a year.
 ODD_CSV_NUMBERS = ["NA", "na", '"#N/A N/A"', " 12 ", '" 7 "', "+1990", "1e3", ".5", "5.", "1d", "0x10"]
 ODD_CSV_NUMBERS += ["Infinity", " ", "9.4 kg", '"12,5"', "-", "1e", '""', "-1.#QNAN", "\t3", "٣"]
-ODD_CSV_LINES = ["", " ", ",", "only", '"never closed', 'a,"cut ""off', '"a""', '"a"b', 'a"b', ' "a', "," * 11, "," * 12]
+ODD_CSV_LINES = ["", " ", ",", "only", "," * 11, "," * 12]
+ODD_CSV_LINES += ['"never closed', 'a,"cut ""off', '"a""', '"a"b', 'a"b', ' "a']
 
 
 def awkward_tables(n_train: int = 600) -> dict[str, list[dict]]:

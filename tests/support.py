@@ -40,17 +40,6 @@ def write_tables(data_dir: Path, tables: Mapping[str, Sequence[dict]], n_files:
     return str(data_dir)
 
 
-def lay_out_csv_files(data_dir: str, folder: Path) -> list[str]:
-    """Write the two tables of CSV lines as files, and return the labelled and the unlabelled folder."""
-    names = ["train_csv_lines", "score_csv_lines"]
-    for name in names:
-        (folder / name).mkdir()
-        lines = pq.read_table(table_path(data_dir, name)).to_pandas().sort_values("line_no")
-        for file_name, texts in lines.groupby("file_name").line_text:
-            (folder / name / file_name).write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
-    return [str(folder / name) for name in names]
-
-
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """DuckDB's result, with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -81,7 +81,7 @@ SQL_OF_JOB = {
     blending.model_error_matrix: blending_sql.ERROR_MATRIX,
     blending.weighted_blend: blending_sql.WEIGHTED_BLEND,
     blending.write_predictions: blending_sql.DELIVERED_RECORDS,
-    corrections.merge_updates: corrections_sql.MERGED_TRAINING_ROWS,
+    corrections.upsert_training_rows: corrections_sql.MERGED_TRAINING_ROWS,
     scoring.stream_encode_scoring_rows: scoring_sql.ENCODED_SCORING_ROWS,
     lookups.stream_target_table: lookups_sql.ITEM_BY_OUTLET_TYPE_LOOKUP,
     lookups.stream_refresh_item_encoding: lookups_sql.CORRECTED_ITEM_LOOKUP,
