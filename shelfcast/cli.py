@@ -11,25 +11,25 @@ from shelfcast.session import start_session
 from shelfcast.streaming import lookups, monitoring, scoring
 from shelfcast.streaming.runner import CATCH_UP, Pace
 
-COMMANDS: dict[str, Callable] = {
-    "predict": ensemble.predict_ensemble,
-    "predict-csv": csv_deliveries.predict_from_csv_files,
-    "baseline-csv": csv_deliveries.baseline_from_csv,
-    "load-csv": csv_deliveries.load_csv_files,
-    "repair": repair.repair_rows,
-    "features": features.build_features,
-    "tune": training.tune_boosted_trees,
-    "train": training.train_base_models,
-    "evaluate": ensemble.holdout_evaluation,
-    "blend": blending.blend_and_publish,
-    "fit": saved_model.fit_model,
-    "score": saved_model.score_batch,
-    "merge-updates": corrections.upsert_training_rows,
-    "stream-score": scoring.score_stream,
-    "stream-encode": scoring.stream_encode_scoring_rows,
-    "stream-lookup": lookups.stream_target_table,
-    "stream-corrections": lookups.stream_refresh_item_encoding,
-    "stream-errors": monitoring.stream_fold_errors,
+COMMANDS: dict[str, tuple[Callable, str]] = {
+    "predict": (ensemble.predict_ensemble, "run the whole forecast from tables to a prediction table"),
+    "predict-csv": (csv_deliveries.predict_from_csv_files, "run the whole forecast from CSV files to CSV files"),
+    "baseline-csv": (csv_deliveries.baseline_from_csv, "forecast by category and outlet type alone, from CSV files"),
+    "load-csv": (csv_deliveries.load_csv_files, "load CSV files into a typed table and quarantine malformed lines"),
+    "repair": (repair.repair_rows, "write the rows with gaps filled and spellings unified"),
+    "features": (features.build_features, "write the table of 56 features"),
+    "tune": (training.tune_boosted_trees, "search for the best boosted-tree settings"),
+    "train": (training.train_base_models, "cross-validate the five learners and report their errors"),
+    "evaluate": (ensemble.holdout_evaluation, "measure the whole forecast on withheld training rows"),
+    "blend": (blending.blend_and_publish, "blend a log of fold predictions and deliver the result as CSV"),
+    "fit": (saved_model.fit_model, "fit a model on the training table and save it"),
+    "score": (saved_model.score_batch, "score the scoring table with a saved model"),
+    "merge-updates": (corrections.upsert_training_rows, "merge late and corrected rows into a stored training table"),
+    "stream-score": (scoring.score_stream, "score arriving rows with a saved model"),
+    "stream-encode": (scoring.stream_encode_scoring_rows, "encode arriving rows by smoothed mean sales"),
+    "stream-lookup": (lookups.stream_target_table, "keep the sales lookup by item and outlet type current"),
+    "stream-corrections": (lookups.stream_refresh_item_encoding, "keep the item sales lookup right under corrections"),
+    "stream-errors": (monitoring.stream_fold_errors, "follow each fit's held-out error as its predictions arrive"),
 }
 
 # The command-line option for each job parameter that has one.
@@ -56,12 +56,11 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each job, described by the job's docstring and with options for its parameters."""
+    """A subcommand for each job, with options for its parameters."""
     parser = argparse.ArgumentParser(prog="shelfcast", description="Forecast item-by-outlet sales on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for name, (job, summary) in COMMANDS.items():
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters:
             if parameter in OPTIONS:

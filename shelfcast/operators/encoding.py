@@ -3,7 +3,7 @@
 Each operator takes any number of keys and learns all of them in one scan and one aggregation.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,10 +56,15 @@ def smoothed_target_table(
     return aggregate_by(melted, _ENTRY, n=F.count(target), mean=F.avg(target), encoding=encoding)
 
 
-def apply_target_encoding(df: DataFrame, table: DataFrame, keys: Keys, prior: float | None) -> DataFrame:
-    """Add ``key_te`` from a ``smoothed_target_table`` to a batch or a stream. Unknown values get the prior."""
+def target_encoder(table: DataFrame, keys: Keys, prior: float | None) -> Callable[[DataFrame], DataFrame]:
+    """``apply_target_encoding`` for batch after batch, with the table split into its lookups only once."""
     lookups = lookups_by_key_name(table.select(*_ENTRY, F.col("encoding").alias("te")), keys)
-    return fill_scalar(attach(df, *lookups.values()), [f"{key}_te" for key in lookups], prior)
+    return lambda df: fill_scalar(attach(df, *lookups.values()), [f"{key}_te" for key in lookups], prior)
+
+
+def apply_target_encoding(df: DataFrame, table: DataFrame, keys: Keys, prior: float | None) -> DataFrame:
+    """Add ``key_te`` for each key from a ``smoothed_target_table``. Missing and unknown values get the prior."""
+    return target_encoder(table, keys, prior)(df)
 
 
 def held_out_encodings(

@@ -1,9 +1,11 @@
 """Bring per-key figures back to the rows, whatever the number of keys and however skewed they are.
 
 Every group-wise operator aggregates first and then joins here, in place of using a window, which
-would put a whole group into one task. A lookup is written out and measured. If it is small it is
-broadcast and the rows never move. Otherwise it is joined by shuffle, with each hot key split over
-as many tasks as its share of the rows calls for.
+would put a whole group into one task. A lookup is written out and measured, and then:
+
+- if it is small, it is broadcast and the rows never move;
+- if it is large but the rows are few, it is first cut down to their keys and never shuffled itself;
+- otherwise both are shuffled, with each hot key split over as many tasks as its share calls for.
 """
 
 from __future__ import annotations
@@ -15,25 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from shelfcast.columns import ROW_ID
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.aggregates import entry_for_fold
 from shelfcast.operators.keys import KEY_NAME, KEY_VALUE, Keys, aggregate_by, key_columns
 from shelfcast.operators.rows import split_rows
-from shelfcast.session import shuffle_partitions
-from shelfcast.sources.literal import literal_table
+from shelfcast.operators.skew import hot_keys, left_join, salted_left_join
 from shelfcast.sources.scratch import materialize, scratch_path
 
 BROADCAST_SETTING = "spark.shelfcast.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
-# Hot keys are cut into pieces this many times smaller than an average shuffle partition.
-PIECES_PER_PARTITION = 8
+# The size in memory of a row that holds nothing but the hash of a key.
+_HASH_ROW_BYTES = 16
 
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A stored table with at most one row per key, and its measured size in memory.
+    """A stored table with at most one row per key, and its measured length and size in memory.
 
     ``keys`` maps each key column of the table to the expression that computes it from a row. A null
     key matches like any other value, so it finds nothing unless the table has a row for it.
@@ -41,13 +41,14 @@ class Lookup:
 
     table: DataFrame
     keys: dict[str, Column]
-    n_bytes: int
+    n_entries: int = 0
+    n_bytes: int = 0
 
     @classmethod
     def store(cls, table: DataFrame, by: Keys) -> Lookup:
         """Compute, store and measure a table."""
         stored = materialize(table)
-        return cls(stored, key_columns(by), stored.agg(_total_bytes(stored)).first()[0] or 0)
+        return cls(stored, key_columns(by), *stored.agg(_size(stored)).first()[0])
 
     @classmethod
     def learn(cls, df: DataFrame, by: Keys, **aggregates: Column) -> Lookup:
@@ -58,18 +59,27 @@ class Lookup:
     def load(cls, spark: SparkSession, path: str, by: Keys, description: dict[str, Any]) -> Lookup:
         """A lookup whose table was saved as Parquet, given the ``description`` that it had then."""
         table = spark.read.schema(StructType.fromJson(description["schema"])).parquet(path)
-        return cls(table, key_columns(by), description["n_bytes"])
+        return cls(table, key_columns(by), description["n_entries"], description["n_bytes"])
 
     @property
     def description(self) -> dict[str, Any]:
         """The table's schema and size, as plain data."""
-        return {"schema": self.table.schema.jsonValue(), "n_bytes": self.n_bytes}
+        return {"schema": self.table.schema.jsonValue(), "n_entries": self.n_entries, "n_bytes": self.n_bytes}
 
     @property
     def is_small(self) -> bool:
         """Whether the table is within the session's limit for a broadcast."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        return self._may_broadcast(self.n_bytes)
+
+    def narrowed_to(self, df: DataFrame, n_rows: int) -> Lookup:
+        """Only the entries that ``df`` may ask for, if that at least halves the table and takes just a scan of it."""
+        if 2 * n_rows > self.n_entries or not self._may_broadcast(n_rows * _HASH_ROW_BYTES):
+            return self
+        asked = F.broadcast(df.select(F.xxhash64(*self.keys.values()).alias("_asked")))
+        return Lookup.store(self.table.join(asked, F.xxhash64(*self.keys) == F.col("_asked"), "left_semi"), self.keys)
+
+    def _may_broadcast(self, n_bytes: int) -> bool:
+        return n_bytes <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def lookups_by_key_name(melted: DataFrame, keys: Keys) -> dict[str, Lookup]:
@@ -77,13 +87,13 @@ def lookups_by_key_name(melted: DataFrame, keys: Keys) -> dict[str, Lookup]:
     spark, path = melted.sparkSession, scratch_path(melted.sparkSession)
     melted.write.partitionBy(KEY_NAME).parquet(path)
     stored = spark.read.schema(melted.schema).parquet(path)
-    sizes = dict(stored.groupBy(KEY_NAME).agg(_total_bytes(stored.drop(KEY_NAME))).collect())
+    sizes = dict(stored.groupBy(KEY_NAME).agg(_size(stored.drop(KEY_NAME))).collect())
     figures = [name for name in melted.columns if name not in (KEY_NAME, KEY_VALUE)]
 
     def lookup(key: str, value: Column) -> Lookup:
         table = stored.where(F.col(KEY_NAME) == key).select(KEY_VALUE, *figures)
         names = [key, *(f"{key}_{figure}" for figure in figures)]
-        return Lookup(table.toDF(*names), {key: value.cast("string")}, sizes.get(key, 0))
+        return Lookup(table.toDF(*names), {key: value.cast("string")}, *sizes.get(key, ()))
 
     return {key: lookup(key, value) for key, value in key_columns(keys).items()}
 
@@ -96,14 +106,9 @@ def attach(df: DataFrame, *lookups: Lookup, fold: str | None = None) -> DataFram
     """
     small = [lookup for lookup in lookups if lookup.is_small]
     large = sorted((lookup for lookup in lookups if lookup not in small), key=lambda lookup: len(lookup.table.columns))
-    joined = df
-    for lookup, hot in zip(large, map_concurrently(lambda lookup: _hot_keys(df, lookup), large)):
-        table, on = _join_sides(lookup)
-        joined = _left_join(joined, table, on) if hot is None else _salted_join(joined, table, on, hot)
-        joined = _own_entries(joined, [lookup], fold)
+    joined = _attach_large(df, large, fold) if large else df
     for lookup in small:
-        table, on = _join_sides(lookup)
-        joined = _left_join(joined, F.broadcast(table), on)
+        joined = left_join(joined, *_join_sides(lookup))
     return _own_entries(joined, small, fold)
 
 
@@ -121,28 +126,25 @@ def rows_with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     return attach(df, wanted).where("_is_wanted").drop("_is_wanted")
 
 
-def _total_bytes(table: DataFrame) -> Column:
-    """An aggregate for the table's size as in-memory rows: 8 bytes a value, plus text and array contents."""
+def _attach_large(df: DataFrame, lookups: list[Lookup], fold: str | None) -> DataFrame:
+    """The keys are all examined on ``df`` itself, so that no join is run just to prepare the next."""
+    n_rows = df.count()
 
-    def width(path: str, data_type: DataType) -> str:
-        if isinstance(data_type, StructType):
-            return " + ".join(["16", *(width(f"{path}.`{field.name}`", field.dataType) for field in data_type)])
-        if isinstance(data_type, ArrayType):
-            return f"24 + 8 * coalesce(array_size({path}), 0)"
-        return f"16 + coalesce(octet_length({path}), 0)" if isinstance(data_type, StringType) else "8"
+    def prepare(lookup: Lookup) -> tuple[Lookup, DataFrame | None]:
+        narrowed = lookup.narrowed_to(df, n_rows)
+        return narrowed, None if narrowed.is_small else hot_keys(df, lookup.keys.values(), n_rows)
 
-    row_width = " + ".join(width(f"`{field.name}`", field.dataType) for field in table.schema)
-    return F.expr(f"sum(8 + {row_width})")
+    joined = df
+    for lookup, hot in map_concurrently(prepare, lookups):
+        joined = _own_entries(salted_left_join(joined, *_join_sides(lookup), hot), [lookup], fold)
+    return joined
 
 
 def _join_sides(lookup: Lookup) -> tuple[DataFrame, dict[str, Column]]:
     """The table with its keys renamed out of the rows' way, and the row expression for each new name."""
     renamed = {name: f"_key_{name}" for name in lookup.keys}
-    return lookup.table.withColumnsRenamed(renamed), {renamed[name]: key for name, key in lookup.keys.items()}
-
-
-def _left_join(df: DataFrame, table: DataFrame, on: dict[str, Column]) -> DataFrame:
-    return df.join(table, [key.eqNullSafe(F.col(name)) for name, key in on.items()], "left").drop(*on)
+    table = lookup.table.withColumnsRenamed(renamed)
+    return F.broadcast(table) if lookup.is_small else table, {renamed[name]: key for name, key in lookup.keys.items()}
 
 
 def _own_entries(df: DataFrame, attached: list[Lookup], fold: str | None) -> DataFrame:
@@ -150,33 +152,15 @@ def _own_entries(df: DataFrame, attached: list[Lookup], fold: str | None) -> Dat
     return df.withColumns({name: entry_for_fold(name, fold) for name in arrays}) if fold and arrays else df
 
 
-def _hot_keys(df: DataFrame, lookup: Lookup) -> DataFrame | None:
-    """The hashes of the keys that are too frequent for one task, each with its number of pieces.
+def _size(table: DataFrame) -> Column:
+    """An aggregate for the number of rows and their bytes in memory: 8 a value, plus text and array contents."""
 
-    Each holds more than ``1 / n_pieces`` of the rows, so there are fewer than ``n_pieces`` of them.
-    A stream cannot be counted ahead. There, adaptive execution splits what is skewed in a micro-batch.
-    """
-    if df.isStreaming:
-        return None
-    spark = df.sparkSession
-    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
-    piece = df.count() // n_pieces + 1
-    counts = df.groupBy(F.xxhash64(*lookup.keys.values()).alias("_key_hash")).count()
-    hot = counts.where(F.col("count") > piece).select("_key_hash", F.ceil(F.col("count") / piece)).collect()
-    return literal_table(spark, hot, "_key_hash bigint, _n_salts bigint") if hot else None
-
-
-def _salted_join(df: DataFrame, table: DataFrame, on: dict[str, Column], hot: DataFrame) -> DataFrame:
-    """Join with each hot key's rows dealt out among its salts, and its entry copied to all of them.
-
-    The salt is a hash of the row's identity, so a task that is run again sends each row the same way.
-    """
-
-    def with_n_salts(side: DataFrame, *keys: Column | str) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left").drop("_key_hash")
+    def width(path: str, data_type: DataType) -> str:
+        if isinstance(data_type, StructType):
+            return " + ".join(["16", *(width(f"{path}.`{field.name}`", field.dataType) for field in data_type)])
+        if isinstance(data_type, ArrayType):
+            return f"24 + 8 * coalesce(array_size({path}), 0)"
+        return f"16 + coalesce(octet_length({path}), 0)" if isinstance(data_type, StringType) else "8"
 
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    copies = with_n_salts(table, *on).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    identity = [ROW_ID] if ROW_ID in df.columns else df.columns
-    salted = {**on, "_salt": F.pmod(F.xxhash64(*identity), n_salts)}
-    return _left_join(with_n_salts(df, *on.values()), copies.drop("_n_salts"), salted).drop("_n_salts")
+    row_width = " + ".join(width(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(f"struct(count(*), coalesce(sum(8 + {row_width}), 0))")

@@ -71,7 +71,7 @@ class FeatureModel:
         }
 
     def transform(self, prepared: DataFrame) -> DataFrame:
-        """Each row's key, identifiers, label and 56 features. The rows may be a stream."""
+        """Each row's key, identifiers, label and 56 features."""
         lookups = dict(self.lookups)
         sized = repair_size(prepared, lookups.pop(_COMMONEST_SIZE))
         rows = attach(sized, *lookups.values(), fold=FOLD).withColumns(definitions.item_repairs())
@@ -120,17 +120,20 @@ def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _column_lookups(rows: DataFrame, encodings: Column, for_later_batches: bool) -> dict[str, Lookup]:
     """The lookups that are keyed by a single column, each with all that is known about that column's values."""
     aggregates = _plain_aggregates(encodings, for_later_batches)
-    parts = {key: [aggregate_by(rows, key, **figures)] for key, figures in aggregates.items()}
-    item_parts = [*parts.pop(ITEM), aggregate_by(rows, ITEM, item_outlet_spread=F.count_distinct(OUTLET))]
-
-    items, (sizes, codes), medians = run_concurrently(
-        lambda: _merged_lookup(ITEM, item_parts),
+    tables = {key: [aggregate_by(rows, key, **figures)] for key, figures in aggregates.items()}
+    # A distinct count would drag all other aggregates of the item through its extra shuffle.
+    item_tables = [*tables.pop(ITEM), aggregate_by(rows, ITEM, item_outlet_spread=F.count_distinct(OUTLET))]
+    items, (sizes, codes), outlet_medians = run_concurrently(
+        lambda: _merged_lookup(ITEM, item_tables),
         lambda: _sizes_and_codes(rows),
         lambda: group_quantile(rows, SALES, OUTLET, 0.5, "outlet_sales_median"),
     )
-    parts[OUTLET] += [medians, group_mean(repair_from_item(rows, items), VISIBILITY, OUTLET, "outlet_mean_visibility")]
-    coded = map_concurrently(lambda key: _merged_lookup(key, [codes[key].table, *parts[key]]), parts)
-    return {_COMMONEST_SIZE: sizes, ITEM: items, **codes, **dict(zip(parts, coded))}
+
+    # The other keys had to wait: their figures join their codes, and the outlets need repaired visibilities.
+    outlet_visibility = group_mean(repair_from_item(rows, items), VISIBILITY, OUTLET, "outlet_mean_visibility")
+    tables[OUTLET] += [outlet_medians, outlet_visibility]
+    merged = map_concurrently(lambda key: _merged_lookup(key, [codes[key].table, *tables[key]]), tables)
+    return {_COMMONEST_SIZE: sizes, ITEM: items} | codes | dict(zip(tables, merged))
 
 
 def _plain_aggregates(encodings: Column, for_later_batches: bool) -> dict[str, dict[str, Column]]:

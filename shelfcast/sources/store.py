@@ -11,7 +11,7 @@ import hashlib
 import json
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -62,11 +62,11 @@ class Store:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._number_in_force() is not None
+        return next(self._finished_numbers(), None) is not None
 
     def current(self) -> Version:
         """The version in force."""
-        number = self._number_in_force()
+        number = next(self._finished_numbers(), None)
         if number is None:
             raise FileNotFoundError(f"no finished result in {self.path}")
         return self.version(number)
@@ -96,10 +96,14 @@ class Store:
         schema = StructType.fromJson(versions[0].notes["schema"])
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
-    def build(self, make: Callable[[], DataFrame]) -> DataFrame:
+    def read_appended(self) -> DataFrame:
+        """All finished tables together, for a result whose writes add to it and do not replace it."""
+        return self.read([self.version(number) for number in self._finished_numbers()])
+
+    def build(self, make: Callable[[], DataFrame], **notes: Any) -> DataFrame:
         """``write`` the table that ``make`` returns, and free the scratch space that went into it."""
         with temporary_scratch(self.spark):
-            return self.write(make())
+            return self.write(make(), **notes)
 
     def read_or_build(self, make: Callable[[], DataFrame]) -> DataFrame:
         """The table in force, built first if no earlier run finished it."""
@@ -111,11 +115,10 @@ class Store:
             log.info("%s: %s", name, figure)
         (self / "report").publish(**figures)
 
-    def _number_in_force(self) -> int | None:
+    def _finished_numbers(self) -> Iterator[int]:
         for number in sorted(self._version_numbers(), reverse=True):
             if filesystem.is_file(self.spark, f"{self._version_path(number)}/{MARKER}"):
-                return number
-        return None
+                yield number
 
     def _version_numbers(self) -> list[int]:
         return [int(name[1:]) for name in filesystem.list_names(self.spark, self.path) if re.fullmatch(r"v\d+", name)]

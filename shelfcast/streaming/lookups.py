@@ -21,7 +21,7 @@ from shelfcast.sources.keyed_table import KeyedTable, rows_without_keys
 from shelfcast.sources.scratch import materialize, temporary_scratch
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_table
-from shelfcast.streaming.runner import CATCH_UP, Pace, apply_batches, read_stream, upsert_into_table
+from shelfcast.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, upsert_into_table
 
 
 def stream_target_table(
@@ -40,7 +40,8 @@ def stream_refresh_item_encoding(
     """Keep the lookup by item right under a stream of corrections to the training table, and return it."""
     store = Store.at(spark, output_dir)
     item_sales = ItemSales.open(store, read_table(spark, data_dir, "train_rows"))
-    apply_batches(read_stream(spark, data_dir, "train_updates", pace), item_sales.apply, store, pace)
+    updates = read_stream(spark, data_dir, "train_updates", pace)
+    run_batches(updates, lambda batch, _: item_sales.apply(batch), store, pace)
     return item_sales.read()
 
 

@@ -5,11 +5,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.sources import filesystem
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.literal import literal_table
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import SCHEMAS, table_path, without_nans
 
@@ -42,35 +40,47 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return without_nans(reader.parquet(path))
 
 
-def append_to_table(stream: DataFrame, store: Store, pace: Pace) -> DataFrame:
-    """Append each row exactly once to the Parquet table ``table``, and return that when the stream ends."""
-    path = (store / "table").path
-    _run(stream.writeStream.format("parquet").option("path", path), store, pace)
-    return store.spark.read.schema(stream.schema).parquet(path)
+def append_to_table(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], store: Store, pace: Pace
+) -> DataFrame:
+    """Append each transformed micro-batch exactly once to ``table``, and return that when the stream ends.
+
+    ``transform`` gets ordinary DataFrames, so it can choose its joins by each batch's size and hot keys.
+    """
+    table = store / "table"
+    last_stored = table.current().notes["batch_id"] if table.exists() else -1
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > last_stored:
+            table.build(lambda: transform(batch), batch_id=batch_id)
+
+    run_batches(stream, append, store, pace)
+    return table.read_appended() if table.exists() else transform(_no_rows(stream))
 
 
 def upsert_into_table(aggregate: DataFrame, keys: Sequence[str], store: Store, pace: Pace) -> DataFrame:
     """Upsert each group that a micro-batch changes into ``table``, and return that when the stream ends."""
     table = KeyedTable(store / "table", keys)
-    apply_batches(aggregate, table.upsert, store, pace)
-    return table.read() if table.exists() else literal_table(store.spark, [], aggregate.schema.toDDL())
+    run_batches(aggregate, lambda changed, _: table.upsert(changed), store, pace)
+    return table.read() if table.exists() else _no_rows(aggregate)
 
 
-def apply_batches(stream: DataFrame, apply: Callable[[DataFrame], None], store: Store, pace: Pace) -> None:
-    """Hand each micro-batch's new and changed rows to ``apply``. After a stop it may get the last one again."""
-    _run(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), store, pace)
-
-
-def _run(writer: DataStreamWriter, store: Store, pace: Pace) -> None:
+def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], store: Store, pace: Pace) -> None:
+    """Hand ``apply`` each micro-batch's new and changed rows and its number. After a stop the last may come again."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     with _state_on_disk(store.spark):
-        query = writer.trigger(**trigger).start(checkpointLocation=(store / "checkpoint").path)
+        query = writer.start(checkpointLocation=(store / "checkpoint").path)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start a query on RocksDB unless the session chose a state store: no key here ever expires."""

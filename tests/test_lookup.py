@@ -40,6 +40,16 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffle_join(spark, as_if_large
     assert_same_rows(joined, rows.join(lookup.table, "k", "left").select("row_id", "k", "n"))
 
 
+def test_few_rows_meet_a_large_lookup_without_any_shuffle(spark):
+    rows = rows_with_hot_key(spark, None)
+    lookup, batch = Lookup.store(rows.groupBy("k").count(), "k"), rows.where("row_id < 40")
+    with session_settings(spark, {BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not lookup.is_small
+        joined = attach(batch, lookup)
+        assert "Exchange hashpartitioning" not in final_plan(joined)
+    assert_same_rows(joined, attach(batch, lookup))
+
+
 def test_an_empty_lookup_and_empty_rows(spark, as_if_large):
     rows = rows_with_hot_key(spark, "hot")
     assert attach(rows, Lookup.learn(rows.limit(0), "k", n=F.count("*"))).where("n IS NULL").count() == N_ROWS

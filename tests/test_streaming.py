@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.store import Store
 from shelfcast.streaming import lookups, lookups_sql, monitoring, monitoring_sql, scoring, scoring_sql
 from shelfcast.streaming.runner import Pace
 from tests.awkward_tables import awkward_tables
@@ -38,6 +38,7 @@ def test_a_restarted_stream_is_right_after_every_arrival(spark, tmp_path, job):
 @pytest.mark.parametrize(
     ("job", "fatal_write"),
     [
+        (scoring.stream_encode_scoring_rows, 2),
         (lookups.stream_target_table, 2),
         (monitoring.stream_fold_errors, 2),
         # The first two writes set the tables up. Each batch then writes the totals, and after them the ledger.
@@ -50,14 +51,15 @@ def test_a_batch_that_was_written_but_not_confirmed_counts_once(spark, tmp_path,
     data_dir, files = static_tables_and_arrivals(tmp_path / "in", streamed, 2)
     for rows in files:
         add_file(data_dir, streamed, rows)
-    upsert, writes = KeyedTable.upsert, []
+    write, written = Store.write, []
 
-    def upsert_then_crash(table, rows):
-        writes.append(upsert(table, rows))
-        if len(writes) == fatal_write:
+    def write_then_crash(store, df, **notes):
+        written.append(write(store, df, **notes))
+        if len(written) == fatal_write:
             raise InterruptedError("crash")
+        return written[-1]
 
-    monkeypatch.setattr(KeyedTable, "upsert", upsert_then_crash)
+    monkeypatch.setattr(Store, "write", write_then_crash)
     with pytest.raises(StreamingQueryException, match="crash"):
         job(spark, data_dir, str(tmp_path / "out"), ONE_FILE_A_BATCH)
     assert_same_rows(job(spark, data_dir, str(tmp_path / "out"), ONE_FILE_A_BATCH), run_sql(sql, data_dir))
