@@ -6,17 +6,18 @@ Learners read ``row_id``, ``label`` and ``features``, an array of numbers.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any, Protocol
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RegressionModel, Regressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FEATURES, LABEL, PREDICTION
 from shelfcast.concurrency import map_concurrently
-from shelfcast.learners.splits import RepeatedKFold, Split
+from shelfcast.learners.splits import RepeatedKFold, Split, fits_at_once
 
 
 class Model(Protocol):
@@ -43,10 +44,21 @@ class Learner(ABC):
 
     def fit_splits(self, rows: DataFrame, folds: RepeatedKFold) -> dict[Split, Model]:
         """The models of all splits. A learner that can share work between them overrides this."""
-        models = map_concurrently(lambda split: self.fit_split(rows, split), folds.splits, folds.parallel_fits)
+        models = map_concurrently(lambda split: self.fit_split(rows, split), folds.splits, fits_at_once(rows))
         return dict(zip(folds.splits, models))
 
 
+def mean_prediction(rows: DataFrame, weighted_models: Iterable[tuple[Model, Column]]) -> DataFrame:
+    """``rows`` with the models' weighted mean as ``prediction``, in one pass. Weights may differ by row."""
+    predicted, weighted_sum, total_weight = rows, F.lit(0.0), F.lit(0)
+    for model, weight in weighted_models:
+        name = f"_prediction_{len(predicted.columns)}"
+        predicted = model.transform(predicted).withColumnRenamed(PREDICTION, name)
+        weighted_sum += F.when(weight > 0, weight * F.col(name)).otherwise(0.0)
+        total_weight += weight
+    return predicted.select(*rows.columns, (weighted_sum / total_weight).alias(PREDICTION))
+
+
 def labelled_vectors(df: DataFrame) -> DataFrame:
     """The rows as MLlib's regressors expect them."""
     return df.select(array_to_vector(F.col(FEATURES)).alias(FEATURES), LABEL)

@@ -1,6 +1,6 @@
 """Repeated K-fold validation: which rows each fit learns from, and which it predicts."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.columns import FEATURES, FOLD, IS_TRAIN, LABEL, SEED
 from shelfcast.operators.folds import assign_folds, fold_column
 
+MAX_FITS_AT_ONCE = 8
+# About as many rows of a learner's cached input as suit the memory of one core.
+CACHED_ROWS_PER_CORE = 2_000_000
+
 
 @dataclass(frozen=True)
 class Split:
@@ -37,15 +41,10 @@ class Split:
 
 @dataclass(frozen=True)
 class RepeatedKFold:
-    """``n_folds`` hash folds under each seed.
-
-    Every fit is a distributed job. Running ``parallel_fits`` of them at once fills the pauses between
-    their stages, at the price of one cached copy of the fitting rows each. It changes no result.
-    """
+    """``n_folds`` hash folds under each seed."""
 
     seeds: tuple[int, ...]
     n_folds: int
-    parallel_fits: int = field(default=8, repr=False)
 
     def __post_init__(self) -> None:
         if self.n_folds < 2 or not self.seeds or len(set(self.seeds)) < len(self.seeds):
@@ -69,3 +68,13 @@ class RepeatedKFold:
         """Each training row once per seed, with that seed as ``random_state`` and its ``fold`` under it."""
         splits = [F.struct(F.lit(seed).alias(SEED), F.col(fold_column(seed)).alias(FOLD)) for seed in self.seeds]
         return folded.where(IS_TRAIN).drop(SEED, FOLD).select("*", F.inline(F.array(*splits)))
+
+
+def fits_at_once(rows: DataFrame) -> int:
+    """How many fits on these rows to run side by side.
+
+    On little data that fills the pauses between each fit's many short jobs. But every fit caches its
+    own copy of the rows, so on data that keeps the cluster busy anyway they take turns.
+    """
+    room = CACHED_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(room // (rows.count() or 1), 1), MAX_FITS_AT_ONCE)

@@ -1,13 +1,16 @@
 """Boosted trees with patience, and a randomised forest, both on MLlib's distributed tree learner."""
 
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.learners.base import Learner, MLlibModel, labelled_vectors
+from shelfcast.learners.base import Learner, MLlibModel, labelled_vectors, mean_prediction
 
 MLLIB_MAX_DEPTH = 30
 # Each task sends off a histogram per tree node, which on fewer rows than this costs more than the rows do.
@@ -114,6 +117,18 @@ def _first_trees(trees: GBTRegressionModel, count: int) -> GBTRegressionModel:
     return GBTRegressionModel(kept)
 
 
+@dataclass(frozen=True)
+class ForestModel:
+    """A forest that was grown as several groves."""
+
+    groves: list[MLlibModel]
+    facts: dict[str, Any]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``prediction``, the mean of all trees."""
+        return mean_prediction(df, ((grove, F.lit(grove.fitted.getNumTrees)) for grove in self.groves))
+
+
 @dataclass(frozen=True)
 class RandomizedForest(Learner):
     """The mean of trees that each see all rows, and at each split a random share of the features.
@@ -127,6 +142,7 @@ class RandomizedForest(Learner):
     min_leaf_rows: int = 5
     max_depth: int = MLLIB_MAX_DEPTH
     max_nodes: int = 1 << 23
+    trees_per_grove: int = 50
 
     def depth_for(self, n_rows: int) -> int:
         """The greatest depth at which the forest cannot outgrow ``max_nodes``."""
@@ -135,16 +151,19 @@ class RandomizedForest(Learner):
             return self.max_depth
         return min(self.max_depth, (nodes_per_tree + 1).bit_length() - 2)
 
-    def fit(self, fitting: DataFrame, held_out: DataFrame, seed: int) -> MLlibModel:
-        """Grow all trees together, level by level."""
-        n_rows = fitting.count()
-        depth = self.depth_for(n_rows)
-        forest = RandomForestRegressor(
-            numTrees=self.n_trees,
-            bootstrap=False,
-            featureSubsetStrategy=str(float(self.feature_fraction)),
-            minInstancesPerNode=self.min_leaf_rows,
-            maxDepth=depth,
-            seed=seed,
-        )
-        return MLlibModel(forest.fit(_training_set(fitting, n_rows)), {"max_depth": depth})
+    def fit(self, fitting: DataFrame, held_out: DataFrame, seed: int) -> ForestModel:
+        """Grow the trees a grove at a time, because MLlib caches with every row a counter for each growing tree."""
+        n_rows, seeds = fitting.count(), random.Random(seed)
+        train, depth = _training_set(fitting, n_rows), self.depth_for(n_rows)
+        groves = []
+        for grown in range(0, self.n_trees, self.trees_per_grove):
+            grove = RandomForestRegressor(
+                numTrees=min(self.trees_per_grove, self.n_trees - grown),
+                bootstrap=False,
+                featureSubsetStrategy=str(float(self.feature_fraction)),
+                minInstancesPerNode=self.min_leaf_rows,
+                maxDepth=depth,
+                seed=seeds.getrandbits(31),
+            )
+            groves.append(MLlibModel(grove.fit(train)))
+        return ForestModel(groves, {"max_depth": depth})

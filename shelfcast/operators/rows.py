@@ -61,7 +61,7 @@ def dataset_shape(df: DataFrame, features: Sequence[str] = (), **more: Column) -
     return shape.withColumn("n_features", F.lit(len(features))) if features else shape
 
 
-def spread(df: DataFrame) -> DataFrame:
+def across_cores(df: DataFrame) -> DataFrame:
     """Deal the rows out over the cores if they come from too few files to keep those busy."""
     is_narrow = len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(ROW_ID) if is_narrow else df

@@ -22,7 +22,7 @@ from shelfcast.operators.keys import Keys, aggregate_by, cross_keys
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.quantiles import group_quantile
 from shelfcast.operators.ranks import percentile_lookup
-from shelfcast.operators.rows import fill_scalar, interactions, spread
+from shelfcast.operators.rows import across_cores, fill_scalar, interactions
 from shelfcast.operators.scaling import standardize
 from shelfcast.operators.target_stats import target_moments
 from shelfcast.plans import definitions, recipe
@@ -103,7 +103,7 @@ def prepare(rows: DataFrame) -> DataFrame:
 
 def feature_table(rows: DataFrame) -> DataFrame:
     """The features of training and scoring rows, learned from those same rows."""
-    prepared = materialize(prepare(spread(rows)))
+    prepared = materialize(prepare(across_cores(rows)))
     return FeatureModel.fit(prepared).transform(prepared)
 
 

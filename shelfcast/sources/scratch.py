@@ -56,8 +56,8 @@ def _folder_of_application(spark: SparkSession) -> str:
     return _application_folders[shared]
 
 
-def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a Parquet scan: no lineage, a known size, prunable columns."""
-    path = path or scratch_path(df.sparkSession)
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

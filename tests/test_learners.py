@@ -6,10 +6,11 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from shelfcast.learners import neural, perceptron
+from shelfcast.learners import neural, perceptron, splits
 from shelfcast.learners.base import MLlibLearner
 from shelfcast.learners.linear import LeastSquares, penalty_scores
 from shelfcast.learners.neural import NeuralRegressor
@@ -147,6 +148,20 @@ def test_the_forest_learns_what_a_line_cannot(fitting_and_held_out):
     assert held_out_error(forest, held_out) < 2 * NOISE < held_out_error(line, held_out)
 
 
+def test_every_tree_weighs_the_same_whatever_the_size_of_its_grove(fitting_and_held_out):
+    fitting, held_out = fitting_and_held_out
+    forest = RandomizedForest(n_trees=3, feature_fraction=0.5, max_depth=3, trees_per_grove=2).fit(fitting, held_out, 1)
+    row = forest.transform(held_out).first()
+    by_tree = [tree.predict(Vectors.dense(row.features)) for grove in forest.groves for tree in grove.fitted.trees]
+    assert len(set(by_tree)) == 3 and row.prediction == pytest.approx(np.mean(by_tree))
+
+
+def test_fits_take_turns_on_data_that_fills_the_cluster(rows, monkeypatch):
+    assert splits.fits_at_once(rows) == splits.MAX_FITS_AT_ONCE
+    monkeypatch.setattr(splits, "CACHED_ROWS_PER_CORE", 1)
+    assert splits.fits_at_once(rows) == 1
+
+
 def test_the_forest_is_as_deep_as_its_size_limit_allows():
     forest = RandomizedForest()
     assert forest.depth_for(10_000) == 30
