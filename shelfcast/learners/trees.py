@@ -15,6 +15,8 @@ from shelfcast.learners.base import Learner, MLlibModel, labelled_vectors, mean_
 MLLIB_MAX_DEPTH = 30
 # Each task sends off a histogram per tree node, which on fewer rows than this costs more than the rows do.
 MIN_ROWS_PER_TASK = 40_000
+# The best round usually comes before the rounds times the rate reach this. A wrong guess costs only time.
+USUAL_TOTAL_RATE = 7
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,10 @@ class BoostedTrees(Learner):
         """Boost until patience or the rounds run out.
 
         MLlib can neither wait out a bad stretch nor continue a finished model. So this boosts as far as
-        a run at this rate usually needs, and starts over with twice as many rounds if that fell short.
+        a run at this rate usually needs, and starts over with more rounds if that fell short.
         """
         train = _training_set(fitting, fitting.count())
-        horizon = min(self.patience + math.ceil(5 / self.learning_rate), self.max_rounds)
+        horizon = min(self.patience + math.ceil(USUAL_TOTAL_RATE / self.learning_rate), self.max_rounds)
         while True:
             trees = self._regressor(horizon, seed).fit(train)
             errors = rmse_by_round(trees, held_out)
@@ -67,7 +69,8 @@ class BoostedTrees(Learner):
             if best + self.patience <= horizon or horizon == self.max_rounds:
                 last = min(best + self.patience, horizon)
                 return BoostingRun(_first_trees(trees, last), errors[:last], best)
-            horizon = min(2 * horizon, self.max_rounds)
+            has_levelled_off = horizon - best > self.patience / 2
+            horizon = min(math.ceil(horizon * (1.5 if has_levelled_off else 4)), self.max_rounds)
 
     def _regressor(self, rounds: int, seed: int) -> GBTRegressor:
         return GBTRegressor(

@@ -36,8 +36,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is given as a pattern that matches it.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", pace.max_batch_bytes)
-    return without_nans(reader.parquet(path))
+    # By default Spark skips a file that is dated a week before the newest, as a late delivery may well be.
+    reader = spark.readStream.options(maxBytesPerTrigger=pace.max_batch_bytes, maxFileAge="36500d")
+    return without_nans(reader.schema(SCHEMAS[name]).parquet(path))
 
 
 def append_to_table(

@@ -24,12 +24,12 @@ AS_IF_LARGE = {
 }
 
 
-def add_file(data_dir: Path | str, name: str, rows: Sequence[dict]) -> None:
-    """Deliver one more file of a table. Columns that a row does not mention are null."""
+def add_file(data_dir: Path | str, name: str, rows: Sequence[dict]) -> Path:
+    """Deliver one more file of a table, hidden until it is whole. Columns that a row does not mention are null."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), folder / "_arriving")
+    return (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir: Path, tables: Mapping[str, Sequence[dict]], n_files: int = 2) -> str:

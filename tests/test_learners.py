@@ -1,16 +1,19 @@
 """The learners, cross-validation and the search, on small generated regression problems."""
 
 import math
+import subprocess
+import sys
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from shelfcast.learners import neural, perceptron, splits
+from shelfcast.learners import neural, neural_tasks, perceptron, splits
 from shelfcast.learners.base import MLlibLearner
 from shelfcast.learners.linear import LeastSquares, penalty_scores
 from shelfcast.learners.neural import NeuralRegressor
@@ -151,9 +154,11 @@ def test_the_forest_learns_what_a_line_cannot(fitting_and_held_out):
 def test_every_tree_weighs_the_same_whatever_the_size_of_its_grove(fitting_and_held_out):
     fitting, held_out = fitting_and_held_out
     forest = RandomizedForest(n_trees=3, feature_fraction=0.5, max_depth=3, trees_per_grove=2).fit(fitting, held_out, 1)
-    row = forest.transform(held_out).first()
-    by_tree = [tree.predict(Vectors.dense(row.features)) for grove in forest.groves for tree in grove.fitted.trees]
-    assert len(set(by_tree)) == 3 and row.prediction == pytest.approx(np.mean(by_tree))
+    predicted = forest.transform(held_out).take(40)
+    trees = [tree for grove in forest.groves for tree in grove.fitted.trees]
+    by_tree = [tuple(tree.predict(Vectors.dense(row.features)) for row in predicted) for tree in trees]
+    assert len(set(by_tree)) == 3
+    np.testing.assert_allclose([row.prediction for row in predicted], np.mean(by_tree, axis=0))
 
 
 def test_fits_take_turns_on_data_that_fills_the_cluster(rows, monkeypatch):
@@ -194,6 +199,24 @@ def test_the_network_learns_across_shards_and_merges_them_in_any_tree(fitting_an
     np.testing.assert_allclose(network.fit(fitting, held_out, seed=1).weights, model.weights, atol=1e-4)
 
 
+def test_the_network_comes_out_the_same_if_its_cached_shards_are_lost_every_epoch(fitting_and_held_out, monkeypatch):
+    network, add_up = NeuralRegressor(hidden=(8,), max_epochs=2), neural._add_up
+    monkeypatch.setattr(neural, "MAX_SHARD_ROWS", 600)
+    undisturbed = network.fit(*fitting_and_held_out, seed=1)
+
+    def lose_the_cache_first(tallies, count):
+        tallies.sparkSession.catalog.clearCache()
+        return add_up(tallies, count)
+
+    monkeypatch.setattr(neural, "_add_up", lose_the_cache_first)
+    np.testing.assert_array_equal(network.fit(*fitting_and_held_out, seed=1).weights, undisturbed.weights)
+
+
+def test_the_networks_tasks_need_no_copy_of_the_library(tmp_path):
+    load = "import pickle, sys; sys.modules['shelfcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(neural_tasks), cwd=tmp_path, check=True)
+
+
 def test_the_network_keeps_its_best_epoch(fitting_and_held_out):
     restless = NeuralRegressor(hidden=(8,), learning_rate=0.3, max_epochs=500, patience=2, batch_rows=10)
     model = restless.fit(*fitting_and_held_out, seed=1)

@@ -1,5 +1,9 @@
 """Streams give the batch result whatever the batch sizes and arrival order, and across restarts and crashes."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -74,6 +78,33 @@ def test_a_correction_leaves_no_trace_of_the_row_that_it_replaces(spark, tmp_pat
     assert lookups.stream_refresh_item_encoding(spark, data_dir).collect() == [("kept", 2, 0.5, 0.5)]
 
 
+def test_a_late_file_with_an_old_date_is_not_dropped(spark, tmp_path):
+    row = {"row_id": 1, "item_outlet_sales": 3.0}
+    add_file(tmp_path, "train_rows", [row])
+    lookups.stream_target_table(spark, str(tmp_path), str(tmp_path / "out"))
+    os.utime(add_file(tmp_path, "train_rows", [row]), (1e9, 1e9))
+    assert lookups.stream_target_table(spark, str(tmp_path), str(tmp_path / "out")).collect() == [("nan_nan", 2, 3.0)]
+
+
+def test_a_polling_stream_takes_files_in_until_it_is_stopped(spark, tmp_path):
+    output = Store(spark, str(tmp_path / "out"))
+    table = output / "table"
+    add_file(tmp_path, "train_rows", [{"row_id": 0, "item_outlet_sales": 3.0}])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(lookups.stream_target_table, spark, str(tmp_path), output.path, Pace(poll_seconds=1))
+        while not (table.exists() or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            add_file(tmp_path, "train_rows", [{"row_id": 1, "item_outlet_sales": 5.0}])
+            while table.current().number < 2 and not job.done():
+                time.sleep(0.1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert job.result().collect() == [("nan_nan", 2, 4.0)]
+
+
 def test_a_stream_without_any_file_yet_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "train_rows.parquet").mkdir()
     assert lookups.stream_target_table(spark, str(tmp_path)).collect() == []
