@@ -97,9 +97,11 @@ def test_a_resumed_validation_does_only_unfinished_fits(spark, rows, tmp_path):
     unbroken = oof_predict(rows, LeastSquares(2), FOLDS).drop("features")
     assert_same_rows(stored.withColumnRenamed("line", "prediction"), unbroken)
 
-    validation.check_coverage(rows.where("features IS NOT NULL"), ["line"])
-    with pytest.raises(RuntimeError, match="do not cover"):
-        validation.check_coverage(rows, ["line"])
+    predictable = rows.where("features IS NOT NULL")
+    validation.check_coverage(predictable, ["line"])
+    for other_rows in (rows, predictable.where("row_id <> 5"), predictable.replace(3, -3, "row_id")):
+        with pytest.raises(RuntimeError, match="do not cover the rows, for instance Row"):
+            validation.check_coverage(other_rows, ["line"])
 
 
 def test_the_search_scores_trials_once_and_agrees_with_the_closed_form(spark, rows, tmp_path):
