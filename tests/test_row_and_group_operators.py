@@ -52,6 +52,7 @@ def test_the_smallest_value_wins_a_tie_for_the_mode(table):
 
 def test_group_figures_come_back_to_each_row(table):
     df = table("k string, x double", ("a", 1.0), ("a", 1.0), ("a", 4.0), ("a", None), ("b", 0.0), (None, 2.0))
+    assert values(groupstats.with_group_mean(df, "x", "k", "m"), "m") == [2, 2, 2, 2, 0, None]
     assert values(groupstats.with_group_count(df, "x", "k", "n"), "n") == [3, 3, 3, 3, 1, None]
     assert values(groupstats.with_group_distinct(df, "x", "k", "n"), "n") == [2, 2, 2, 2, 1, None]
     assert values(groupstats.with_group_std(df, "x", "k", "sd"), "sd") == close_to([3**0.5] * 4 + [None, None])
