@@ -53,15 +53,11 @@ def extract_main_text(
 
 
 def main_texts(htmls: list[str]) -> list[str]:
-    """The article of each of some pages of one site. Pages that show the same text count as one."""
+    """The article of each of some pages of one site."""
     trees = {html: without_furniture(parse(html)) for html in dict.fromkeys(htmls)}
-    by_text = {}
-    originals = {
-        html: by_text.setdefault(tuple(node.text for node in tree.walk()), tree) for html, tree in trees.items()
-    }
-    wrapper = Wrapper(list(by_text.values()))
-    texts = {tree: "\n\n".join(wrapper.content(tree)) for tree in by_text.values()}
-    return [texts[originals[html]] for html in htmls]
+    wrapper = Wrapper(list(trees.values()))
+    texts = {html: "\n\n".join(wrapper.content(tree)) for html, tree in trees.items()}
+    return [texts[html] for html in htmls]
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,166 +1,103 @@
-"""Wrapper induction: the template that some pages of one site share, and each page's content by it.
+"""Wrapper induction: which slots of a site's template hold the article.
 
-Pages are aligned with a growing template by simple tree matching (Yang, Software: Practice and Experience 1991),
-and what does not match is inserted, as in partial tree alignment (Zhai and Liu, WWW 2005). A text that most pages
-have in the same slot is constant and belongs to the template. Menus and adverts may vary as well, so the content
-is the varying text in and around the slot that holds the most of it outside links.
+A text that most pages have in the same slot is constant and belongs to the template. Menus, adverts and comments
+may vary as well, so the content is the varying text in and around the slot that holds the most of it outside
+links and signed records.
 """
 
 from collections import Counter
-from dataclasses import dataclass, field
 
 from shelfcast.llm.dom import TEXT, Node
+from shelfcast.llm.tree_matching import Slot, template_of
 
-# A text is constant if this share of the pages that fill its slot have it there.
+# A text is constant if this share of the stories that fill its slot have it there.
 CONSTANT_SHARE = 0.7
-# Among varying paragraphs, a text might recur by chance or through copying, so it takes this many pages.
-MIN_PAGES_AMID_CONTENT = 5
+# Among varying paragraphs, a text might recur by chance or through copying, so it takes this many stories.
+MIN_STORIES_AMID_CONTENT = 5
 MAX_LINK_SHARE = 0.5
-# Siblings of the same shape share a slot if adjacent or named, and also whenever there are more than this.
-_MAX_SEPARATE_SIBLINGS = 32
-
-
-@dataclass(eq=False)
-class Slot:
-    """A place in the template, with the page nodes that fill it. Repeated items, such as paragraphs, share one."""
-
-    label: str
-    nodes: list[Node]
-    children: list["Slot"]
-    shape: int
-
-    @classmethod
-    def of(cls, node: Node) -> "Slot":
-        """The template of a single page."""
-        children, latest = [], {}
-        for child in map(cls.of, node.children):
-            twin = latest.get(child.shape)
-            if twin and (twin is children[-1] or child.label != "div" or len(children) > _MAX_SEPARATE_SIBLINGS):
-                twin.absorb(child, Alignment())
-            else:
-                children.append(child)
-                latest[child.shape] = child
-        return cls(node.label, [node], children, _shape(node.label, children))
-
-    def absorb(self, other: "Slot", alignment: "Alignment") -> None:
-        """Merge a matching slot into this one, inserting the children that find no match."""
-        self.nodes += other.nodes
-        pairs = alignment.children(self, other)
-        for own, new in pairs:
-            if own and new:
-                own.absorb(new, alignment)
-        self.children = [own or new for own, new in pairs]
-        self.shape = _shape(self.label, self.children)
-
-
-@dataclass
-class Alignment:
-    """Simple tree matching, with the scores of the shapes that have met before."""
-
-    _scores: dict[tuple[int, int], int] = field(default_factory=dict)
-
-    def score(self, one: Slot, other: Slot) -> int:
-        """The most pairs of equally labelled slots that can be matched while keeping their parents and their order."""
-        if one.label != other.label:
-            return 0
-        if (one.shape, other.shape) not in self._scores:
-            self._scores[one.shape, other.shape] = 1 + self._table(one.children, other.children)[0][0]
-        return self._scores[one.shape, other.shape]
-
-    def children(self, one: Slot, other: Slot) -> list[tuple[Slot | None, Slot | None]]:
-        """The children of both in order: matched ones in pairs, and the others beside None."""
-        left, right = one.children, other.children
-        if one.shape == other.shape:
-            return list(zip(left, right))
-        table, pairs, i, j = self._table(left, right), [], 0, 0
-        while i < len(left) and j < len(right):
-            gain = self.score(left[i], right[j])
-            matched = gain > 0 and table[i][j] == gain + table[i + 1][j + 1]
-            takes_left = matched or table[i][j] == table[i + 1][j]
-            takes_right = matched or not takes_left
-            pairs.append((left[i] if takes_left else None, right[j] if takes_right else None))
-            i, j = i + takes_left, j + takes_right
-        return [*pairs, *((slot, None) for slot in left[i:]), *((None, slot) for slot in right[j:])]
-
-    def _table(self, left: list[Slot], right: list[Slot]) -> list[list[int]]:
-        """At ``[i][j]``, the best score of ``left[i:]`` against ``right[j:]``."""
-        table = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i in reversed(range(len(left))):
-            for j in reversed(range(len(right))):
-                table[i][j] = max(table[i + 1][j], table[i][j + 1], table[i + 1][j + 1] + self.score(left[i], right[j]))
-        return table
+# Beside the article's body and under its headline, an element with this share of the body's text continues it.
+MIN_CONTINUATION_SHARE = 0.3
+MAX_SIGNATURE_CHARS = 60
+MIN_STORY_CHARS = 300
+_RECORD_WEIGHT = 0.1
 
 
 class Wrapper:
-    """The template of some different pages of one site. With a single page, markup and text mass alone decide."""
+    """The template of some pages of one site. With a single page, markup and text mass alone decide."""
 
     def __init__(self, pages: list[Node]):
-        self._page_of: dict[Node, Node] = {}
-        self._template_text: set[Node] = set()
+        self._story_of: dict[Node, int] = {}
         self._slot_of: dict[Node, Slot] = {}
+        self._template_text: set[Node] = set()
+        self._record_text: set[Node] = set()
         self._mass: Counter[Node] = Counter()
         self._mean_mass: dict[Slot, float] = {}
-
         for page in pages:
-            self._page_of |= dict.fromkeys(page.walk(), page)
-        template, alignment = Slot.of(pages[0]), Alignment()
-        for page in pages[1:]:
-            template.absorb(Slot.of(page), alignment)
-        self._classify(template)
+            self._story_of |= dict.fromkeys(page.walk(), _story(page))
+        self._classify(template_of(pages), in_record=False)
 
     def content(self, page: Node) -> list[str]:
-        """The blocks of the article on one of the pages."""
+        """The blocks of the article on one of the pages. Signed records at its end are readers' comments."""
         varying = [node for node in page.walk() if node.text and node not in self._template_text]
         headlines = [node for node in varying if node.parent.tag == "h1"]
         headed = {above for headline in headlines for above in list(headline.lineage())[2:4]} - {page}
 
-        def promise(node: Node) -> tuple[float, int]:
+        def promise(node: Node) -> tuple[float, float]:
             """The usual mass of the node's slot, trebled for lying in the marked article and for a headline nearby."""
             is_marked = any(above.tag in ("article", "main") for above in node.lineage())
             is_headed = node in headed or node.parent in headed
-            return self._mean_mass[self._slot_of[node]] * 3 ** (is_marked + is_headed), self._mass[node]
+            return self._usual_mass(node) * 3 ** (is_marked + is_headed), self._mass[node]
 
         if not varying:
             return []
-        parts = self._article_around(max((node for node in page.walk() if node in self._mass), key=promise))
+        parts = self._article_around(max((node for node in page.walk() if node in self._mass), key=promise), headed)
         inside = {node for part in parts for node in part.walk()}
         blocks = [node for node in varying if node in inside]
         if inside.isdisjoint(headlines):
             ahead = set(varying[: varying.index(blocks[0])])
             blocks = [headline for headline in headlines if headline in ahead][-1:] + blocks
-        return [block.text for block in blocks]
+        prose = [at for at, block in enumerate(blocks) if block not in self._record_text and block.parent.tag != "h1"]
+        return [block.text for block in blocks[: prose[-1] + 1 if prose else None]]
+
+    def _usual_mass(self, node: Node) -> float:
+        return self._mean_mass.get(self._slot_of[node], 0.0)
 
-    def _article_around(self, body: Node) -> list[Node]:
-        """The element marked as the article or, failing that, the body with the sections that repeat it."""
+    def _article_around(self, body: Node, headed: set[Node]) -> list[Node]:
+        """The element marked as the article or, failing that, the body with the siblings that continue it."""
         lineage = list(body.lineage())
         for node in lineage:
             if node.tag == "article":
                 return [node]
         for node in lineage[:2]:
-            if node.parent and (node.tag == "main" or any(child.tag == "h1" for child in node.children)):
+            if node.parent and any(child.tag == "h1" for child in node.children):
                 return [node]
-        if not body.parent:
-            return [body]
-        is_named = body.label not in ("div", "td")
-        siblings = body.parent.children
-        return [s for s in siblings if self._slot_of[s] is self._slot_of[body] or (is_named and s.label == body.label)]
 
-    def _classify(self, slot: Slot) -> None:
+        def continues(sibling: Node) -> bool:
+            is_namesake = sibling.label == body.label and body.label not in ("div", "td")
+            is_ample = self._usual_mass(sibling) >= MIN_CONTINUATION_SHARE * self._usual_mass(body)
+            return self._slot_of[sibling] is self._slot_of[body] or is_namesake or (is_ample and shares_headline)
+
+        shares_headline = body not in headed and body.parent in headed
+        return list(filter(continues, body.parent.children)) if body.parent else [body]
+
+    def _classify(self, slot: Slot, in_record: bool) -> None:
         """Find the template's text, and credit all other text to the element whose paragraph, item or cell it is."""
+        in_record = in_record or _holds_signed_records(slot)
         for child in slot.children:
-            self._classify(child)
+            self._classify(child, in_record)
         self._slot_of |= dict.fromkeys(slot.nodes, slot)
         if slot.label == TEXT:
-            fixed = self._fixed_texts(slot.nodes)
+            fixed, weight = self._fixed_texts(slot.nodes), _RECORD_WEIGHT if in_record else 1
+            self._record_text.update(slot.nodes if in_record else ())
             for node in slot.nodes:
                 if node.text in fixed:
                     self._template_text.add(node)
                 else:
-                    self._mass[_container(node)] += len(node.text) - node.link_chars
+                    self._mass[_container(node)] += weight * (len(node.text) - node.link_chars)
         else:
-            fullest: Counter[Node] = Counter()
+            fullest: Counter[int] = Counter()
             for node in slot.nodes:
-                fullest[self._page_of[node]] = max(fullest[self._page_of[node]], self._mass[node])
+                fullest[self._story_of[node]] = max(fullest[self._story_of[node]], self._mass[node])
             self._mean_mass[slot] = fullest.total() / len(fullest)
 
     def _fixed_texts(self, blocks: list[Node]) -> set[str]:
@@ -168,15 +105,28 @@ class Wrapper:
         is_menu = sum(block.link_chars for block in blocks) > MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
         if is_menu and blocks[0].parent.tag != "h1":
             return {block.text for block in blocks}
-        pages_with = Counter(text for _, text in {(self._page_of[block], block.text) for block in blocks})
-        n_pages = len({self._page_of[block] for block in blocks})
-        constant = {text for text, n in pages_with.items() if n >= max(2, CONSTANT_SHARE * n_pages)}
-        is_amid_content = len(constant) < len(pages_with) or _container(blocks[0]).tag == "article"
-        return set() if is_amid_content and n_pages < MIN_PAGES_AMID_CONTENT else constant
-
-
-def _shape(label: str, children: list[Slot]) -> int:
-    return hash((label, *(child.shape for child in children)))
+        stories_with = Counter(text for _, text in {(self._story_of[block], block.text) for block in blocks})
+        n_stories = len({self._story_of[block] for block in blocks})
+        constant = {text for text, n in stories_with.items() if n >= max(2, CONSTANT_SHARE * n_stories)}
+        is_amid_content = len(constant) < len(stories_with) or _container(blocks[0]).tag == "article"
+        return set() if is_amid_content and n_stories < MIN_STORIES_AMID_CONTENT else constant
+
+
+def _story(page: Node) -> int:
+    """A hash of the text under the page's headline, or else of all its text. Copies so count as one page."""
+    headline = next((node for node in page.walk() if node.tag == "h1"), page)
+    text = "\n".join(node.text for node in _container(headline).walk())
+    return hash(text if len(text) >= MIN_STORY_CHARS else "\n".join(node.text for node in page.walk()))
+
+
+def _holds_signed_records(slot: Slot) -> bool:
+    """Whether the slot repeats on a page, and each item opens with a short line that is neither heading nor prose."""
+    if len(slot.children) < 2 or slot.nodes[0].tag not in ("article", "div", "li"):
+        return False
+    signature, is_repeated = slot.children[0], len({node.parent for node in slot.nodes}) < len(slot.nodes)
+    is_plain = signature.label != "p" and all(child.nodes[0].tag in (TEXT, "div", "p") for child in slot.children[:2])
+    lines = (below.text for node in signature.nodes for below in node.walk())
+    return is_repeated and is_plain and all(len(line) <= MAX_SIGNATURE_CHARS for line in lines)
 
 
 def _container(block: Node) -> Node:
