@@ -1,28 +1,19 @@
 """Near-duplicate detection: circulant MinHash, banding, exact verification and connected components.
 
 Documents with equal shingle sets are represented by the first of them. Representatives that share a bucket
-are candidates, but candidate pairs are never listed. Each bucket elects one member as its *hub*, all buckets
-of a hub form its *neighbourhood*, and a text is sent once to each neighbourhood that it is in. There it is
-compared exactly with the others, in *tiles* of bounded size, and only a spanning forest of links comes back.
-
-A neighbourhood too large for one tile is dealt into blocks twice, in different ways, which joins up a large
-group of near copies in linear time. Whatever then lies outside its largest component is compared with all the
-rest, block against block, so no link is lost. Only that remainder costs more than linear time.
+are candidates. Their whole sets are compared in the bounded tiles of ``neighbourhoods``, from each of which only
+a spanning forest of links comes back.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import connected_components, with_roots
-from shelfcast.llm.corpus import KEY, NULL_ID_RANK, attach_results, document_key, one_row_each, unused_name
+from shelfcast.llm.components import with_roots
+from shelfcast.llm.corpus import KEY, attach_results, document_key, one_row_each, unused_name
 from shelfcast.llm.minhash import LINKS, SKETCHES, MinHash
-from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.llm.neighbourhoods import BLOCK_SIZE, group_columns, verified_components
 from shelfcast.sources.scratch import materialize
 
-BLOCK_SIZE = 128
-# Towards the size of a block, a text counts once more for every so many bytes.
-_BYTES_PER_PLACE = 64 << 10
-
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -40,13 +31,8 @@ def find_near_duplicates(
     Of different texts under one id, a hash decides which is kept. Repeated rows each get the same result.
     No rows give none. ``block_size``, the number of texts that are compared at a time, affects only the cost.
     """
-    kept = F.col("root") == F.col(KEY)
-    return _components(docs, minhash, block_size, id_col, text_col).select(
-        F.col("id").alias(id_col),
-        "n_shingles",
-        F.when(kept, F.col("id")).otherwise(F.nullif("root.id", F.lit(NULL_ID_RANK))).alias("component_id"),
-        kept.alias("kept"),
-    )
+    rooted = _components(docs, minhash, block_size, id_col, text_col)
+    return rooted.select(F.col("id").alias(id_col), "n_shingles", *group_columns())
 
 
 def drop_near_duplicates(
@@ -71,59 +57,11 @@ def _components(docs: DataFrame, minhash: MinHash, block_size: int, id_col: str,
     equal_sets = sketches.where("n_shingles > 0").groupBy("digest")
     representatives = materialize(equal_sets.agg(F.min(KEY).alias(KEY), F.any_value("buckets").alias("buckets")))
 
-    members = _neighbourhoods(representatives, texts.drop("id"))
-    roots = with_roots(representatives, KEY, _verified_components(members, minhash, block_size))
+    def link(tiled: DataFrame) -> DataFrame:
+        return tiled.repartition("tile").sortWithinPartitions("tile", KEY).mapInArrow(minhash.links, LINKS)
+
+    entries, contents = representatives.select(KEY, F.explode("buckets").alias("bucket")), one_row_each(texts, KEY)
+    components = verified_components(entries, contents.drop("id"), F.octet_length("text"), link, block_size)
+    roots = with_roots(representatives, KEY, components)
     rooted = sketches.drop("buckets").join(roots.select("digest", "root"), "digest", "left")
     return rooted.withColumn("root", F.coalesce("root", KEY))
-
-
-def _neighbourhoods(representatives: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``key`` and ``text`` of each representative, once for each ``hub`` of a bucket that it shares."""
-    entries = representatives.select(KEY, F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min(F.xxhash64(KEY)).alias("hub"), F.count("*").alias("n"))
-    shared = materialize(buckets.where("n > 1").drop("n"))
-    hubs = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy(KEY).agg(F.collect_set("hub").alias("hubs"))
-    candidates = attach_results(one_row_each(texts, KEY), F.col(KEY), hubs, "inner")
-    return materialize(candidates.select(F.explode("hubs").alias("hub"), KEY, "text"))
-
-
-def _verified_components(members: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    """The components of the graph that links the similar texts of each neighbourhood."""
-    places = F.sum(1 + F.floor(F.octet_length("text") / _BYTES_PER_PLACE))
-    sizes = members.groupBy("hub").agg(F.ceil(places / block_size).alias("n_blocks"))
-    crowded = Lookup.store(sizes.where("n_blocks > 1"), "hub")
-    members = attach(members, crowded)
-
-    dealt_twice = F.array(*(F.xxhash64("hub", F.lit(deal), _block("n_blocks", deal)) for deal in (1, 2)))
-    tiles = F.when(F.isnull("n_blocks"), F.array("hub")).otherwise(dealt_twice)
-    components = connected_components(_links(members, tiles, minhash))
-    if not crowded.n_entries:
-        return components
-
-    members = materialize(with_roots(members.where(F.isnotnull("n_blocks")), KEY, components))
-    parts = members.groupBy("hub", "root").agg(places.alias("places"))
-    layout = parts.groupBy("hub").agg(
-        F.max(F.struct("places", "root"))["root"].alias("core"),
-        F.ceil(F.max("places") / block_size).alias("n_inner"),
-        F.ceil((F.sum("places") - F.max("places")) / block_size).alias("n_outer"),
-    )
-    unsettled = attach(members, Lookup.store(layout, "hub")).where("n_outer > 0")
-    return connected_components(components.union(_links(unsettled, _remaining_tiles(), minhash)))
-
-
-def _remaining_tiles() -> Column:
-    """A member's tiles when each block outside the core meets every block, and no two of the core meet."""
-    in_core = F.col("root") == F.col("core")
-    own = F.when(in_core, F.col("n_outer") + _block("n_inner")).otherwise(_block("n_outer"))
-    n_partners = F.col("n_outer") + F.when(in_core, 0).otherwise(F.col("n_inner"))
-    partners = F.sequence(F.lit(0).cast("bigint"), n_partners - 1)
-    return F.transform(partners, lambda partner: F.xxhash64("hub", F.least(own, partner), F.greatest(own, partner)))
-
-
-def _block(n_blocks: str, deal: int = 0) -> Column:
-    return F.pmod(F.xxhash64(KEY, "hub", F.lit(deal)), F.col(n_blocks))
-
-
-def _links(members: DataFrame, tiles: Column, minhash: MinHash) -> DataFrame:
-    tiled = members.select(F.explode(tiles).alias("tile"), KEY, "text")
-    return tiled.repartition("tile").sortWithinPartitions("tile", KEY).mapInArrow(minhash.links, LINKS)

@@ -11,8 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import with_fields
+from shelfcast.llm.components import with_roots
+from shelfcast.llm.corpus import KEY, document_key, with_fields
 from shelfcast.llm.expressions import let, or_empty
+from shelfcast.llm.neighbourhoods import BLOCK_SIZE, group_columns, verified_components
+from shelfcast.sources.scratch import materialize
 
 # Articles and the commonest forms of "to be" in English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -114,10 +117,61 @@ def with_signatures(
     return with_fields(docs, F.struct(method.signatures(F.col(text_col)).alias(output_col)))
 
 
+def group_by_signatures(
+    docs: DataFrame,
+    method: SpotSigs = SpotSigs(min_likeness=0.8),
+    *,
+    block_size: int = BLOCK_SIZE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """For each row, its id, ``component_id`` and ``kept``, when all documents that reach ``min_likeness`` are linked.
+
+    The search is exact. Only sets of adjacent length partitions are compared, and only if they share one of their
+    rarest signatures. Null and empty texts form one group. Null and repeated ids, repeated rows and an empty
+    table are treated as by ``find_near_duplicates``.
+    """
+    rows = docs.select(F.col(id_col).cast("bigint"), document_key(id_col, text_col), text_col).toDF("id", KEY, "text")
+    digest = F.unhex(F.md5(fingerprint(F.col("signatures"))))
+    signed = materialize(with_signatures(rows, method).drop("text").withColumn("digest", digest))
+    sets = materialize(signed.groupBy("digest").agg(F.min(KEY).alias(KEY), F.first("signatures").alias("signatures")))
+
+    def links_back(member: Column, place: Column) -> Column:
+        earlier = F.slice("members", 1, place)
+        alike = F.filter(earlier, lambda other: method.likeness(member["signatures"], other["signatures"]) > 0)
+        return F.transform(alike, lambda other: F.struct(member[KEY].alias("one"), other[KEY].alias("other")))
+
+    def link(tiled: DataFrame) -> DataFrame:
+        tiles = tiled.groupBy("tile").agg(F.collect_list(F.struct(KEY, "signatures")).alias("members"))
+        return tiles.select(F.inline(F.flatten(F.transform("members", links_back))))
+
+    n_bytes = 8 * F.array_size("signatures")
+    components = verified_components(_index(sets, method), sets.drop("digest"), n_bytes, link, block_size)
+    rooted = signed.join(with_roots(sets, KEY, components).select("digest", "root"), "digest")
+    return rooted.select(F.col("id").alias(id_col), *group_columns())
+
+
 def fingerprint(signatures: Column) -> Column:
     """A set of signatures as text, for storage outside Spark: 16 hexadecimal digits for each."""
     return F.array_join(F.transform(signatures, lambda signature: F.lpad(F.hex(signature), 16, "0")), "")
 
 
+def _index(sets: DataFrame, method: SpotSigs) -> DataFrame:
+    """Each ``key`` in a ``bucket`` for each of its rarest signatures, in its length partition and in the next.
+
+    A set of n shares ``n * min_likeness`` signatures or more with a like one. So the rarest that they share is not
+    among its commonest ``n * min_likeness - 1``, and those need no entry.
+    """
+    figures = F.array_size("signatures").alias("n"), method.length_partition(F.col("signatures")).alias("partition")
+    postings = sets.select(KEY, *figures, "signatures").withColumn("signature", F.explode("signatures"))
+    shared = materialize(postings.groupBy("signature").count().where("count > 1"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
+    n_indexed = F.greatest(F.count("*") - F.ceil(F.col("n") * method.min_likeness - 1e-9) + 1, F.lit(0)).cast("int")
+    rarest = F.slice(by_rarity, 1, n_indexed).alias("rarest")
+    indexed = postings.join(shared, "signature").groupBy(KEY, "n", "partition").agg(rarest)
+    buckets = F.array(*(F.xxhash64("signature", F.col("partition") + step) for step in (0, 1)))
+    return indexed.withColumn("signature", F.explode("rarest")).select(KEY, F.explode(buckets).alias("bucket"))
+
+
 def _first_filled(*arrays: Column) -> Column:
     return F.coalesce(*(let(array, lambda found: F.when(F.array_size(found) > 0, found)) for array in arrays))
