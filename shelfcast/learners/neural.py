@@ -21,20 +21,18 @@ from shelfcast.functions.scalar import clip
 from shelfcast.learners import neural_tasks, perceptron
 from shelfcast.learners.base import Learner
 
-# A smaller shard takes too few steps in an epoch. A larger one drifts too far before it is averaged.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_000, 500_000
 # No task adds up the weights of more shards than about this.
 MERGE_FAN_IN = 32
 
 
 @dataclass(frozen=True)
 class LabelScale:
-    """The fitting labels' distribution. The network works on standardised labels."""
+    """The network works on standardised labels. Its predictions are kept between ``minimum`` and ``maximum``."""
 
     mean: float
     deviation: float
-    minimum: float
-    maximum: float
+    minimum: float = -math.inf
+    maximum: float = math.inf
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,7 +45,7 @@ class NetworkModel:
     facts: dict[str, Any]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """``df`` with ``prediction``, kept within the range of the labels since a network extrapolates freely."""
+        """``df`` with ``prediction``."""
         weights, sizes, labels = self.weights, self.sizes, self.labels
 
         @F.arrow_udf("double")
@@ -64,7 +62,9 @@ class NeuralRegressor(Learner):
     """A ReLU network under squared error, for standardised features.
 
     It sets a ``check_share`` of its fitting rows aside, and stops after ``patience`` epochs without a
-    lower error on them.
+    lower error on them. One task trains on about ``rows_per_shard`` rows, whatever the number of cores: a
+    smaller shard takes fewer steps in an epoch, and a larger one drifts further before it is averaged.
+    A network extrapolates freely, unless ``clip_to_labels`` keeps it within the range of its fitting labels.
     """
 
     hidden: tuple[int, ...] = (256, 128, 64)
@@ -74,6 +74,8 @@ class NeuralRegressor(Learner):
     check_share: float = 0.1
     batch_rows: int = 200
     l2: float = 0.0001
+    rows_per_shard: int = 20_000
+    clip_to_labels: bool = False
 
     def fit(self, fitting: DataFrame, held_out: DataFrame, seed: int) -> NetworkModel:
         """Train on random shards of the fitting rows. The held-out rows play no part."""
@@ -81,10 +83,9 @@ class NeuralRegressor(Learner):
         n_features, n_rows, mean, deviation, *extremes = fitting.agg(F.max(F.size(FEATURES)), *statistics).first()
         if not n_rows:
             raise ValueError("there are no labelled rows to fit on")
-        labels, sizes = LabelScale(mean, deviation or 1.0, *extremes), (n_features, *self.hidden, 1)
+        labels = LabelScale(mean, deviation or 1.0, *(extremes if self.clip_to_labels else ()))
 
-        cores = fitting.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(min(cores, n_rows // MIN_SHARD_ROWS), math.ceil(n_rows / MAX_SHARD_ROWS))
+        sizes, n_shards = (n_features, *self.hidden, 1), math.ceil(n_rows / self.rows_per_shard)
         shards = self._shards(fitting, labels, n_shards, seed).persist()
         try:
             weights, epoch = self._train(shards, n_shards, sizes, seed)

@@ -2,89 +2,125 @@
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.learners.base import Learner, MLlibModel, labelled_vectors, mean_prediction
+from shelfcast.columns import FEATURES, LABEL, PREDICTION
+from shelfcast.learners.base import Learner, MLlibModel, labelled_vectors
+from shelfcast.sources.scratch import checkpoint_folder, materialize
 
 MLLIB_MAX_DEPTH = 30
-# Each task sends off a histogram per tree node, which on fewer rows than this costs more than the rows do.
-MIN_ROWS_PER_TASK = 40_000
-# The best round usually comes before the rounds times the rate reach this. A wrong guess costs only time.
-USUAL_TOTAL_RATE = 7
+
+# One of MLlib's trees, and its weight in a boosted model.
+WeightedTree = tuple[JavaObject, float]
+
+
+@dataclass(frozen=True)
+class TreeLearner(Learner):
+    """How a single tree is grown. Features are sampled for each split, and codes are split as numbers.
+
+    A feature is split at one of ``split_borders`` quantiles. Each task sends off a histogram per tree node, which
+    on a few thousand rows costs more than the rows do; ``rows_per_task`` merges partitions to about that size.
+    MLlib samples by partition, so that setting changes the model as another seed would.
+    """
+
+    max_depth: int = 6
+    min_leaf_rows: int = 5
+    feature_fraction: float = 1.0
+    split_borders: int = 63
+    rows_per_task: int | None = None
+
+    def _tree_settings(self) -> dict[str, Any]:
+        return {
+            "maxDepth": self.max_depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "featureSubsetStrategy": str(float(self.feature_fraction)),
+            "maxBins": self.split_borders + 1,
+        }
+
+    def _training_set(self, fitting: DataFrame) -> DataFrame:
+        train, n_rows = labelled_vectors(fitting), fitting.count() if self.rows_per_task else len(fitting.take(1))
+        if not n_rows:
+            raise ValueError("there are no labelled rows to fit on")
+        return train.coalesce(math.ceil(n_rows / self.rows_per_task)) if self.rows_per_task else train
 
 
 @dataclass(frozen=True)
 class BoostingRun:
     """The trees up to where boosting stopped, with the validation error after each."""
 
-    trees: GBTRegressionModel
+    weighted_trees: list[WeightedTree]
     valid_rmse: list[float]
     best_round: int
 
+    @property
+    def trees(self) -> GBTRegressionModel:
+        """The model as of the last round."""
+        return _assemble(self.weighted_trees)
+
     @property
     def best_model(self) -> MLlibModel:
         """The model as of the best round."""
         facts = {"best_round": self.best_round, "held_out_rmse": self.valid_rmse[self.best_round - 1]}
-        return MLlibModel(_first_trees(self.trees, self.best_round), facts)
+        return MLlibModel(_assemble(self.weighted_trees[: self.best_round]), facts)
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Learner):
+class BoostedTrees(TreeLearner):
     """Squared-error boosting that stops after ``patience`` rounds without a lower held-out error.
 
-    Rows are sampled anew for each tree and features for each split. Codes are split as numbers.
+    Rows are sampled anew for each tree. Residuals are stored after every ``block_rounds`` trees.
     """
 
     learning_rate: float = 0.1
-    max_depth: int = 6
-    min_leaf_rows: int = 5
-    feature_fraction: float = 1.0
     row_fraction: float = 1.0
-    split_borders: int = 63
     max_rounds: int = 5000
     patience: int = 150
+    block_rounds: int = 50
 
     def fit(self, fitting: DataFrame, held_out: DataFrame, seed: int) -> MLlibModel:
         """The model as of the best round."""
         return self.fit_early_stopped(fitting, held_out, seed).best_model
 
     def fit_early_stopped(self, fitting: DataFrame, held_out: DataFrame, seed: int) -> BoostingRun:
-        """Boost until patience or the rounds run out.
+        """Boost until patience or the rounds run out. No tree is grown twice, and less than a block in vain.
 
-        MLlib can neither wait out a bad stretch nor continue a finished model. So this boosts as far as
-        a run at this rate usually needs, and starts over with more rounds if that fell short.
+        MLlib's booster grows the rounds that patience needs in any case, and one block more. It cannot
+        continue a model, as it gives its first tree full weight. So later trees are fitted one by one to
+        the stored residuals, and never beyond the round at which patience would run out.
         """
-        train = _training_set(fitting, fitting.count())
-        horizon = min(self.patience + math.ceil(USUAL_TOTAL_RATE / self.learning_rate), self.max_rounds)
-        while True:
-            trees = self._regressor(horizon, seed).fit(train)
-            errors = rmse_by_round(trees, held_out)
-            best = best_round(errors, self.patience)
-            if best + self.patience <= horizon or horizon == self.max_rounds:
-                last = min(best + self.patience, horizon)
-                return BoostingRun(_first_trees(trees, last), errors[:last], best)
-            has_levelled_off = horizon - best > self.patience / 2
-            horizon = min(math.ceil(horizon * (1.5 if has_levelled_off else 4)), self.max_rounds)
-
-    def _regressor(self, rounds: int, seed: int) -> GBTRegressor:
-        return GBTRegressor(
-            lossType="squared",
-            # MLlib fits each tree to twice the residual.
-            stepSize=self.learning_rate / 2,
-            maxIter=rounds,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(float(self.feature_fraction)),
-            subsamplingRate=self.row_fraction,
-            maxBins=self.split_borders + 1,
-            seed=seed,
-        )
+        train, valid, seeds = self._training_set(fitting), labelled_vectors(held_out), random.Random(seed)
+        block = self._opening_rounds(train, seed)
+        trees, errors = list(block), _rmse_by_round(_assemble(block), valid)
+        while len(trees) < (last := min(best_round(errors, self.patience) + self.patience, self.max_rounds)):
+            if len(block) >= self.block_rounds:
+                checkpoint_folder(fitting.sparkSession)
+                train, valid, block = _residuals(train, block).checkpoint(), _residuals(valid, block).checkpoint(), []
+            for _ in range(min(last - len(trees), self.block_rounds - len(block))):
+                block.append(self._next_round(_residuals(train, block), seeds.getrandbits(31)))
+                trees.append(block[-1])
+            errors[len(trees) - len(block) :] = _rmse_by_round(_assemble(block), valid)
+        return BoostingRun(trees[:last], errors[:last], best_round(errors, self.patience))
+
+    def _opening_rounds(self, train: DataFrame, seed: int) -> list[WeightedTree]:
+        rounds = min(self.patience + self.block_rounds, self.max_rounds)
+        # MLlib fits each tree to twice the residual.
+        steps = {"stepSize": self.learning_rate / 2, "maxIter": rounds, "subsamplingRate": self.row_fraction}
+        model = GBTRegressor(lossType="squared", seed=seed, **steps, **self._tree_settings()).fit(train)
+        return list(zip(model._java_obj.trees(), model.treeWeights))
+
+    def _next_round(self, residuals: DataFrame, seed: int) -> WeightedTree:
+        """A forest of one, because MLlib's single tree can sample neither rows nor features."""
+        sampling = {"bootstrap": False, "subsamplingRate": self.row_fraction, "seed": seed}
+        model = RandomForestRegressor(numTrees=1, **sampling, **self._tree_settings()).fit(residuals)
+        return model._java_obj.trees()[0], float(self.learning_rate)
 
 
 def best_round(errors: Sequence[float], patience: int) -> int:
@@ -100,73 +136,72 @@ def best_round(errors: Sequence[float], patience: int) -> int:
 
 def rmse_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
     """The error on the rows after each tree, from a single pass."""
-    errors = [math.sqrt(loss) for loss in trees.evaluateEachIteration(labelled_vectors(rows), "squared")]
+    return _rmse_by_round(trees, labelled_vectors(rows))
+
+
+def _rmse_by_round(trees: GBTRegressionModel, vectors: DataFrame) -> list[float]:
+    errors = [math.sqrt(loss) for loss in trees.evaluateEachIteration(vectors, "squared")]
     if math.isnan(errors[0]):
         raise ValueError("there are no labelled rows to measure the error on")
     return errors
 
 
-def _training_set(fitting: DataFrame, n_rows: int) -> DataFrame:
-    if not n_rows:
-        raise ValueError("there are no labelled rows to fit on")
-    return labelled_vectors(fitting).coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
+def _residuals(vectors: DataFrame, trees: list[WeightedTree]) -> DataFrame:
+    if not trees:
+        return vectors
+    return _assemble(trees).transform(vectors).select(FEATURES, (F.col(LABEL) - F.col(PREDICTION)).alias(LABEL))
 
 
-def _first_trees(trees: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model cut short, without fitting it again. Only the JVM side of MLlib has the constructor."""
-    whole = trees._java_obj
-    construct = getattr(SparkSession.active()._jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
-    kept = construct(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures())
-    return GBTRegressionModel(kept)
+def _assemble(weighted_trees: list[WeightedTree]) -> GBTRegressionModel:
+    """One model of trees that are already grown. Only the JVM side of MLlib has the constructor."""
+    gateway, first = SparkSession.active().sparkContext._gateway, weighted_trees[0][0]
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weighted_trees))
+    weights = gateway.new_array(gateway.jvm.double, len(weighted_trees))
+    for index, weighted in enumerate(weighted_trees):
+        trees[index], weights[index] = weighted
+    return GBTRegressionModel(regression.GBTRegressionModel(first.uid(), trees, weights, first.numFeatures()))
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A forest that was grown as several groves."""
+    """A forest that is never held whole: its groves are grown from their seeds whenever it predicts."""
 
-    groves: list[MLlibModel]
+    groves: Callable[[], Iterator[MLlibModel]]
     facts: dict[str, Any]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """``df`` with ``prediction``, the mean of all trees."""
-        return mean_prediction(df, ((grove, F.lit(grove.fitted.getNumTrees)) for grove in self.groves))
+        """``df`` with ``prediction``, the mean of all trees. A grove is let go once its part of the sum is stored."""
+        summed, n_left = df.withColumn("_tree_sum", F.lit(0.0)), self.facts["n_trees"]
+        for grove in self.groves():
+            tree_sum = F.col("_tree_sum") + grove.fitted.getNumTrees * F.col(PREDICTION)
+            summed = grove.transform(summed).withColumn("_tree_sum", tree_sum).drop(PREDICTION)
+            n_left -= grove.fitted.getNumTrees
+            summed = materialize(summed) if n_left else summed
+        return summed.withColumn(PREDICTION, F.col("_tree_sum") / self.facts["n_trees"]).drop("_tree_sum")
 
 
 @dataclass(frozen=True)
-class RandomizedForest(Learner):
+class RandomizedForest(TreeLearner):
     """The mean of trees that each see all rows, and at each split a random share of the features.
 
-    A tree without a depth limit grows with the data, and the whole forest is sent to every executor
-    to predict. So trees go as deep as ``max_depth`` only while the forest stays within ``max_nodes``.
+    A deep tree grows with the data, and MLlib caches with every row a counter for each growing tree. So only
+    ``trees_per_grove`` trees exist at a time; lower that if memory is short.
     """
 
-    n_trees: int = 1000
-    feature_fraction: float = 0.6
-    min_leaf_rows: int = 5
     max_depth: int = MLLIB_MAX_DEPTH
-    max_nodes: int = 1 << 23
-    trees_per_grove: int = 50
-
-    def depth_for(self, n_rows: int) -> int:
-        """The greatest depth at which the forest cannot outgrow ``max_nodes``."""
-        nodes_per_tree = self.max_nodes // self.n_trees
-        if 2 * n_rows // self.min_leaf_rows <= nodes_per_tree:
-            return self.max_depth
-        return min(self.max_depth, (nodes_per_tree + 1).bit_length() - 2)
+    feature_fraction: float = 0.6
+    split_borders: int = 31
+    n_trees: int = 1000
+    trees_per_grove: int = 25
 
     def fit(self, fitting: DataFrame, held_out: DataFrame, seed: int) -> ForestModel:
-        """Grow the trees a grove at a time, because MLlib caches with every row a counter for each growing tree."""
-        n_rows, seeds = fitting.count(), random.Random(seed)
-        train, depth = _training_set(fitting, n_rows), self.depth_for(n_rows)
-        groves = []
+        """The forest of these rows. The held-out rows play no part."""
+        facts = {"n_trees": self.n_trees, "max_depth": self.max_depth}
+        return ForestModel(partial(self._groves, self._training_set(fitting), seed), facts)
+
+    def _groves(self, train: DataFrame, seed: int) -> Iterator[MLlibModel]:
+        seeds = random.Random(seed)
         for grown in range(0, self.n_trees, self.trees_per_grove):
-            grove = RandomForestRegressor(
-                numTrees=min(self.trees_per_grove, self.n_trees - grown),
-                bootstrap=False,
-                featureSubsetStrategy=str(float(self.feature_fraction)),
-                minInstancesPerNode=self.min_leaf_rows,
-                maxDepth=depth,
-                seed=seeds.getrandbits(31),
-            )
-            groves.append(MLlibModel(grove.fit(train)))
-        return ForestModel(groves, {"max_depth": depth})
+            grove = {"numTrees": min(self.trees_per_grove, self.n_trees - grown), "seed": seeds.getrandbits(31)}
+            yield MLlibModel(RandomForestRegressor(bootstrap=False, **grove, **self._tree_settings()).fit(train))

@@ -31,26 +31,32 @@ class Settings:
     n_trials: int = 50
     trial_trees: BoostedTrees = BoostedTrees(max_rounds=3000, patience=50)
     max_rounds: int = 5000
+    patience: int = 150
     # Slower boosters are raised to this rate, which lets them get somewhere within few rounds.
     min_learning_rate: float = 0.0
+    # The boosters' ``TreeLearner.rows_per_task``.
+    rows_per_task: int | None = None
     forest: RandomizedForest = RandomizedForest()
     network: NeuralRegressor = NeuralRegressor()
 
     def within_budget(self, trees: BoostedTrees) -> BoostedTrees:
-        """The booster with this budget's rounds and least rate."""
-        rate = max(trees.learning_rate, self.min_learning_rate)
-        return replace(trees, learning_rate=rate, max_rounds=self.max_rounds)
+        """The booster with this budget's rounds, patience and least rate."""
+        shared = {"max_rounds": self.max_rounds, "patience": self.patience, "rows_per_task": self.rows_per_task}
+        return replace(trees, learning_rate=max(trees.learning_rate, self.min_learning_rate), **shared)
 
 
 FULL = Settings()
+
+_QUICK_ROWS_PER_TASK = 40_000
 QUICK = Settings(
     folds=RepeatedKFold(SEEDS[:1], n_folds=2),
     n_trials=2,
-    trial_trees=BoostedTrees(max_rounds=2, patience=50),
+    trial_trees=BoostedTrees(max_rounds=2, patience=50, rows_per_task=_QUICK_ROWS_PER_TASK),
     max_rounds=5,
     min_learning_rate=0.5,
-    forest=RandomizedForest(n_trees=12, max_depth=8),
+    rows_per_task=_QUICK_ROWS_PER_TASK,
+    forest=RandomizedForest(n_trees=12, max_depth=8, rows_per_task=_QUICK_ROWS_PER_TASK),
     network=NeuralRegressor(learning_rate=0.003, max_epochs=6),
 )
 # A single booster that is impatient enough to stop early within a short learning curve.
-QUICK_BINNED_TREES = replace(BINNED_TREES, learning_rate=0.5, max_rounds=12, patience=3)
+QUICK_BINNED_TREES = replace(QUICK.within_budget(BINNED_TREES), max_rounds=12, patience=3)

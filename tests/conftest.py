@@ -17,14 +17,19 @@ def spark():
     return session
 
 
+def sample_tables(scale: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of sf0.001 and sf0.01")
+    return str(Path(root) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,14 +3,15 @@
 import math
 import subprocess
 import sys
+import weakref
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.learners import neural, neural_tasks, perceptron, splits
@@ -27,7 +28,7 @@ from shelfcast.operators.rows import select_features
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import without_nans
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 FOLDS = RepeatedKFold(seeds=(1, 2), n_folds=3)
 NOISE = 0.2
@@ -146,6 +147,31 @@ def test_boosting_goes_on_while_the_error_falls(fitting_and_held_out):
     assert len(run.valid_rmse) == 12 and run.best_round > 10
 
 
+def test_boosting_in_blocks_grows_no_tree_twice_or_in_vain(fitting_and_held_out, monkeypatch):
+    n_grown = []
+
+    def counted(fit):
+        def fit_and_count(regressor, rows):
+            model = fit(regressor, rows)
+            n_grown.append(model.getNumTrees)
+            return model
+
+        return fit_and_count
+
+    for regressor in (GBTRegressor, RandomForestRegressor):
+        monkeypatch.setattr(regressor, "fit", counted(regressor.fit))
+    trees = BoostedTrees(learning_rate=0.8, max_depth=3, row_fraction=0.9, patience=1, block_rounds=2)
+    run = trees.fit_early_stopped(*fitting_and_held_out, seed=1)
+    assert 3 + 2 * trees.block_rounds < sum(n_grown) == len(run.valid_rmse) == run.best_round + 1
+    assert held_out_error(run.best_model, fitting_and_held_out[1]) == pytest.approx(min(run.valid_rmse))
+
+
+def test_boosting_in_blocks_follows_the_curve_of_one_long_fit(fitting_and_held_out):
+    at_once = BoostedTrees(learning_rate=0.3, max_depth=2, max_rounds=7, patience=1, block_rounds=7)
+    runs = [trees.fit_early_stopped(*fitting_and_held_out, 1) for trees in (at_once, replace(at_once, block_rounds=2))]
+    np.testing.assert_allclose(runs[0].valid_rmse, runs[1].valid_rmse)
+
+
 def test_the_forest_learns_what_a_line_cannot(fitting_and_held_out):
     fitting, held_out = fitting_and_held_out
     forest = RandomizedForest(n_trees=5).fit(fitting, held_out, seed=1)
@@ -157,7 +183,7 @@ def test_every_tree_weighs_the_same_whatever_the_size_of_its_grove(fitting_and_h
     fitting, held_out = fitting_and_held_out
     forest = RandomizedForest(n_trees=3, feature_fraction=0.5, max_depth=3, trees_per_grove=2).fit(fitting, held_out, 1)
     predicted = forest.transform(held_out).take(40)
-    trees = [tree for grove in forest.groves for tree in grove.fitted.trees]
+    trees = [tree for grove in forest.groves() for tree in grove.fitted.trees]
     by_tree = [tuple(tree.predict(Vectors.dense(row.features)) for row in predicted) for tree in trees]
     assert len(set(by_tree)) == 3
     np.testing.assert_allclose([row.prediction for row in predicted], np.mean(by_tree, axis=0))
@@ -169,11 +195,25 @@ def test_fits_take_turns_on_data_that_fills_the_cluster(rows, monkeypatch):
     assert splits.fits_at_once(rows) == 1
 
 
-def test_the_forest_is_as_deep_as_its_size_limit_allows():
-    forest = RandomizedForest()
-    assert forest.depth_for(10_000) == 30
-    depth = forest.depth_for(10**12)
-    assert forest.n_trees * (2 ** (depth + 1) - 1) <= forest.max_nodes < forest.n_trees * (2 ** (depth + 2) - 1)
+@pytest.mark.parametrize("n_rows", [300, 40_000])
+def test_the_number_of_rows_never_changes_the_forests_depth(spark, n_rows):
+    fitting = problem(spark, n_rows).dropna()
+    grove = next(RandomizedForest(trees_per_grove=1).fit(fitting, fitting, seed=1).groves()).fitted
+    assert grove.getMaxDepth() == 30 and (grove.trees[0].depth > 12 or n_rows < 1000)
+
+
+def test_a_grove_is_let_go_before_the_next_but_one_is_grown(fitting_and_held_out):
+    forest = RandomizedForest(n_trees=4, max_depth=2, trees_per_grove=1).fit(*fitting_and_held_out, seed=1)
+    grown = []
+
+    def watched_groves():
+        for grove in forest.groves():
+            assert not any(earlier() for earlier in grown[:-1])
+            grown.append(weakref.ref(grove))
+            yield grove
+
+    plan = final_plan(replace(forest, groves=watched_groves).transform(fitting_and_held_out[1]))
+    assert len(grown) == 4 and "_tree_sum" in plan.partition("FileScan")[2]
 
 
 def test_the_networks_gradient_matches_finite_differences():
@@ -191,8 +231,7 @@ def test_the_networks_gradient_matches_finite_differences():
 
 def test_the_network_learns_across_shards_and_merges_them_in_any_tree(fitting_and_held_out, rows, monkeypatch):
     fitting, held_out = fitting_and_held_out
-    network = NeuralRegressor(hidden=(16, 8), learning_rate=0.02, max_epochs=6, batch_rows=10)
-    monkeypatch.setattr(neural, "MAX_SHARD_ROWS", 300)
+    network = NeuralRegressor(hidden=(16, 8), learning_rate=0.02, max_epochs=6, batch_rows=10, rows_per_shard=300)
     model = network.fit(fitting, held_out, seed=1)
     assert held_out_error(model, held_out) < 1.5 * NOISE
     assert model.transform(rows).where(F.isnull("prediction") != F.isnull("features")).count() == 0
@@ -202,8 +241,7 @@ def test_the_network_learns_across_shards_and_merges_them_in_any_tree(fitting_an
 
 
 def test_the_network_comes_out_the_same_if_its_cached_shards_are_lost_every_epoch(fitting_and_held_out, monkeypatch):
-    network, add_up = NeuralRegressor(hidden=(8,), max_epochs=2), neural._add_up
-    monkeypatch.setattr(neural, "MAX_SHARD_ROWS", 600)
+    network, add_up = NeuralRegressor(hidden=(8,), max_epochs=2, rows_per_shard=600), neural._add_up
     undisturbed = network.fit(*fitting_and_held_out, seed=1)
 
     def lose_the_cache_first(tallies, count):
@@ -214,6 +252,23 @@ def test_the_network_comes_out_the_same_if_its_cached_shards_are_lost_every_epoc
     np.testing.assert_array_equal(network.fit(*fitting_and_held_out, seed=1).weights, undisturbed.weights)
 
 
+def test_the_network_does_not_depend_on_cores_or_partitions(fitting_and_held_out, monkeypatch):
+    network, (fitting, held_out) = NeuralRegressor(hidden=(8,), max_epochs=2, rows_per_shard=600), fitting_and_held_out
+    weights = []
+    for n_cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        weights.append(network.fit(fitting.repartition(n_cores), held_out, seed=1).weights)
+    np.testing.assert_array_equal(*weights)
+
+
+def test_the_network_extrapolates_unless_told_to_clip(fitting_and_held_out):
+    fitting, held_out = fitting_and_held_out
+    far_out, highest = held_out.withColumn("features", F.lit([100.0, 0.0])), fitting.agg(F.max("label")).first()[0]
+    free = NeuralRegressor(hidden=(8,), learning_rate=0.02, max_epochs=1, batch_rows=10)
+    assert free.fit(fitting, held_out, 1).transform(far_out).first().prediction > highest
+    assert replace(free, clip_to_labels=True).fit(fitting, held_out, 1).transform(far_out).first().prediction == highest
+
+
 def test_the_networks_tasks_need_no_copy_of_the_library(tmp_path):
     load = "import pickle, sys; sys.modules['shelfcast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(neural_tasks), cwd=tmp_path, check=True)
