@@ -41,11 +41,14 @@ STOP_WORDS = frozenset(
 class SpotSigs:
     """How signatures are formed: ``chain_length`` content words after an anchor, taking every ``distance``-th.
 
+    Where no common word has come for ``max_gap`` terms, as in a table or another language, every term serves as
+    an anchor, so that such text still tells documents apart while a short menu does not.
     Likeness below ``min_likeness`` is of no interest and counts as 0. The higher it is, the more is pruned.
     """
 
     chain_length: int = 2
     distance: int = 1
+    max_gap: int = 16
     min_likeness: float = 0.02
     anchors: frozenset[str] = ANCHORS
     stop_words: frozenset[str] = STOP_WORDS
@@ -58,14 +61,16 @@ class SpotSigs:
         """The sorted 64-bit hashes of a text's distinct spot signatures.
 
         Terms are runs of letters and digits, in lower case. A chain that reaches the end of the text is
-        shorter. In a text without any anchor every term serves as one, and a text without terms, such as an
-        empty or null one, is its own single signature. So no set is empty.
+        shorter. In a short text without any anchor every term serves as one, and a text without terms,
+        such as an empty or null one, is its own single signature. So no set is empty.
         """
         terms = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
         def of_terms(terms: Column) -> Column:
+            places = F.array_compact(F.transform(terms, lambda term, place: F.when(term.isin(self._common), place)))
+            anchored = let(places, lambda at: F.concat(self._spots(terms, at), self._gap_fillers(terms, at)))
             everywhere = F.transform(terms, lambda term, place: self._chain(term, terms, place + 1))
-            return _first_filled(self._spots(terms), everywhere, F.array(F.xxhash64(or_empty(text))))
+            return _first_filled(anchored, everywhere, F.array(F.xxhash64(or_empty(text))))
 
         return F.sort_array(F.array_distinct(let(terms, of_terms)))
 
@@ -88,10 +93,13 @@ class SpotSigs:
 
         return F.when(feasible, let(F.array_size(F.array_intersect(one, other)), jaccard)).otherwise(0.0)
 
-    def _spots(self, terms: Column) -> Column:
+    @property
+    def _common(self) -> list[str]:
+        return sorted(self.anchors | self.stop_words)
+
+    def _spots(self, terms: Column, places: Column) -> Column:
         """The n-th common word, at place p, has p - n content words before it, which tells where its chain begins."""
-        common, anchors = sorted(self.anchors | self.stop_words), sorted(self.anchors)
-        places = F.array_compact(F.transform(terms, lambda term, place: F.when(term.isin(common), place)))
+        anchors = sorted(self.anchors)
 
         def chains(content: Column) -> Column:
             def spot(place: Column, n: Column) -> Column:
@@ -99,7 +107,16 @@ class SpotSigs:
 
             return F.array_compact(F.transform(places, spot))
 
-        return let(F.filter(terms, lambda term: ~term.isin(common)), chains)
+        return let(F.filter(terms, lambda term: ~term.isin(self._common)), chains)
+
+    def _gap_fillers(self, terms: Column, places: Column) -> Column:
+        def fill(before: Column, after: Column) -> Column:
+            first = before + self.max_gap + 1
+            beyond = F.transform(F.sequence(first, after - 1), lambda at: self._chain(terms[at], terms, at + 1))
+            return F.when(first < after, beyond)
+
+        gaps = F.array_prepend(places, -1), F.array_append(places, F.array_size(terms))
+        return F.flatten(F.array_compact(F.zip_with(*gaps, fill)))
 
     def _chain(self, anchor: Column, content: Column, first: Column) -> Column:
         steps = range(self.distance - 1, self.distance * self.chain_length, self.distance)
