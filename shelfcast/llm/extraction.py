@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfcast.functions.scalar import quoted
 from shelfcast.llm.batches import whole_groups
 from shelfcast.llm.dom import parse, without_furniture
 from shelfcast.llm.expressions import host_of, or_empty
@@ -27,7 +28,7 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out.
     Character references are decoded, white space in a block becomes one space, and an empty line parts blocks.
 
-    A host's pages are dealt by a hash of their row into cohorts of up to about ``cohort_size``, and each cohort
+    A host's pages are dealt by a hash into cohorts of up to about ``cohort_size``, and each cohort
     induces a wrapper from all its pages. So every page is parsed once, and a huge host is many small tasks.
 
     Null or empty HTML gives an empty text, and a long page is read whole. Pages without a host are aligned with
@@ -35,10 +36,8 @@ def extract_main_text(
     promising parts of a page, the first is the article. The two result columns replace input columns of their
     names, and all others but the HTML pass through. No rows give none.
     """
-    others = pages.drop(html_col, "text", "n_chars")
-    row = F.struct(*(others[place] for place in range(len(others.columns))))
-    draw = F.xxhash64(url_col, html_col).alias("draw")
-    hosted = pages.select(host_of(F.col(url_col)), or_empty(F.col(html_col)), row, draw)
+    row = F.struct(*map(quoted, pages.drop(html_col, "text", "n_chars").columns))
+    hosted = pages.select(host_of(F.col(url_col)), or_empty(F.col(html_col)), row, F.xxhash64(url_col, html_col))
     hosted = hosted.toDF("host", "html", "row", "draw")
 
     places = F.sum(1 + F.floor(F.octet_length("html") / _BYTES_PER_PLACE))
