@@ -17,6 +17,11 @@ def column(col: ColumnOrName) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Expressions under their names, ready for ``select`` or ``agg``."""
     return [expression.alias(name) for name, expression in columns.items()]
@@ -113,10 +118,12 @@ def clip(col: ColumnOrName, lower: float, upper: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, number(lower)), number(upper)))
 
 
-def fold_of(row_id: ColumnOrName, seed: int | str, n_folds: int) -> Column:
-    """A row's fold: the first 32 bits of the MD5 of ``seed:row_id``, modulo ``n_folds``.
-
-    It depends on the row alone, and any other system can reproduce it.
-    """
+def row_draw(row_id: ColumnOrName, seed: int | str) -> Column:
+    """The first 32 bits of the MD5 of ``seed:row_id``. Any other system can reproduce them from the row alone."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), column(row_id).cast("string")))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % n_folds).cast("int")
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def fold_of(row_id: ColumnOrName, seed: int | str, n_folds: int) -> Column:
+    """A row's fold: its ``row_draw`` modulo ``n_folds``."""
+    return (row_draw(row_id, seed) % n_folds).cast("int")

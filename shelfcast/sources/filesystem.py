@@ -1,10 +1,11 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +14,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file or a folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file, as opposed to a folder or nothing."""
     system, location = _locate(spark, path)
@@ -41,6 +48,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_text_if_whole(spark: SparkSession, path: str) -> str:
+    """``read_text``, or nothing if the file is missing or cannot be read, as while it is being overwritten."""
+    try:
+        return read_text(spark, path) if is_file(spark, path) else ""
+    except Py4JJavaError:
+        return ""
+
+
+def overwrite_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small UTF-8 file new content. Readers may briefly find it empty."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
     system, location = _locate(spark, path)

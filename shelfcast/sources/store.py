@@ -3,6 +3,9 @@
 Each write goes to a new numbered folder, ``v000001``, ``v000002`` and so on, and ends by placing a
 marker file there. Readers take the highest number that has a marker. So a rerun replaces the result,
 a stop midway leaves the previous one in force, and nothing that an earlier run wrote is deleted.
+
+Last of all, the file ``_CURRENT`` gets the new folder's name. It tells other programs where to read, and spares
+this one a listing of all versions. A stop may leave it behind or empty, so here it is only where a search begins.
 """
 
 from __future__ import annotations
@@ -19,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.scalar import quoted
 from shelfcast.sources import filesystem
 from shelfcast.sources.scratch import scratch_path, temporary_scratch
 
 log = logging.getLogger(__name__)
 
 MARKER = "_FINISHED.json"
+POINTER = "_CURRENT"
 
 
 @dataclass(frozen=True)
@@ -53,8 +58,10 @@ class Store:
 
     def for_input(self, df: DataFrame) -> Store:
         """A store beneath this one for results derived from exactly these rows, in whatever order they come."""
-        checksum = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first()
-        return self / f"rows-{_fingerprint(tuple(checksum))}"
+        values = [quoted(name) for name in df.columns]
+        # The hash skips nulls, so without their flags a value could move into an empty neighbour unnoticed.
+        checksum = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*values, *map(F.isnull, values)))).first()
+        return self / f"rows-{_fingerprint((df.dtypes, *checksum))}"
 
     def for_settings(self, settings: object) -> Store:
         """A store beneath this one for results made under settings with exactly this ``repr``."""
@@ -78,11 +85,12 @@ class Store:
 
     def publish(self, write: Callable[[str], object] | None = None, **notes: Any) -> Version:
         """Have ``write`` fill a new folder, then put that in force. Without it, publish only the notes."""
-        number = max(self._version_numbers(), default=0) + 1
+        number = self._last_number() + 1
         path = self._version_path(number)
         if write:
             write(path)
         filesystem.write_text(self.spark, f"{path}/{MARKER}", json.dumps(notes, indent=1))
+        filesystem.overwrite_text(self.spark, f"{self.path}/{POINTER}", path.rpartition("/")[2])
         log.info("finished %s", path)
         return Version(number, path, notes)
 
@@ -98,7 +106,8 @@ class Store:
 
     def read_appended(self) -> DataFrame:
         """All finished tables together, for a result whose writes add to it and do not replace it."""
-        return self.read([self.version(number) for number in self._finished_numbers()])
+        notes = self.current().notes
+        return self.read([Version(number, self._version_path(number), notes) for number in self._finished_numbers()])
 
     def build(self, make: Callable[[], DataFrame], **notes: Any) -> DataFrame:
         """``write`` the table that ``make`` returns, and free the scratch space that went into it."""
@@ -116,12 +125,18 @@ class Store:
         (self / "report").publish(**figures)
 
     def _finished_numbers(self) -> Iterator[int]:
-        for number in sorted(self._version_numbers(), reverse=True):
+        for number in range(self._last_number(), 0, -1):
             if filesystem.is_file(self.spark, f"{self._version_path(number)}/{MARKER}"):
                 yield number
 
-    def _version_numbers(self) -> list[int]:
-        return [int(name[1:]) for name in filesystem.list_names(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
+    def _last_number(self) -> int:
+        """The number of the latest write, finished or not; 0 before the first."""
+        pointed = filesystem.read_text_if_whole(self.spark, f"{self.path}/{POINTER}")
+        names = [pointed] if pointed else filesystem.list_names(self.spark, self.path)
+        number = max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), default=0)
+        while filesystem.exists(self.spark, self._version_path(number + 1)):
+            number += 1
+        return number
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"

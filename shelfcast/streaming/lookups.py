@@ -55,7 +55,7 @@ class ItemSales:
     @classmethod
     def open(cls, store: Store, initial_rows: DataFrame) -> ItemSales:
         """The two tables in ``store``, created from ``initial_rows`` if they are not there yet."""
-        ledger = TrainingTable.open(store / "ledger", initial_rows.select(ROW_ID, ITEM, SALES))
+        ledger = TrainingTable.open(store / "ledger", initial_rows.select(ROW_ID, ITEM, SALES), ITEM)
         totals = KeyedTable(store / "table", [ITEM])
         if not totals.exists():
             totals.upsert(_sales_totals(ledger.read(), ITEM))
@@ -73,7 +73,8 @@ class ItemSales:
             changes = materialize(self.ledger.changes(updates, previous=[ITEM]))
             new_rows = changes.drop(previous_item)
             touched = changes.select(F.explode(F.array(ITEM, previous_item)).alias(ITEM))
-            kept_rows = rows_without_keys(rows_with_keys(self.ledger.table.read(), touched), new_rows.select(ROW_ID))
+            of_touched = rows_with_keys(self.ledger.table.read(around=touched), touched)
+            kept_rows = rows_without_keys(of_touched, new_rows.select(ROW_ID))
             # Each touched item also comes without a row, so that one with no rows left is set to zero.
             rows = kept_rows.unionByName(new_rows).unionByName(touched, allowMissingColumns=True)
             self.totals.upsert(_sales_totals(rows, ITEM))

@@ -1,5 +1,6 @@
 """Published results, keyed tables and scratch space, also when a write stops halfway."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_concurrently
 from shelfcast.plans.corrections import TrainingTable
 from shelfcast.plans.corrections_sql import MERGED_TRAINING_ROWS
+from shelfcast.sources import filesystem, keyed_table
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.literal import literal_table
 from shelfcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_folder, materialize, temporary_scratch
-from shelfcast.sources.store import Store
+from shelfcast.sources.store import POINTER, Store
 from shelfcast.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql
+from shelfcast.streaming.lookups import ItemSales
+from shelfcast.streaming.lookups_sql import CORRECTED_ITEM_LOOKUP
+from tests.support import assert_same_rows, final_plan, run_sql
 
 
 @pytest.fixture
@@ -48,6 +52,42 @@ def test_a_write_without_its_marker_does_not_count(spark, store):
     assert store.read_or_build(lambda: spark.range(7)).count() == 3
 
 
+@pytest.mark.parametrize("left_behind", ["v000001", ""])
+def test_the_pointer_names_the_version_in_force_but_is_not_relied_on(store, left_behind):
+    pointer = Path(store.path) / POINTER
+    for step in range(3):
+        store.publish(step=step)
+    assert pointer.read_text() == Path(store.current().path).name == "v000003"
+    filesystem.overwrite_text(store.spark, str(pointer), left_behind)
+    assert (store.current().notes, store.publish().number) == ({"step": 2}, 4)
+
+
+def test_the_fiftieth_batch_makes_no_more_file_system_calls_than_the_second(store, monkeypatch):
+    locate, calls = filesystem._locate, []
+    store.publish()
+    monkeypatch.setattr(filesystem, "_locate", lambda spark, path: calls[-1].append(path) or locate(spark, path))
+    monkeypatch.delattr(filesystem, "list_names")
+    for batch_id in range(50):
+        calls.append([])
+        assert store.publish(batch_id=batch_id) == store.current()
+    assert len(set(map(len, calls))) == 1
+
+
+def test_a_small_batch_of_corrections_reads_only_part_of_the_ledger(spark, store, sample_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_FOLDER", 200)
+    train, updates = (read_table(spark, sample_dir, name) for name in ("train_rows", "train_updates"))
+    sales = ItemSales.open(store, train)
+    for column in ("row_id", "item_identifier"):
+        asked = train.select(column).limit(1)
+        part = sales.ledger.table.read(around=asked)
+        assert part.join(asked, column).count() == train.join(asked, column).count()
+        assert part.count() < train.count() / 2
+        assert re.search(rf"PartitionFilters: \[.*{column}_bucket", final_plan(part))
+    sales.apply(updates.limit(2))
+    sales.apply(updates)
+    assert_same_rows(sales.read(), run_sql(CORRECTED_ITEM_LOOKUP, sample_dir))
+
+
 @pytest.mark.parametrize(("changed_share", "is_rewritten"), [(0.25, True), (100.0, False)])
 def test_a_keyed_table_keeps_the_last_write_of_each_key_through_compaction(spark, store, changed_share, is_rewritten):
     table, expected = KeyedTable(store, ["k"], max_change_sets=3, max_changed_share=changed_share), {}
