@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ROW_ID
-from shelfcast.functions.scalar import fold_of
+from shelfcast.functions.scalar import row_draw
 from shelfcast.operators.lookup import Lookup, attach
 
 # Fixed, because the folds depend on it. Large enough for a bucket of 10**12 rows to suit one task.
@@ -18,9 +18,19 @@ def fold_column(seed: int) -> str:
     return f"fold_{seed}"
 
 
+def with_fold_draws(df: DataFrame, seeds: Sequence[int], row_id: str = ROW_ID) -> DataFrame:
+    """Add the hashes behind ``assign_folds``, so that a stored table need not compute them on every read."""
+    return df.withColumns({f"{row_id}_draw_{seed}": row_draw(row_id, seed) for seed in seeds})
+
+
 def assign_folds(df: DataFrame, seeds: Sequence[int], n_folds: int, row_id: str = ROW_ID) -> DataFrame:
     """Add ``fold_<seed>`` for each seed, by hash. Sizes are nearly equal, and new rows move no old ones."""
-    return df.withColumns({fold_column(seed): fold_of(row_id, seed, n_folds) for seed in seeds})
+
+    def draw(seed: int) -> Column:
+        stored = f"{row_id}_draw_{seed}"
+        return F.col(stored) if stored in df.columns else row_draw(row_id, seed)
+
+    return df.withColumns({fold_column(seed): (draw(seed) % n_folds).cast("int") for seed in seeds})
 
 
 def balanced_folds(df: DataFrame, seeds: Sequence[int], n_folds: int, row_id: str = ROW_ID) -> DataFrame:

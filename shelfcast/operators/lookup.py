@@ -10,12 +10,14 @@ would put a whole group into one task. A lookup is written out and measured, and
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.aggregates import entry_for_fold
@@ -26,6 +28,8 @@ from shelfcast.sources.scratch import materialize, scratch_path
 
 BROADCAST_SETTING = "spark.shelfcast.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+# The lookups of one ``attach`` are all in memory at once. Together they may take this many times the limit for one.
+BROADCAST_BUDGET = 4
 
 # The size in memory of a row that holds nothing but the hash of a key.
 _HASH_ROW_BYTES = 16
@@ -43,12 +47,14 @@ class Lookup:
     keys: dict[str, Column]
     n_entries: int = 0
     n_bytes: int = 0
+    is_over_budget: bool = False
 
     @classmethod
     def store(cls, table: DataFrame, by: Keys) -> Lookup:
-        """Compute, store and measure a table."""
-        stored = materialize(table)
-        return cls(stored, key_columns(by), *stored.agg(_size(stored)).first()[0])
+        """Compute and store a table, and measure it on the way."""
+        sizes = Observation()
+        stored = materialize(table.observe(sizes, _size(table).alias("size")))
+        return cls(stored, key_columns(by), *sizes.get.get("size", ()))
 
     @classmethod
     def learn(cls, df: DataFrame, by: Keys, **aggregates: Column) -> Lookup:
@@ -69,7 +75,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table is within the session's limit for a broadcast."""
-        return self._may_broadcast(self.n_bytes)
+        return not self.is_over_budget and self._may_broadcast(self.n_bytes)
 
     def narrowed_to(self, df: DataFrame, n_rows: int) -> Lookup:
         """Only the entries that ``df`` may ask for, if that at least halves the table and takes just a scan of it."""
@@ -82,20 +88,25 @@ class Lookup:
         return n_bytes <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def store_by_key_name(melted: DataFrame, keys: Mapping[str, Keys], columns: Mapping[str, list]) -> dict[str, Lookup]:
+    """Write a table once, and make of the rows of each ``key_name`` a lookup with its own ``columns`` and ``keys``."""
+    spark, path, sizes = melted.sparkSession, scratch_path(melted.sparkSession), Observation()
+    is_of = {name: F.col(KEY_NAME) == name for name in keys}
+    measured = melted.observe(sizes, *(_size(melted.drop(KEY_NAME), is_of[name]).alias(name) for name in keys))
+    measured.write.partitionBy(KEY_NAME).parquet(path)
+    stored, found = spark.read.schema(melted.schema).parquet(path), sizes.get
+    return {
+        name: Lookup(stored.where(is_of[name]).select(columns[name]), key_columns(by), *found.get(name, ()))
+        for name, by in keys.items()
+    }
+
+
 def lookups_by_key_name(melted: DataFrame, keys: Keys) -> dict[str, Lookup]:
     """Split an aggregate over ``melt_keys`` into one lookup per key, in which column ``c`` is ``key_c``."""
-    spark, path = melted.sparkSession, scratch_path(melted.sparkSession)
-    melted.write.partitionBy(KEY_NAME).parquet(path)
-    stored = spark.read.schema(melted.schema).parquet(path)
-    sizes = dict(stored.groupBy(KEY_NAME).agg(_size(stored.drop(KEY_NAME))).collect())
     figures = [name for name in melted.columns if name not in (KEY_NAME, KEY_VALUE)]
-
-    def lookup(key: str, value: Column) -> Lookup:
-        table = stored.where(F.col(KEY_NAME) == key).select(KEY_VALUE, *figures)
-        names = [key, *(f"{key}_{figure}" for figure in figures)]
-        return Lookup(table.toDF(*names), {key: value.cast("string")}, *sizes.get(key, ()))
-
-    return {key: lookup(key, value) for key, value in key_columns(keys).items()}
+    texts = {key: {key: value.cast("string")} for key, value in key_columns(keys).items()}
+    columns = {key: [F.col(KEY_VALUE).alias(key), *(F.col(c).alias(f"{key}_{c}") for c in figures)] for key in texts}
+    return store_by_key_name(melted, texts, columns)
 
 
 def attach(df: DataFrame, *lookups: Lookup, fold: str | None = None) -> DataFrame:
@@ -104,6 +115,7 @@ def attach(df: DataFrame, *lookups: Lookup, fold: str | None = None) -> DataFram
     Given the rows' ``fold`` column, each row keeps only its own entry of any ``per_held_out_fold`` array.
     To keep the shuffled rows narrow, large lookups are joined first, those with the fewest columns ahead.
     """
+    lookups = _within_budget(lookups)
     small = [lookup for lookup in lookups if lookup.is_small]
     large = sorted((lookup for lookup in lookups if lookup not in small), key=lambda lookup: len(lookup.table.columns))
     joined = _attach_large(df, large, fold) if large else df
@@ -126,6 +138,13 @@ def rows_with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     return attach(df, wanted).where("_is_wanted").drop("_is_wanted")
 
 
+def _within_budget(lookups: tuple[Lookup, ...]) -> tuple[Lookup, ...]:
+    """The lookups, with the largest ruled out for a broadcast until the others fit ``BROADCAST_BUDGET``."""
+    by_size = sorted(lookups, key=lambda lookup: lookup.n_bytes)
+    shares = dict(zip(by_size, accumulate(lookup.n_bytes // BROADCAST_BUDGET for lookup in by_size)))
+    return tuple(replace(lookup, is_over_budget=not lookup._may_broadcast(shares[lookup])) for lookup in lookups)
+
+
 def _attach_large(df: DataFrame, lookups: list[Lookup], fold: str | None) -> DataFrame:
     """The keys are all examined on ``df`` itself, so that no join is run just to prepare the next."""
     n_rows = df.count()
@@ -152,7 +171,7 @@ def _own_entries(df: DataFrame, attached: list[Lookup], fold: str | None) -> Dat
     return df.withColumns({name: entry_for_fold(name, fold) for name in arrays}) if fold and arrays else df
 
 
-def _size(table: DataFrame) -> Column:
+def _size(table: DataFrame, where: Column | None = None) -> Column:
     """An aggregate for the number of rows and their bytes in memory: 8 a value, plus text and array contents."""
 
     def width(path: str, data_type: DataType) -> str:
@@ -160,7 +179,11 @@ def _size(table: DataFrame) -> Column:
             return " + ".join(["16", *(width(f"{path}.`{field.name}`", field.dataType) for field in data_type)])
         if isinstance(data_type, ArrayType):
             return f"24 + 8 * coalesce(array_size({path}), 0)"
+        if isinstance(data_type, MapType):
+            entry = f"{width('entry.key', data_type.keyType)} + {width('entry.value', data_type.valueType)}"
+            return f"24 + coalesce(aggregate(map_entries({path}), 0, (so_far, entry) -> so_far + {entry}), 0)"
         return f"16 + coalesce(octet_length({path}), 0)" if isinstance(data_type, StringType) else "8"
 
     row_width = " + ".join(width(f"`{field.name}`", field.dataType) for field in table.schema)
-    return F.expr(f"struct(count(*), coalesce(sum(8 + {row_width}), 0))")
+    n_bytes = F.expr(f"8 + {row_width}") if where is None else F.when(where, F.expr(f"8 + {row_width}"))
+    return F.struct(F.count(n_bytes), F.coalesce(F.sum(n_bytes), F.lit(0)))

@@ -48,9 +48,9 @@ def column_quantiles(df: DataFrame, cols: Sequence[str], q: float) -> dict[str,
     return dict.fromkeys(cols) | settled | _quantiles_within(df, unsettled)
 
 
-def melt_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def melt_numbers(df: DataFrame, cols: Sequence[str], *keep: str) -> DataFrame:
     """Every ``value`` of the columns, with the number of its ``column``, for one narrow aggregate to cover."""
-    melted = df.select(F.posexplode(F.array(*cols).cast("array<double>")).alias("column", "value"))
+    melted = df.select(*keep, F.posexplode(F.array(*cols).cast("array<double>")).alias("column", "value"))
     return melted.withColumn("value", nan_to_null("value"))
 
 
@@ -96,13 +96,15 @@ def _quantiles(df: DataFrame, value: Column, by: Keys, position: Position, count
     keys = key_columns(by)
     values = aggregate_by(df, {**keys, "_value": value.cast("double")}, **counts)
     numbered = with_running_totals(values, list(keys), ["_value"], list(counts))
-    quantiles = {count: _interpolate(count, position(F.col(f"{count}_total"))) for count in counts}
+    quantiles = {count: interpolated("_value", count, position(F.col(f"{count}_total"))) for count in counts}
     return numbered.groupBy(*keys).agg(*named(quantiles))
 
 
-def _interpolate(count: str, position: Column) -> Column:
+def interpolated(value: str, count: str, position: Column) -> Column:
+    """An aggregate over distinct values with running totals of their ``count``: the value at a position among all."""
+
     def value_at(index: Column) -> Column:
-        return F.max(F.when((F.col(count) > 0) & (F.col(f"{count}_before") <= index), F.col("_value")))
+        return F.max(F.when((F.col(count) > 0) & (F.col(f"{count}_before") <= index), F.col(value)))
 
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))

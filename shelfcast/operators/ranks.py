@@ -5,7 +5,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
@@ -21,8 +21,12 @@ def percentile_lookup(df: DataFrame, col: str, by: Keys, name: str) -> Lookup:
     group = key_columns(by)
     keys = {**group, col: F.col(col)}
     values = with_running_totals(aggregate_by(df, keys, _ties=F.count("*")), list(group), [col], ["_ties"])
-    mean_rank = F.col("_ties_before") + (F.col("_ties") + 1) / 2
-    return Lookup.store(values.select(*keys, (mean_rank / F.col("_ties_total")).alias(name)), keys)
+    return Lookup.store(values.select(*keys, mean_rank_share("_ties").alias(name)), keys)
+
+
+def mean_rank_share(count: str) -> Column:
+    """The percentile rank of a value that has running totals of its ``count``."""
+    return (F.col(f"{count}_before") + (F.col(count) + 1) / 2) / F.col(f"{count}_total")
 
 
 def percentile_rank(df: DataFrame, col: str, **groupings: Keys) -> DataFrame:

@@ -7,34 +7,59 @@ joined once with each lookup, and are shuffled only for those that are too large
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FOLD, IS_TRAIN, LABEL, ROW_KEY
-from shelfcast.concurrency import map_concurrently, run_concurrently
-from shelfcast.functions.scalar import ratio
-from shelfcast.functions.sketches import rank_sketch, sketched_rank
-from shelfcast.operators import encoding
-from shelfcast.operators.groupstats import global_mean, group_mean
-from shelfcast.operators.keys import Keys, aggregate_by, cross_keys
+from shelfcast.functions.aggregates import entry_for_fold
+from shelfcast.functions.scalar import named, quoted, ratio
+from shelfcast.functions.sketches import approx_distinct, sketched_rank
+from shelfcast.operators.encoding import held_out_encodings
+from shelfcast.operators.keys import cross_keys
 from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.operators.quantiles import group_quantile
-from shelfcast.operators.ranks import percentile_lookup
 from shelfcast.operators.rows import across_cores, fill_scalar, interactions
 from shelfcast.operators.scaling import standardize
-from shelfcast.operators.target_stats import target_moments
 from shelfcast.plans import definitions, recipe
-from shelfcast.plans.recipe import CATEGORY, ITEM, OUTLET, OUTLET_TYPE, PRICE, SALES, VISIBILITY
-from shelfcast.plans.repair import commonest_sizes, repair_from_item, repair_size
+from shelfcast.plans.feature_lookups import (
+    COMMONEST_SIZE,
+    ITEM_PAIR,
+    ITEM_PAIR_ENCODINGS,
+    PRICE_SKETCH_POINTS,
+    learn_lookups,
+)
+from shelfcast.plans.recipe import ITEM, OUTLET, OUTLET_TYPE, PRICE, SALES, VISIBILITY
+from shelfcast.plans.repair import repair_size
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store
+from shelfcast.sources.tables import LABELLED_RECORD
 
-# A later batch has prices that its group never had. They are ranked among this many of the group's quantiles.
-PRICE_SKETCH_POINTS = 31
+_LEADING_COLUMNS = (*ROW_KEY, ITEM, OUTLET, LABEL)
 
-_COMMONEST_SIZE = "commonest_size"
+
+@dataclass(frozen=True)
+class FeatureSpec:
+    """The ``further`` numeric input columns that join the 56 features as they are."""
+
+    further: tuple[str, ...] = ()
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """All features in order. A further column whose name is taken gets underscores after it."""
+        names = list(recipe.FEATURE_NAMES)
+        for name in self.further:
+            while name.lower() in map(str.lower, (*_LEADING_COLUMNS, *names)):
+                name += "_"
+            names.append(name)
+        return tuple(names)
+
+    @property
+    def further_names(self) -> tuple[str, ...]:
+        """What the further columns are called in the feature table."""
+        return self.names[len(recipe.FEATURE_NAMES) :]
+
+
+STANDARD = FeatureSpec()
 
 
 @dataclass(frozen=True)
@@ -46,54 +71,41 @@ class FeatureModel:
 
     @classmethod
     def fit(cls, prepared: DataFrame, for_later_batches: bool = False) -> FeatureModel:
-        """Learn from rows that went through ``prepare``. They are read many times, so they should be stored.
+        """Learn from rows that went through ``prepare``. They are read several times, so they should be stored.
 
         Unless the model is ``for_later_batches``, it leaves out what only other rows would ask for.
         """
-        prior = global_mean(prepared, SALES)
-        encodings = encoding.held_out_encodings(SALES, FOLD, recipe.N_FOLDS, prior, recipe.SMOOTHING)
-        pairs = cross_keys(recipe.ENCODED_PAIRS)
-        by_column, by_pair, *by_price = run_concurrently(
-            lambda: _column_lookups(prepared, encodings, for_later_batches),
-            lambda: encoding.held_out_lookups(prepared, pairs, SALES, FOLD, encodings, for_later_batches),
-            *(partial(percentile_lookup, prepared, PRICE, group, name) for name, group in recipe.PRICE_RANKS.items()),
-        )
-        return cls(prior, by_column | by_pair | dict(zip(recipe.PRICE_RANKS, by_price)))
-
-    @staticmethod
-    def lookup_keys() -> dict[str, Keys]:
-        """What each lookup is joined on."""
-        return {
-            _COMMONEST_SIZE: OUTLET_TYPE,
-            **{key: key for key in (*recipe.CODED_KEYS, *recipe.ENCODED_KEYS)},
-            **{name: {name: key} for name, key in cross_keys(recipe.ENCODED_PAIRS).items()},
-            **{name: [group, PRICE] for name, group in recipe.PRICE_RANKS.items()},
-        }
+        prior, n_outlet_types = prepared.agg(F.avg(SALES), approx_distinct(OUTLET_TYPE)).first()
+        encodings = held_out_encodings(SALES, FOLD, recipe.N_FOLDS, prior, recipe.SMOOTHING)
+        return cls(prior, learn_lookups(prepared, encodings, n_outlet_types, for_later_batches))
 
-    def transform(self, prepared: DataFrame) -> DataFrame:
-        """Each row's key, identifiers, label and 56 features."""
+    def transform(self, prepared: DataFrame, *keep: str) -> DataFrame:
+        """Each row's key, identifiers, label and 56 features, and then the columns to ``keep``."""
         lookups = dict(self.lookups)
-        sized = repair_size(prepared, lookups.pop(_COMMONEST_SIZE))
+        sized = repair_size(prepared, lookups.pop(COMMONEST_SIZE))
         rows = attach(sized, *lookups.values(), fold=FOLD).withColumns(definitions.item_repairs())
+        if ITEM_PAIR not in lookups:
+            of_pair = F.try_element_at(ITEM_PAIR_ENCODINGS, cross_keys(recipe.ENCODED_PAIRS)[ITEM_PAIR])
+            rows = rows.withColumn(f"{ITEM_PAIR}_te", entry_for_fold(of_pair, FOLD))
         rows = fill_scalar(rows, recipe.SALES_STATISTICS, self.prior, where=~F.col(IS_TRAIN))
         rows = fill_scalar(rows, recipe.ENCODINGS, self.prior)
 
-        ranks_of_new_prices = {
-            name: F.coalesce(name, sketched_rank(PRICE, f"{name}_sketch", PRICE_SKETCH_POINTS))
+        sketched_ranks = {
+            name: sketched_rank(PRICE, f"{name}_sketch", PRICE_SKETCH_POINTS)
             for name in recipe.PRICE_RANKS
-            if f"{name}_sketch" in rows.columns
+            if name not in lookups
         }
         derived = {
             **definitions.outlet_flags(),
             **definitions.price_transforms(),
-            **ranks_of_new_prices,
+            **sketched_ranks,
             "item_visibility_meanratio": ratio(VISIBILITY, "mean_visibility"),
             "visibility_vs_outlet": ratio(VISIBILITY, "outlet_mean_visibility"),
             "item_mrp_vs_category": ratio(PRICE, "category_mean_mrp"),
         }
         rows = definitions.with_label(interactions(rows.withColumns(derived), recipe.INTERACTIONS))
         features = (f"CAST({name} AS DOUBLE) AS {name}" for name in recipe.FEATURE_NAMES)
-        return rows.selectExpr(*ROW_KEY, ITEM, OUTLET, LABEL, *features)
+        return rows.selectExpr(*_LEADING_COLUMNS, *features, *keep)
 
 
 def prepare(rows: DataFrame) -> DataFrame:
@@ -101,10 +113,11 @@ def prepare(rows: DataFrame) -> DataFrame:
     return definitions.with_encoding_fold(definitions.with_category(rows))
 
 
-def feature_table(rows: DataFrame) -> DataFrame:
+def feature_table(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The features of training and scoring rows, learned from those same rows."""
-    prepared = materialize(prepare(across_cores(rows)))
-    return FeatureModel.fit(prepared).transform(prepared)
+    further = {f"_further_{place}": F.col(quoted(name)) for place, name in enumerate(spec.further)}
+    prepared = materialize(prepare(across_cores(rows.select(*ROW_KEY, *LABELLED_RECORD.names, *named(further)))))
+    return FeatureModel.fit(prepared).transform(prepared, *further).toDF(*_LEADING_COLUMNS, *spec.names)
 
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,46 +128,3 @@ def build_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 56 features, median-filled and standardised as in the training rows, beside the plain label."""
     return standardize(build_features(spark, data_dir).drop(ITEM, OUTLET), recipe.FEATURE_NAMES, IS_TRAIN)
-
-
-def _column_lookups(rows: DataFrame, encodings: Column, for_later_batches: bool) -> dict[str, Lookup]:
-    """The lookups that are keyed by a single column, each with all that is known about that column's values."""
-    aggregates = _plain_aggregates(encodings, for_later_batches)
-    tables = {key: [aggregate_by(rows, key, **figures)] for key, figures in aggregates.items()}
-    # A distinct count would drag all other aggregates of the item through its extra shuffle.
-    item_tables = [*tables.pop(ITEM), aggregate_by(rows, ITEM, item_outlet_spread=F.count_distinct(OUTLET))]
-    items, (sizes, codes), outlet_medians = run_concurrently(
-        lambda: _merged_lookup(ITEM, item_tables),
-        lambda: _sizes_and_codes(rows),
-        lambda: group_quantile(rows, SALES, OUTLET, 0.5, "outlet_sales_median"),
-    )
-
-    # The other keys had to wait: their figures join their codes, and the outlets need repaired visibilities.
-    outlet_visibility = group_mean(repair_from_item(rows, items), VISIBILITY, OUTLET, "outlet_mean_visibility")
-    tables[OUTLET] += [outlet_medians, outlet_visibility]
-    merged = map_concurrently(lambda key: _merged_lookup(key, [codes[key].table, *tables[key]]), tables)
-    return {_COMMONEST_SIZE: sizes, ITEM: items} | codes | dict(zip(tables, merged))
-
-
-def _plain_aggregates(encodings: Column, for_later_batches: bool) -> dict[str, dict[str, Column]]:
-    """By key, the figures that a single aggregation of the prepared rows gives."""
-    aggregates = {key: {f"{key}_te": encodings} for key in recipe.ENCODED_KEYS}
-    for key in recipe.COUNTED_KEYS:
-        aggregates[key][f"{key}_count"] = F.count("*")
-    aggregates[ITEM] |= definitions.item_means() | target_moments(SALES, "item_sales")
-    aggregates[OUTLET] |= definitions.outlet_range() | target_moments(SALES, "outlet_sales")
-    aggregates[CATEGORY]["category_mean_mrp"] = F.avg(PRICE)
-    if for_later_batches:
-        for name, group in recipe.PRICE_RANKS.items():
-            aggregates[group][f"{name}_sketch"] = rank_sketch(PRICE, PRICE_SKETCH_POINTS)
-    return aggregates
-
-
-def _merged_lookup(key: str, parts: list[DataFrame]) -> Lookup:
-    """One lookup from several tables on the same key, of which the first has every value."""
-    return Lookup.store(reduce(lambda merged, part: merged.join(part, key, "left"), parts), key)
-
-
-def _sizes_and_codes(rows: DataFrame) -> tuple[Lookup, dict[str, Lookup]]:
-    sizes = commonest_sizes(rows)
-    return sizes, encoding.label_codes(repair_size(rows, sizes), recipe.CODED_KEYS)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookup import BROADCAST_SETTING, Lookup, attach
+from shelfcast.operators.lookup import BROADCAST_BUDGET, BROADCAST_SETTING, Lookup, attach
 from tests.support import assert_same_rows, final_plan, session_settings
 
 N_ROWS = 30_000
@@ -50,6 +50,13 @@ def test_few_rows_meet_a_large_lookup_without_any_shuffle(spark):
     assert_same_rows(joined, attach(batch, lookup))
 
 
+def test_lookups_that_are_each_small_are_broadcast_only_within_a_common_budget(spark, as_if_large):
+    rows = rows_with_hot_key(spark, "hot")
+    lookups = [Lookup.learn(rows, "k", **{f"n{index}": F.count("*")}) for index in range(BROADCAST_BUDGET + 1)]
+    with session_settings(spark, {BROADCAST_SETTING: str(lookups[0].n_bytes)}):
+        assert final_plan(attach(rows, *lookups)).count("SortMergeJoin") == 1
+
+
 def test_an_empty_lookup_and_empty_rows(spark, as_if_large):
     rows = rows_with_hot_key(spark, "hot")
     assert attach(rows, Lookup.learn(rows.limit(0), "k", n=F.count("*"))).where("n IS NULL").count() == N_ROWS

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from shelfcast.plans import audit, blending, feature_groups, repair, validation
+from shelfcast.plans import audit, blending, feature_groups, feature_lookups, repair, validation
 from shelfcast.plans.corrections import TrainingTable
 from shelfcast.plans.definitions import all_rows
 from shelfcast.plans.features import feature_table
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_table
-from tests.support import final_plan, session_settings
+from tests.support import assert_same_rows, final_plan, session_settings
 
 
 def n_shuffles(plan: str) -> int:
@@ -47,6 +47,26 @@ def test_with_small_lookups_all_features_are_added_in_one_pass_without_python(sp
     assert not re.search("Window|NestedLoop|Cartesian|Python|Arrow", plan)
 
 
+def test_the_feature_table_takes_few_jobs(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "feature_table")
+    try:
+        feature_table(all_rows(spark, sample_dir)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("feature_table")) <= 60
+
+
+def test_item_and_outlet_type_encodings_need_no_join_of_their_own(spark, awkward_dir, as_if_large, monkeypatch):
+    carried = feature_table(all_rows(spark, awkward_dir))
+    monkeypatch.setattr(feature_lookups, "MAX_CARRIED_OUTLET_TYPES", 0)
+    apart = feature_table(all_rows(spark, awkward_dir))
+    plans = [final_plan(table) for table in (carried, apart)]
+    assert plans[0].count("SortMergeJoin") == plans[1].count("SortMergeJoin") - 1
+    assert re.search(r"SortMergeJoin .*_key_item_identifier#.*_salt", plans[0])
+    assert_same_rows(carried, apart)
+
+
 def test_rows_are_ranked_without_a_window_over_them(spark, sample_dir, as_if_large):
     assert "Window" not in final_plan(feature_groups.price_percentile_rank(spark, sample_dir))
 
