@@ -5,7 +5,19 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from shelfcast.plans import blending, corrections, csv_deliveries, ensemble, features, repair, saved_model, training
+from shelfcast.plans import (
+    blending,
+    corrections,
+    csv_deliveries,
+    diagnostics,
+    ensemble,
+    features,
+    further_columns,
+    promotion,
+    repair,
+    saved_model,
+    training,
+)
 from shelfcast.plans.settings import FULL, QUICK
 from shelfcast.session import start_session
 from shelfcast.streaming import lookups, monitoring, scoring
@@ -14,6 +26,7 @@ from shelfcast.streaming.runner import CATCH_UP, Pace
 COMMANDS: dict[str, tuple[Callable, str]] = {
     "predict": (ensemble.predict_ensemble, "run the whole forecast from tables to a prediction table"),
     "predict-csv": (csv_deliveries.predict_from_csv_files, "run the whole forecast from CSV files to CSV files"),
+    "predict-wide-csv": (further_columns.predict_with_extra_columns, "the same, using further numeric columns too"),
     "baseline-csv": (csv_deliveries.baseline_from_csv, "forecast by category and outlet type alone, from CSV files"),
     "load-csv": (csv_deliveries.load_csv_files, "load CSV files into a typed table and quarantine malformed lines"),
     "repair": (repair.repair_rows, "write the rows with gaps filled and spellings unified"),
@@ -22,6 +35,10 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "train": (training.train_base_models, "cross-validate the five learners and report their errors"),
     "evaluate": (ensemble.holdout_evaluation, "measure the whole forecast on withheld training rows"),
     "blend": (blending.blend_and_publish, "blend a log of fold predictions and deliver the result as CSV"),
+    "intervals": (blending.prediction_intervals, "blend a log of fold predictions and give each result a range"),
+    "importance": (diagnostics.feature_importance, "rank the features by the error that shuffling each adds"),
+    "drift": (diagnostics.feature_drift_report, "compare each feature between training and scoring rows"),
+    "retrain": (promotion.retrain_and_promote, "retrain on the corrected rows and keep the better model"),
     "fit": (saved_model.fit_model, "fit a model on the training table and save it"),
     "score": (saved_model.score_batch, "score the scoring table with a saved model"),
     "merge-updates": (corrections.upsert_training_rows, "merge late and corrected rows into a stored training table"),
@@ -39,6 +56,7 @@ OPTIONS = {
     "score_path": ("--score", {"required": True, "help": "unlabelled CSV file, or folder of such files"}),
     "model_dir": ("--model", {"required": True, "help": "folder of the saved model"}),
     "output_dir": ("--output", {"required": True, "help": "folder for the results; give it again to resume"}),
+    "multiline": ("--multiline", {"action": "store_true", "help": "let quoted fields hold line breaks"}),
     "settings": (
         "--quick",
         {"action": "store_const", "const": QUICK, "default": FULL, "help": "train just enough to try the job out"},

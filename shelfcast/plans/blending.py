@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import IS_TRAIN, LABEL, MODEL, PREDICTION, ROW_ID, SEED
+from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.aggregates import is_constant
 from shelfcast.functions.scalar import inverse_log_transform, named, ratio
 from shelfcast.operators import blending, metrics, predictions
+from shelfcast.operators.quantiles import column_quantiles
 from shelfcast.plans.definitions import with_label
 from shelfcast.plans.recipe import DELIVERY_HEADINGS, ITEM, N_FOLDS, OUTLET, PREDICTED_SALES, SALES, SEEDS
 from shelfcast.plans.second_level import SecondLevel, fit_ensemble
@@ -163,6 +165,28 @@ def blend_and_publish(
     return scored.select(ROW_ID, ITEM, OUTLET, "ridge_log", "weighted_log", PREDICTED_SALES)
 
 
+def prediction_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Sequence[str] = MODELS,
+    quantiles: tuple[float, float] = (0.05, 0.95),
+) -> DataFrame:
+    """Write each scoring row's predicted sales with a range, from the ``quantiles`` of the blend's training errors."""
+
+    def with_ranges() -> DataFrame:
+        stack = materialize(stack_predictions(spark, data_dir, models))
+        second_level = SecondLevel.fit(stack, models)
+        blended, mix = second_level.transform(stack), F.col("log_prediction")
+        residuals = blended.select((F.col(LABEL) - mix).alias("residual"))
+        shifts = map_concurrently(lambda q: column_quantiles(residuals, ["residual"], q)["residual"], quantiles)
+        lower, upper = (blending.finalize_predictions(mix + shift, second_level.cap) for shift in shifts)
+        bounds = named({"lower_sales": lower, "upper_sales": upper})
+        return blended.where(~F.col(IS_TRAIN)).select(ROW_ID, ITEM, OUTLET, PREDICTED_SALES, *bounds)
+
+    return (Store.at(spark, output_dir) / "intervals").build(with_ranges)
+
+
 def write_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = MODELS[0]
 ) -> DataFrame:
