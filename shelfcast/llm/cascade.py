@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.expressions import let
+
 
 @dataclass(frozen=True, eq=False)
 class Rule:
@@ -38,8 +40,11 @@ def profile_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[RuleProfile]
     def means(trial: Column) -> Column:
         return F.array(F.avg(trial["rejected"].eqNullSafe(True).cast("int")), F.avg(trial["ended"] - trial["began"]))
 
-    timed = [F.struct(clock("began"), rule.rejects.alias("rejected"), clock("ended")) for rule in rules]
-    trials = sample.select(F.array(*timed).alias("trials"))
+    def timed(rule: Rule) -> Column:
+        # Inside a lambda, work that rules have in common is not moved ahead of the clock.
+        return F.struct(clock("began"), let(F.lit(0), lambda _: rule.rejects).alias("rejected"), clock("ended"))
+
+    trials = sample.select(F.array(*map(timed, rules)).alias("trials"))
     figures = trials.agg(F.count("*"), *(means(F.col("trials")[place]) for place in range(len(rules)))).first()
     return [RuleProfile(rule, rate or 0.0, time or 0.0) for rule, (rate, time) in zip(rules, figures[1:])]
 
