@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         progress = Observation()
         watched = joined.observe(progress, F.count_if(~is_to_parent | F.isnotnull("above_root")).alias("n_moved"))
         links = materialize(watched.select(_downwards(*ends))).where("node > root")
-        if not progress.get.get("n_moved"):
+        if not progress.get["n_moved"]:
             return parents.toDF("node", "root")
 
 

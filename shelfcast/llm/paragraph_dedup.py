@@ -1,35 +1,39 @@
-"""Removal of repeated lines or paragraphs by their digests."""
+"""Removal of repeated paragraphs, lines and parts of lines by their digests."""
 
 import re
 import string
 import unicodedata
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import in_slices
-from shelfcast.llm.corpus import KEY, KEY_TYPE, keyed_texts, later_occurrences
+from shelfcast.llm.corpus import KEY, keyed_texts, later_occurrences
 from shelfcast.llm.spans import cut_out
 from shelfcast.sources.scratch import materialize
 
-# What ends a unit. Blank lines belong to the unit before them.
-SEPARATORS = {"line": re.compile(r"\n(?:[^\S\n]*+\n)*+"), "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++")}
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# What ends a unit. Blank lines belong to the unit before them. A clause ends with its line, or at a punctuation
+# mark that is the first in 16 characters, so that where it ends depends on nothing further back.
+_LINE_END = r"\n(?:[^\S\n]*+\n)*+"
+_MARKS = ".!?,;:。！？，"
+SEPARATORS = {
+    "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++"),
+    "line": re.compile(_LINE_END),
+    "clause": re.compile(rf"[{_MARKS}](?<=[^{_MARKS}\n]{{16}}.)(?:[^\w\s]*+\s++|(?<![ -~]))|{_LINE_END}"),
+}
+_DISREGARDED = (string.punctuation + " \t\v\f\r").encode()
 
 
 def remove_repeated_units(
-    docs: DataFrame, *, unit: str = "line", min_words: int = 25, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, unit: str = "clause", min_words: int = 25, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep the earliest occurrence of each ``"line"`` or ``"paragraph"`` in the corpus, and cut the others.
+    """Keep the earliest occurrence of each ``"paragraph"``, ``"line"`` or ``"clause"``, and cut the others.
 
-    Units are compared by a 128-bit digest of their ``normalised`` form. The earliest is that in the document
-    of lowest id, and there the topmost. Consecutive repeated units are cut together, with their line breaks,
-    if they have ``min_words`` words between them. That spares short lines that recur by chance; 0 spares none.
+    Clauses are lines that are cut further at punctuation. They also reveal a passage that was pasted into the
+    middle of a line, which whole lines cannot. Units are compared by a 64-bit digest of their ``normalised`` form.
+    The earliest is that in the document of lowest id, and there the topmost. Consecutive repeated units are cut
+    together if they have ``min_words`` words between them. That spares short ones that recur by chance.
 
     Every row comes back with the remaining text, ``removed_spans`` (code points of the original, end exclusive)
     and ``n_removed_chars``, which replace input columns of those names. Null and empty texts come back
@@ -38,31 +42,27 @@ def remove_repeated_units(
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")
-    unit_starts = partial(_unit_starts, SEPARATORS[unit])
+    separator = SEPARATORS[unit]
 
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            units = [
-                (row, number, xxhash.xxh3_128_digest(normalised(text[start:end])))
-                for row, text in enumerate(batch["text"].to_pylist())
-                if text
-                for number, (start, end) in enumerate(pairwise([*unit_starts(text), len(text)]))
-            ]
-            if units:
-                rows, numbers, digested = map(list, zip(*units))
-                columns = [batch[KEY].take(rows), pa.array(numbers, pa.int32()), pa.array(digested, pa.binary())]
-                yield pa.record_batch(columns, names=[KEY, "first", "digest"])
+    def unit_starts(text: str) -> list[int]:
+        return [0, *(found.end() for found in separator.finditer(text))]
 
-    texts = keyed_texts(docs, id_col, text_col)
-    units = materialize(texts.mapInArrow(digests, f"{KEY} {KEY_TYPE}, first int, digest binary"))
+    @F.arrow_udf("array<bigint>")
+    def digests(texts: pa.Array) -> pa.Array:
+        unsigned = [_digests(separator.split(text)) if text else [] for text in texts.to_pylist()]
+        return pa.array(unsigned, pa.list_(pa.uint64())).view(pa.list_(pa.int64()))
+
+    digested = materialize(keyed_texts(docs, id_col, text_col).select(KEY, digests("text").alias("digests")))
+    units = digested.select(KEY, F.posexplode("digests").alias("first", "digest"))
     repeats = later_occurrences(units, ["digest"], "first").withColumn("end", F.col("first") + 1)
     return cut_out(docs, repeats, unit_starts, id_col=id_col, text_col=text_col, min_words=min_words)
 
 
-def normalised(unit: str) -> bytes:
-    """The unit in UTF-8, without regard to case, Unicode compatibility forms, spacing and ASCII punctuation."""
-    return b" ".join(unicodedata.normalize("NFKC", unit).casefold().encode().translate(_PUNCTUATION_TO_SPACE).split())
+def normalised(lines: str) -> list[bytes]:
+    """Each line in UTF-8, without regard to case, Unicode compatibility forms, spacing and ASCII punctuation."""
+    return unicodedata.normalize("NFKC", lines).casefold().encode().translate(None, _DISREGARDED).split(b"\n")
 
 
-def _unit_starts(separator: re.Pattern, text: str) -> list[int]:
-    return [0, *(found.end() for found in separator.finditer(text) if found.end() < len(text))]
+def _digests(units: list[str]) -> list[int]:
+    """Normalising a text's units together, one to a line, is several times faster than one by one."""
+    return list(map(xxhash.xxh3_64_intdigest, normalised("\n".join([unit.replace("\n", " ") for unit in units]))))

@@ -9,7 +9,7 @@ from shelfcast.llm import queries, queries_sql
 from shelfcast.llm.boilerplate import remove_boilerplate_lines
 from shelfcast.llm.corpus import read_documents
 from shelfcast.llm.expressions import host_of
-from shelfcast.llm.paragraph_dedup import normalised, remove_repeated_units
+from shelfcast.llm.paragraph_dedup import remove_repeated_units
 from shelfcast.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.support import WORD, prose, run_sql, table
 from tests.support import assert_same_rows, final_plan
@@ -70,9 +70,9 @@ def test_only_the_earliest_occurrence_of_each_line_stays(spark, as_if_large):
     seen, expected = set(), dict.fromkeys(range(60), "")
     for doc_id, text in rows:
         for line in text.splitlines(keepends=True):
-            expected[doc_id] += "" if normalised(line) in seen else line
-            seen.add(normalised(line))
-    assert remaining_texts(remove_repeated_units(table(spark, rows), min_words=0), rows) == expected
+            expected[doc_id] += "" if line.strip().casefold() in seen else line
+            seen.add(line.strip().casefold())
+    assert remaining_texts(remove_repeated_units(table(spark, rows), unit="line", min_words=0), rows) == expected
 
 
 def test_short_repeated_lines_go_only_as_part_of_a_longer_run(spark):
@@ -81,6 +81,14 @@ def test_short_repeated_lines_go_only_as_part_of_a_longer_run(spark):
     assert remains == {**dict(rows), 3: "😀 own\nend"}
 
 
+@pytest.mark.parametrize("mark", [", ", '." ', "。"])
+def test_clauses_reveal_a_passage_in_the_middle_of_a_line(spark, mark):
+    first, *inner, last = (prose(seed, 10) for seed in range(6))
+    rows = [(i, f"left{i} {mark.join([first, *inner, last])} right{i}") for i in range(3)]
+    remains = {i: f"left{i} {first}{mark}{last} right{i}" if i else text for i, text in rows}
+    assert remaining_texts(remove_repeated_units(table(spark, rows)), rows) == remains
+
+
 def test_paragraphs_are_compared_across_their_line_breaks(spark):
     rows = [(1, "a b\nc\n\nd"), (2, "d\ne\n \na\nb c")]
     found = remove_repeated_units(table(spark, rows), unit="paragraph", min_words=0)
