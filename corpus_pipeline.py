@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 but the last return the columns that they were given, whatever those are called. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shelfcast.llm.language import UNDETERMINED, identify_languages
 from shelfcast.llm.mixing import resample
 from shelfcast.llm.near_dedup import drop_near_duplicates
 from shelfcast.llm.queries import MIX, language_model_of, packing_manifest
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.store import Store
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -60,9 +62,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the checkpoint folder and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last result.
+
+    Each result is written as Parquet under its stage's name, in ``output_dir`` or else in the checkpoint folder,
+    and read again. A stage's intermediate tables are freed as soon as it has ended.
+    """
+    docs, store = read_documents(spark, sf_dir), Store.at(spark, output_dir)
+    for name, stage in STAGES:
+        docs = (store / name).build(partial(stage, spark, docs, sf_dir))
     return docs
