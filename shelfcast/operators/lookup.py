@@ -54,7 +54,7 @@ class Lookup:
         """Compute and store a table, and measure it on the way."""
         sizes = Observation()
         stored = materialize(table.observe(sizes, _size(table).alias("size")))
-        return cls(stored, key_columns(by), *sizes.get.get("size", ()))
+        return cls(stored, key_columns(by), *sizes.get["size"])
 
     @classmethod
     def learn(cls, df: DataFrame, by: Keys, **aggregates: Column) -> Lookup:
@@ -96,7 +96,7 @@ def store_by_key_name(melted: DataFrame, keys: Mapping[str, Keys], columns: Mapp
     measured.write.partitionBy(KEY_NAME).parquet(path)
     stored, found = spark.read.schema(melted.schema).parquet(path), sizes.get
     return {
-        name: Lookup(stored.where(is_of[name]).select(columns[name]), key_columns(by), *found.get(name, ()))
+        name: Lookup(stored.where(is_of[name]).select(columns[name]), key_columns(by), *found[name])
         for name, by in keys.items()
     }
 
