@@ -1,7 +1,6 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
-import struct
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,50 +11,69 @@ from shelfcast.llm.words import CodedWords
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_WORDS = 400_000
+_MAX_REMEMBERED = 500_000
 _MAX_REMEMBERED_LENGTH = 32
-_ENCODED_AT_ONCE = 2048
-_PROBE_WORDS = ("It's", "a", "probe,", "of", "the", "12", "3", "ΟΔΟΣ", "e", "́é", "漢字", "!", "?", "'s", "x")
+_STEMS_AT_ONCE = 256
+# A word's opening run of Latin or Cyrillic letters, if ASCII punctuation, a digit or nothing follows, and its rest.
+# İ is not among the letters, because its lower case ends in a combining mark.
+_STEM_AND_TAIL = r"(?s)^(?:(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ɏА-я]+)(?P<tail>(?:[!-@].*)?)|(?P<other>.*))$"
+_PROBE_WORDS = ("It's", "A", "Probe,", "of", "THE", "x12", "3", "ΟΔΟΣ", "e", "́é", "漢字", "Éte!?", "'s", "да...")
 
 
 class Encoder:
     """A tokenizer that gives each text's ids as little-endian unsigned 32-bit integers, with no special ones added.
 
-    Some tokenizers drop white space and never merge across it. Their ids for a text are those of its words
-    one after another, so a bounded memory of words saves most of the work. Others get whole texts.
+    A tokenizer that marks word ends may ignore case and white space, and never merge letters with what follows.
+    If a probe shows that, a text's ids are put together from those of its words' stems and tails, and a bounded
+    memory of these saves most of the work. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        spaced = [space + space.join(_PROBE_WORDS) + space for space in (*" \t\n\v\f\r", " \n  ")]
-        self.goes_by_word = set(self._encode(spaced)) == {b"".join(self._encode(list(_PROBE_WORDS)))}
+        self._remembered: dict[str, bytes] = {"": b""}
+
+        vocabulary, mark = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+        probes = [space + space.join(_PROBE_WORDS) + space for space in (*" \t\n\v\f\r", " \n  ")]
+        self.goes_by_word = bool(mark) and self._encode_by_word(pa.array(probes)).to_pylist() == self._encode(probes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value. A null text has none."""
-        if not self.goes_by_word:
-            return pa.array(self._encode(texts.fill_null("").to_pylist()), pa.binary())
+        if self.goes_by_word:
+            return self._encode_by_word(texts)
+        return pa.array(self._encode(texts.fill_null("").to_pylist()), pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = CodedWords.of(texts)
-        ids = pa.array(self._recall(words.distinct.to_pylist()), pa.binary()).take(words.codes)
+        stems, tails, others = pc.extract_regex(words.distinct, _STEM_AND_TAIL).flatten()
+        parts = self._recall(pc.ascii_lower(stems), are_stems=True), self._recall(tails), self._recall(others)
+        ids = pc.binary_join_element_wise(*parts, b"").take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets.astype(np.int32), ids), b"")
 
-    def _recall(self, words: list[str]) -> list[bytes]:
+    def _recall(self, parts: pa.Array, are_stems: bool = False) -> pa.Array:
         """Frequent words turn up early, so a memory that is full simply stays as it is."""
-        known = list(map(self._remembered.get, words))
-        unknown = [word for word, ids in zip(words, known) if ids is None]
-        encoded = self._encode(unknown)
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._remembered.get, distinct)), pa.binary())
+        unknown = distinct[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        encoded = self._encode_stems(unknown) if are_stems else self._encode(unknown)
         short = (pair for pair in zip(unknown, encoded) if len(pair[0]) <= _MAX_REMEMBERED_LENGTH)
-        self._remembered.update(islice(short, _MAX_REMEMBERED_WORDS - len(self._remembered)))
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in known]
+        self._remembered.update(islice(short, _MAX_REMEMBERED - len(self._remembered)))
+        return pc.replace_with_mask(known, known.is_null(), pa.array(encoded, pa.binary())).take(coded.indices)
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """Many stems make one text, whose ids are cut at the word ends unless some stem turns out to have several."""
+        encoded = []
+        for begin in range(0, len(stems), _STEMS_AT_ONCE):
+            some = stems[begin : begin + _STEMS_AT_ONCE]
+            (ids,) = self._encode([" ".join(some)])
+            ends = (ID_BYTES * (np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 1)).tolist()
+            encoded += [ids[a:b] for a, b in pairwise([0, *ends])] if len(ends) == len(some) else self._encode(some)
+        return encoded
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            for begin in range(0, len(texts), _ENCODED_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[begin : begin + _ENCODED_AT_ONCE], add_special_tokens=False
-            )
-        ]
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
