@@ -134,7 +134,7 @@ def test_only_a_strictly_lower_error_within_patience_counts(errors, patience, be
 
 
 def test_boosting_stops_once_patience_runs_out_and_keeps_the_best_trees(fitting_and_held_out):
-    trees = BoostedTrees(learning_rate=1.0, max_depth=5, max_rounds=5000, patience=3)
+    trees = BoostedTrees(learning_rate=1.0, max_depth=5, max_rounds=5000, patience=3, block_rounds=7)
     run = trees.fit_early_stopped(*fitting_and_held_out, seed=1)
     assert len(run.valid_rmse) == run.best_round + 3
     assert held_out_error(run.best_model, fitting_and_held_out[1]) == pytest.approx(min(run.valid_rmse))
