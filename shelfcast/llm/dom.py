@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 TEXT = "#text"
 # Elements nested more deeply still end a block of text, but get no node of their own.
@@ -18,10 +18,8 @@ _BLOCKS = frozenset(
     "address article caption center dd details div dl dt fieldset figcaption figure hgroup legend li main ol "
     "section summary table tbody td tfoot th thead tr ul".split()
 ).union(_PROSE, _HEADINGS, _FURNITURE)
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template textarea "
-    "title video".split()
-)
+_UNSEEN = frozenset("audio button canvas datalist iframe noframes noscript object select svg template video".split())
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 # The open elements that a start tag ends, where their own end tags may be left out.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -33,6 +31,14 @@ _FURNITURE_NAMES = frozenset(
     "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+
+# Once begun, each kind of markup matches, if need be up to the end of the page. That keeps scanning linear,
+# whereas the standard library's parser can take minutes over a page of unclosed quotes.
+_QUOTED = r""""[^"]*+"?|'[^']*+'?"""
+_TAG = rf"<(?P<ends>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:{_QUOTED})?)*+)>?"
+_MARKUP = re.compile(rf"{_TAG}|<!--.*?(?:-->|\Z)|<[!?][^>]*+>?", re.DOTALL)
+_ATTRIBUTE = re.compile(rf"([^\s=/]++)(?:\s*+=\s*+({_QUOTED}|\S*+))?")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -71,11 +77,19 @@ class Node:
 
 def parse(html: str) -> Node:
     """The visible text of a page, in the elements that have any. Broken markup is mended roughly as browsers do."""
-    builder = _TreeBuilder()
-    # The standard parser rejects unknown marked sections, which browsers skip like comments.
-    builder.feed(html.replace("<![", "<!-["))
-    builder.close()
-    return builder.root
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        if markup.start() > position:
+            builder.add_text(html[position : markup.start()])
+        tag, position = (markup["tag"] or "").lower(), markup.end()
+        if markup["ends"]:
+            builder.end_tag(tag)
+        elif tag in _RAW_TEXT_ENDS and not markup["attributes"].endswith("/"):
+            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        elif tag:
+            builder.start_tag(tag, markup["attributes"])
+    builder.add_text(html[position:])
+    return builder.finish()
 
 
 def without_furniture(page: Node) -> Node:
@@ -88,42 +102,44 @@ def without_furniture(page: Node) -> Node:
             return True
         if node.tag == "header" and any(above.tag in ("article", "main") for above in node.lineage()):
             node.children = [child for child in node.children if child in around_article]
-            return bool(node.children)
+            return True
         return node in around_article and node.tag != "header" and 2 * _n_chars(node) > n_chars
 
     for node in page.walk():
         node.children = [child for child in node.children if stays(child)]
+    for node in reversed(list(page.walk())):
+        node.children = [child for child in node.children if child.text or child.children]
     return page
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = self._node = Node("body", "body")
+        self._node = Node("body", "body")
         self._open: list[str] = []
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._in_link, self._after_break = 0, False, False
         self._unseen, self._unseen_depth = "", 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if self._unseen_depth:
             self._unseen_depth += tag == self._unseen
         elif tag in _BLOCKS:
             self._end_text()
             while self._open and (self._open[-1] in ("p", *_ENDED_BY.get(tag, ())) or self._open[-1] in _HEADINGS):
                 self._end_element()
-            self._begin_element(tag, dict(attrs))
-        elif tag in _UNSEEN or (tag == "span" and attrs and _is_hidden(dict(attrs))):
-            self._unseen, self._unseen_depth = tag, 1
+            self._begin_element(tag, _parsed(attributes))
+        elif tag in _UNSEEN or (tag == "span" and _is_hidden(_parsed(attributes))):
+            self._unseen, self._unseen_depth = tag, int(not attributes.endswith("/"))
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes.lower()
+        elif tag == "hr" or (tag == "br" and self._after_break):
+            self._end_text()
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag == "hr":
-            self._end_text()
+            self._after_break = True
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self._unseen_depth:
             self._unseen_depth -= tag == self._unseen
         elif tag == "a":
@@ -135,22 +151,24 @@ class _TreeBuilder(HTMLParser):
                 while self._end_element() != tag:
                     continue
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, escaped: str) -> None:
         if not self._unseen_depth:
+            data = unescape(_ENDLESS_NUMBER.sub("\ufffd", escaped)) if "&" in escaped else escaped
             self._pieces.append(data)
+            self._after_break = self._after_break and data.isspace()
             self._link_chars += len(data.strip()) if self._in_link else 0
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> Node:
         self._end_text()
         while self._open:
             self._end_element()
+        return self._node
 
-    def _begin_element(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _begin_element(self, tag: str, attributes: dict[str, str]) -> None:
         self._open.append(tag)
         self._n_open[tag] += 1
         if len(self._open) <= MAX_DEPTH:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
             parts = [part.lower() for part in _NAME_PARTS.findall(names)]
             is_furniture = tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(parts) or _is_hidden(attributes)
             label = ".".join(["p" if tag in _PROSE else tag, *parts[:2]])
@@ -171,8 +189,12 @@ class _TreeBuilder(HTMLParser):
             self._pieces, self._link_chars = [], 0
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
+def _parsed(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
 
 
 def _n_chars(node: Node) -> int:

@@ -2,9 +2,10 @@
 
 A text that most pages have in the same slot is constant and belongs to the template. Menus, adverts and comments
 may vary as well, so the content is the varying text in and around the slot that holds the most of it outside
-links and signed records.
+links and signed records, less any boxes that the template sets into it.
 """
 
+import re
 from collections import Counter
 
 from shelfcast.llm.dom import TEXT, Node
@@ -13,13 +14,15 @@ from shelfcast.llm.tree_matching import Slot, template_of
 # A text is constant if this share of the stories that fill its slot have it there.
 CONSTANT_SHARE = 0.7
 # Among varying paragraphs, a text might recur by chance or through copying, so it takes this many stories.
-MIN_STORIES_AMID_CONTENT = 5
+MIN_STORIES_AMID_CONTENT = 8
 MAX_LINK_SHARE = 0.5
 # Beside the article's body and under its headline, an element with this share of the body's text continues it.
-MIN_CONTINUATION_SHARE = 0.3
+MIN_PART_SHARE = 0.3
 MAX_SIGNATURE_CHARS = 60
 MIN_STORY_CHARS = 300
 _RECORD_WEIGHT = 0.1
+_CONTAINERS = ("article", "body", "div", "main", "section", "td")
+_COUNT_BESIDE_WORD = re.compile(r"(?<=[^\W\d] )\d+|\d+(?= [^\W\d])")
 
 
 class Wrapper:
@@ -30,6 +33,7 @@ class Wrapper:
         self._slot_of: dict[Node, Slot] = {}
         self._template_text: set[Node] = set()
         self._record_text: set[Node] = set()
+        self._boxes: set[Slot] = set()
         self._mass: Counter[Node] = Counter()
         self._mean_mass: dict[Slot, float] = {}
         for page in pages:
@@ -50,8 +54,10 @@ class Wrapper:
 
         if not varying:
             return []
-        parts = self._article_around(max((node for node in page.walk() if node in self._mass), key=promise), headed)
-        inside = {node for part in parts for node in part.walk()}
+        body = max((node for node in page.walk() if node in self._mass), key=promise)
+        boxes = self._boxes - {self._slot_of[node] for node in body.lineage()}
+        inside = {node for part in self._article_around(body, headed) for node in part.walk()}
+        inside -= {node for box in inside if self._slot_of[box] in boxes for node in box.walk()}
         blocks = [node for node in varying if node in inside]
         if inside.isdisjoint(headlines):
             ahead = set(varying[: varying.index(blocks[0])])
@@ -64,21 +70,20 @@ class Wrapper:
 
     def _article_around(self, body: Node, headed: set[Node]) -> list[Node]:
         """The element marked as the article or, failing that, the body with the siblings that continue it."""
-        lineage = list(body.lineage())
-        for node in lineage:
-            if node.tag == "article":
-                return [node]
-        for node in lineage[:2]:
-            if node.parent and any(child.tag == "h1" for child in node.children):
-                return [node]
+        if article := next((node for node in body.lineage() if node.tag == "article"), None):
+            return [article]
+        if not body.parent or any(child.tag == "h1" for child in body.children):
+            return [body]
+        siblings, shares_headline = body.parent.children, body not in headed and body.parent in headed
 
         def continues(sibling: Node) -> bool:
             is_namesake = sibling.label == body.label and body.label not in ("div", "td")
-            is_ample = self._usual_mass(sibling) >= MIN_CONTINUATION_SHARE * self._usual_mass(body)
+            is_ample = sibling.tag == "h1" or self._usual_mass(sibling) >= MIN_PART_SHARE * self._usual_mass(body)
             return self._slot_of[sibling] is self._slot_of[body] or is_namesake or (is_ample and shares_headline)
 
-        shares_headline = body not in headed and body.parent in headed
-        return list(filter(continues, body.parent.children)) if body.parent else [body]
+        places = [place for place, sibling in enumerate(siblings) if continues(sibling)]
+        between = siblings[places[0] : places[-1] + 1]
+        return [node for node in between if continues(node) or node.label == body.label or node.tag not in _CONTAINERS]
 
     def _classify(self, slot: Slot, in_record: bool) -> None:
         """Find the template's text, and credit all other text to the element whose paragraph, item or cell it is."""
@@ -94,11 +99,20 @@ class Wrapper:
                     self._template_text.add(node)
                 else:
                     self._mass[_container(node)] += weight * (len(node.text) - node.link_chars)
-        else:
-            fullest: Counter[int] = Counter()
-            for node in slot.nodes:
-                fullest[self._story_of[node]] = max(fullest[self._story_of[node]], self._mass[node])
-            self._mean_mass[slot] = fullest.total() / len(fullest)
+        elif slot.nodes[0].tag in _CONTAINERS:
+            n_places = len({node.parent or node for node in slot.nodes})
+            self._mean_mass[slot] = sum(self._mass[node] for node in slot.nodes) / n_places
+            if slot.nodes[0].parent and self._is_box(slot):
+                self._boxes.add(slot)
+
+    def _is_box(self, slot: Slot) -> bool:
+        """Whether a container opens with a fixed caption, such as "3 comments", or shows the same few texts in turn."""
+        texts = {self._story_of[node]: [below for below in node.walk() if below.text] for node in slot.nodes}.values()
+        captions = Counter(_COUNT_BESIDE_WORD.sub("", blocks[0].text) for blocks in texts)
+        n_stories = Counter(text for blocks in texts for text in {block.text for block in blocks})
+        n_rotating = sum(all(n_stories[block.text] > 1 for block in blocks) for blocks in texts)
+        has_headline = any(block.parent.tag == "h1" for blocks in texts for block in blocks)
+        return not has_headline and max(*captions.values(), n_rotating) >= max(3, CONSTANT_SHARE * len(texts))
 
     def _fixed_texts(self, blocks: list[Node]) -> set[str]:
         """Of the texts in one slot, those that are constant; all of them if the slot is mostly links."""
@@ -131,4 +145,4 @@ def _holds_signed_records(slot: Slot) -> bool:
 
 def _container(block: Node) -> Node:
     """The nearest element above a block that groups paragraphs, rather than being one or a list of them."""
-    return next(node for node in block.lineage() if node.tag in ("article", "body", "div", "main", "section", "td"))
+    return next(node for node in block.lineage() if node.tag in _CONTAINERS)
