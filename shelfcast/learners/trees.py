@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import FEATURES, LABEL, PREDICTION
 from shelfcast.learners.base import Learner, MLlibModel, labelled_vectors
-from shelfcast.sources.scratch import checkpoint_folder, materialize
+from shelfcast.sources.scratch import checkpoint
 
 MLLIB_MAX_DEPTH = 30
 
@@ -101,8 +101,7 @@ class BoostedTrees(TreeLearner):
         trees, errors = list(block), _rmse_by_round(_assemble(block), valid)
         while len(trees) < (last := min(best_round(errors, self.patience) + self.patience, self.max_rounds)):
             if len(block) >= self.block_rounds:
-                checkpoint_folder(fitting.sparkSession)
-                train, valid, block = _residuals(train, block).checkpoint(), _residuals(valid, block).checkpoint(), []
+                train, valid, block = checkpoint(_residuals(train, block)), checkpoint(_residuals(valid, block)), []
             for _ in range(min(last - len(trees), self.block_rounds - len(block))):
                 block.append(self._next_round(_residuals(train, block), seeds.getrandbits(31)))
                 trees.append(block[-1])
@@ -177,7 +176,7 @@ class ForestModel:
             tree_sum = F.col("_tree_sum") + grove.fitted.getNumTrees * F.col(PREDICTION)
             summed = grove.transform(summed).withColumn("_tree_sum", tree_sum).drop(PREDICTION)
             n_left -= grove.fitted.getNumTrees
-            summed = materialize(summed) if n_left else summed
+            summed = checkpoint(summed) if n_left else summed
         return summed.withColumn(PREDICTION, F.col("_tree_sum") / self.facts["n_trees"]).drop("_tree_sum")
 
 

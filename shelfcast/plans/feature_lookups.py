@@ -63,7 +63,8 @@ def learn_lookups(rows: DataFrame, encodings: Column, n_outlet_types: int, for_l
 def _item_lookup(rows: DataFrame, encodings: Column, pair: Column | None, keep_lone_values: bool) -> Lookup:
     figures = {f"{ITEM}_te": encodings, f"{ITEM}_count": F.count("*"), **definitions.item_means()}
     items = aggregate_by(rows, ITEM, **figures, **target_moments(SALES, "item_sales"))
-    # A distinct count would drag all other aggregates of the item through its extra shuffle.
+    # A distinct count would drag all other aggregates of the item through its extra shuffle. Both sides are
+    # already partitioned by item, so a merge join costs less than a broadcast would.
     items = items.join(aggregate_by(rows, ITEM, item_outlet_spread=F.count_distinct(OUTLET)).hint("merge"), ITEM)
     if pair is None:
         return Lookup.store(items, ITEM)
@@ -96,20 +97,7 @@ def _order_statistics(rows: DataFrame, price_ranks: dict[str, str]) -> dict[str,
 
 def _coded_key_lookups(rows: DataFrame, encodings: Column, middles: DataFrame, for_later: bool) -> dict[str, Lookup]:
     """For each coded key, its values' codes and figures. Null shares the code of ``nan`` but has no figures."""
-    of_outlet = {**definitions.outlet_range(), **target_moments(SALES, "outlet_sales")}
-    of_outlet["outlet_mean_visibility"] = F.avg(VISIBILITY)
-    figures = {"te": encodings, "count": F.nullif(F.count(KEY_VALUE), F.lit(0)), **of_outlet}
-    wanted = {key: {f"{key}_code": "code"} for key in recipe.CODED_KEYS}
-    for key, names in wanted.items():
-        names |= {f"{key}_te": "te"} if key in recipe.ENCODED_KEYS else {}
-        names |= {f"{key}_count": "count"} if key in recipe.COUNTED_KEYS else {}
-    wanted[OUTLET] |= {name: name for name in (*of_outlet, _MEDIAN)}
-    wanted[CATEGORY]["category_mean_mrp"] = "outlet_mean_mrp"
-    if for_later:
-        ranked_price = F.when(F.col(KEY_NAME).isin(*recipe.PRICE_RANKS.values()), F.col(PRICE))
-        figures["sketch"] = rank_sketch(ranked_price, PRICE_SKETCH_POINTS)
-        for name, group in recipe.PRICE_RANKS.items():
-            wanted[group][f"{name}_sketch"] = "sketch"
+    figures, wanted = _coded_key_figures(encodings, for_later)
 
     def unless_null_key(names: list[str]) -> dict[str, Column]:
         return {name: F.when(F.isnotnull(KEY_VALUE), F.col(name)) for name in names}
@@ -127,3 +115,22 @@ def _coded_key_lookups(rows: DataFrame, encodings: Column, middles: DataFrame, f
     table = coded.select(*entry, *figures, _MEDIAN).withColumns(unless_null_key([*figures, _MEDIAN]))
     columns = {key: [F.col(c).alias(name) for name, c in {key: KEY_VALUE, **wanted[key]}.items()] for key in wanted}
     return store_by_key_name(table, {key: key for key in wanted}, columns)
+
+
+def _coded_key_figures(encodings: Column, for_later: bool) -> tuple[dict[str, Column], dict[str, dict[str, str]]]:
+    """The aggregates that all coded keys share and, by key, which of them each of its features is."""
+    of_outlet = {**definitions.outlet_range(), **target_moments(SALES, "outlet_sales")}
+    of_outlet["outlet_mean_visibility"] = F.avg(VISIBILITY)
+    figures = {"te": encodings, "count": F.nullif(F.count(KEY_VALUE), F.lit(0)), **of_outlet}
+    wanted = {key: {f"{key}_code": "code"} for key in recipe.CODED_KEYS}
+    for key, names in wanted.items():
+        names |= {f"{key}_te": "te"} if key in recipe.ENCODED_KEYS else {}
+        names |= {f"{key}_count": "count"} if key in recipe.COUNTED_KEYS else {}
+    wanted[OUTLET] |= {name: name for name in (*of_outlet, _MEDIAN)}
+    wanted[CATEGORY]["category_mean_mrp"] = "outlet_mean_mrp"
+    if for_later:
+        ranked_price = F.when(F.col(KEY_NAME).isin(*recipe.PRICE_RANKS.values()), F.col(PRICE))
+        figures["sketch"] = rank_sketch(ranked_price, PRICE_SKETCH_POINTS)
+        for name, group in recipe.PRICE_RANKS.items():
+            wanted[group][f"{name}_sketch"] = "sketch"
+    return figures, wanted

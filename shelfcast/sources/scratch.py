@@ -64,3 +64,9 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder. This suits a loop, as Spark can drop a step that is superseded."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()

@@ -213,7 +213,7 @@ def test_a_grove_is_let_go_before_the_next_but_one_is_grown(fitting_and_held_out
             yield grove
 
     plan = final_plan(replace(forest, groves=watched_groves).transform(fitting_and_held_out[1]))
-    assert len(grown) == 4 and "_tree_sum" in plan.partition("FileScan")[2]
+    assert len(grown) == 4 and "_tree_sum" in plan.partition("Scan ExistingRDD")[2]
 
 
 def test_the_networks_gradient_matches_finite_differences():
