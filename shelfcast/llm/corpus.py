@@ -26,7 +26,8 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_key(id_col: str, text_col: str) -> Column:
     """What identifies and ranks a document: its id, and a hash of its text in case ids are null or repeat."""
     rank = F.coalesce(F.col(id_col).cast("bigint"), F.lit(NULL_ID_RANK))
-    return F.struct(rank.alias("id"), F.xxhash64(text_col, F.isnull(id_col)).alias("tag"))
+    # With the nullable fields that a stored key has, a join needs no cast and can reuse an earlier partitioning.
+    return F.struct(rank.alias("id"), F.xxhash64(text_col, F.isnull(id_col)).alias("tag")).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
