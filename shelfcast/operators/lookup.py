@@ -53,7 +53,7 @@ class Lookup:
     def store(cls, table: DataFrame, by: Keys) -> Lookup:
         """Compute and store a table, and measure it on the way."""
         sizes = Observation()
-        stored = materialize(table.observe(sizes, _size(table).alias("size")))
+        stored = materialize(_measured(table, sizes, {"size": F.lit(True)}))
         return cls(stored, key_columns(by), *sizes.get["size"])
 
     @classmethod
@@ -92,8 +92,7 @@ def store_by_key_name(melted: DataFrame, keys: Mapping[str, Keys], columns: Mapp
     """Write a table once, and make of the rows of each ``key_name`` a lookup with its own ``columns`` and ``keys``."""
     spark, path, sizes = melted.sparkSession, scratch_path(melted.sparkSession), Observation()
     is_of = {name: F.col(KEY_NAME) == name for name in keys}
-    measured = melted.observe(sizes, *(_size(melted.drop(KEY_NAME), is_of[name]).alias(name) for name in keys))
-    measured.write.partitionBy(KEY_NAME).parquet(path)
+    _measured(melted, sizes, is_of).write.partitionBy(KEY_NAME).parquet(path)
     stored, found = spark.read.schema(melted.schema).parquet(path), sizes.get
     return {
         name: Lookup(stored.where(is_of[name]).select(columns[name]), key_columns(by), *found[name])
@@ -171,8 +170,8 @@ def _own_entries(df: DataFrame, attached: list[Lookup], fold: str | None) -> Dat
     return df.withColumns({name: entry_for_fold(name, fold) for name in arrays}) if fold and arrays else df
 
 
-def _size(table: DataFrame, where: Column | None = None) -> Column:
-    """An aggregate for the number of rows and their bytes in memory: 8 a value, plus text and array contents."""
+def _measured(table: DataFrame, sizes: Observation, parts: Mapping[str, Column]) -> DataFrame:
+    """``table``, observed for each part's rows and their bytes in memory: 8 a value, plus text and array contents."""
 
     def width(path: str, data_type: DataType) -> str:
         if isinstance(data_type, StructType):
@@ -184,6 +183,8 @@ def _size(table: DataFrame, where: Column | None = None) -> Column:
             return f"24 + coalesce(aggregate(map_entries({path}), 0, (so_far, entry) -> so_far + {entry}), 0)"
         return f"16 + coalesce(octet_length({path}), 0)" if isinstance(data_type, StringType) else "8"
 
-    row_width = " + ".join(width(f"`{field.name}`", field.dataType) for field in table.schema)
-    n_bytes = F.expr(f"8 + {row_width}") if where is None else F.when(where, F.expr(f"8 + {row_width}"))
-    return F.struct(F.count(n_bytes), F.coalesce(F.sum(n_bytes), F.lit(0)))
+    row_width = " + ".join(width(f"`{field.name}`", field.dataType) for field in table.schema if field.name != KEY_NAME)
+    # Observed expressions are interpreted, so the widths are worked out beforehand, by generated code.
+    n_bytes = {name: F.when(is_in_part, F.col("_n_bytes")) for name, is_in_part in parts.items()}
+    figures = [F.struct(F.count(n), F.coalesce(F.sum(n), F.lit(0))).alias(name) for name, n in n_bytes.items()]
+    return table.withColumn("_n_bytes", F.expr(f"8 + {row_width}")).observe(sizes, *figures).drop("_n_bytes")
