@@ -12,6 +12,9 @@ KEY = "key"
 KEY_TYPE = "struct<id: bigint, tag: bigint>"
 NULL_ID_RANK = 2**63 - 1
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -23,6 +26,15 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "pages"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that go to Python small, unless the session has chosen their size.
+
+    Each is held several times over outside the JVM's heap, and ten thousand documents make a large one.
+    """
+    if not spark.conf.get(BATCH_SETTING, None):
+        spark.conf.set(BATCH_SETTING, str(DEFAULT_BATCH_BYTES))
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """What identifies and ranks a document: its id, and a hash of its text in case ids are null or repeat."""
     rank = F.coalesce(F.col(id_col).cast("bigint"), F.lit(NULL_ID_RANK))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.scalar import quoted
 from shelfcast.llm.batches import whole_groups
+from shelfcast.llm.corpus import limit_batches
 from shelfcast.llm.dom import parse, without_furniture
 from shelfcast.llm.expressions import host_of, or_empty
 from shelfcast.llm.wrapper import Wrapper
@@ -36,6 +37,7 @@ def extract_main_text(
     promising parts of a page, the first is the article. The two result columns replace input columns of their
     names, and all others but the HTML pass through. No rows give none.
     """
+    limit_batches(pages.sparkSession)
     row = F.struct(*map(quoted, pages.drop(html_col, "text", "n_chars").columns))
     hosted = pages.select(host_of(F.col(url_col)), or_empty(F.col(html_col)), row, F.xxhash64(url_col, html_col))
     hosted = hosted.toDF("host", "html", "row", "draw")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import ragged, ranges, run_starts, slices
-from shelfcast.llm.corpus import with_fields
+from shelfcast.llm.corpus import limit_batches, with_fields
 from shelfcast.llm.crf import ChainModel, Features
 from shelfcast.llm.expressions import constant, let, words_of
 from shelfcast.llm.words import GOLDEN, CodedWords, Utf8
@@ -33,7 +33,7 @@ _AFFIX_BYTES = (3, 4, 5, 6)
 _MIN_LEXICON_COUNT = 3
 _EXCERPTS_PER_SEQUENCE = 3
 # A task holds a few numbers per word and language, so it takes this much text divided by the number of languages.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 5 << 20
 
 _RESULT = "lang_pred string, score double, segments array<struct<lang: string, first_word: bigint, n_words: bigint>>"
 
@@ -143,6 +143,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
     language. A text that is null, empty or without a letter gets ``und``, 0 and no segments. Only the text is
     used, so repeated rows agree. The three replace input columns of their names. No rows give none.
     """
+    limit_batches(docs.sparkSession)
 
     @F.arrow_udf(_RESULT)
     def label(texts: pa.Array) -> pa.Array:

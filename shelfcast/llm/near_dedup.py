@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import with_roots
-from shelfcast.llm.corpus import KEY, attach_results, document_key, one_row_each, unused_name
+from shelfcast.llm.corpus import KEY, attach_results, document_key, limit_batches, one_row_each, unused_name
 from shelfcast.llm.minhash import LINKS, SKETCHES, MinHash
 from shelfcast.llm.neighbourhoods import BLOCK_SIZE, group_columns, verified_components
 from shelfcast.sources.scratch import materialize
@@ -52,6 +52,7 @@ def drop_near_duplicates(
 
 def _components(docs: DataFrame, minhash: MinHash, block_size: int, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``id``, ``key`` and ``n_shingles``, and the least key of its component as ``root``."""
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint"), document_key(id_col, text_col), text_col).toDF("id", KEY, "text")
     sketches = materialize(texts.mapInArrow(minhash.sketches, SKETCHES))
     equal_sets = sketches.where("n_shingles > 0").groupBy("digest")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import in_slices
-from shelfcast.llm.corpus import document_key
+from shelfcast.llm.corpus import document_key, limit_batches
 from shelfcast.llm.cutting_stock import Pattern, plan_patterns
 from shelfcast.llm.tokenizing import ID_BYTES, Encoder
 from shelfcast.sources import filesystem
@@ -74,6 +74,7 @@ def pack_documents(
     if granularity < 1 or sequence_length < 1 or sequence_length % granularity:
         raise ValueError("sequence_length must be a positive multiple of granularity")
     spark = docs.sparkSession
+    limit_batches(spark)
     texts = docs.select(F.col(id_col).cast("bigint"), F.xxhash64(document_key(id_col, text_col)), text_col)
     cut = _cut_into_pieces(texts.toDF("id", "draw", "text"), tokenizer_path, end_id, sequence_length)
     pieces = materialize(cut.withColumn("piece_id", F.monotonically_increasing_id()))

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import KEY, keyed_texts, later_occurrences
+from shelfcast.llm.corpus import KEY, keyed_texts, later_occurrences, limit_batches
 from shelfcast.llm.spans import cut_out
 from shelfcast.sources.scratch import materialize
 
@@ -42,6 +42,7 @@ def remove_repeated_units(
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")
+    limit_batches(docs.sparkSession)
     separator = SEPARATORS[unit]
 
     def unit_starts(text: str) -> list[int]:

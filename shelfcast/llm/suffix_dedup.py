@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import in_slices, padded, ragged, ranges, run_starts, whole_groups
-from shelfcast.llm.corpus import KEY, KEY_TYPE, attach_results, keyed_texts, later_occurrences
+from shelfcast.llm.corpus import KEY, KEY_TYPE, attach_results, keyed_texts, later_occurrences, limit_batches
 from shelfcast.llm.expressions import WORD
 from shelfcast.llm.spans import cut_out
 from shelfcast.llm.words import GOLDEN, HashedWords, mix
@@ -56,6 +56,7 @@ def remove_repeated_passages(
     """
     if not 1 <= seed_words <= min_words < 2**15:
         raise ValueError("seed_words must be from 1 to min_words, and min_words below 32768")
+    limit_batches(docs.sparkSession)
     sampling = _Sampling(min_words, seed_words)
     texts = keyed_texts(docs, id_col, text_col)
 
