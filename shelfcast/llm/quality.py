@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.cascade import Rule, first_rejection, order_rules, profile_rules
 from shelfcast.llm.corpus import with_fields
-from shelfcast.llm.expressions import SPACE, WORD, count_matches, let, or_empty, total, words_of
+from shelfcast.llm.expressions import WORD, count_matches, let, or_empty, total, words_of
 
 REPEAT_WINDOW = 8
 SYMBOL = "[#*$%&|<>]"
-_WORD_START = r"(?<![^\x20\x09-\x0D])"
-_WORD_END = r"(?![^\x20\x09-\x0D])"
 
 
 def judge_quality(
@@ -74,21 +72,26 @@ def base_rules() -> list[Rule]:
 def standard_rules(text_col: str = "text") -> list[Rule]:
     """The base rules, and tests for junk after Rae et al. (2021) that hold for any language written with spaces."""
     text, n_words, word_chars = or_empty(F.col(text_col)), F.col("n_words"), F.col("word_chars")
-    n_lines = count_matches(text, rf"{WORD}[^\n]*")
+    n_lines, framed = count_matches(text, r"\S[^\n]*+"), F.concat(F.lit("\n"), text, F.lit("\n"))
 
     def share_of_words(pattern: str) -> Column:
-        return F.try_divide(count_matches(text, _WORD_START + pattern + _WORD_END), n_words)
+        """In Java, ``\\s`` is just the white space that parts words. Starting at one is faster than looking behind."""
+        return F.try_divide(count_matches(framed, rf"\s{pattern}(?=\s)"), n_words)
 
+    def share_of_lines(count: Column) -> Column:
+        return let(count, lambda found: F.when(found > 0, found / n_lines))
+
+    n_cut_off = F.when(text.contains("...") | text.contains("…"), count_matches(framed, r"(?:\.\.\.|…)[ \t\r]*+\n"))
     return [
         *base_rules(),
         Rule("odd_word_length", ~F.try_divide(word_chars, n_words).between(3, 12)),
         Rule("many_symbols", F.col("n_symbols") > 0.1 * n_words),
-        Rule("duplicate_lines", (F.col("n_dup_lines") > 0) & (F.col("n_dup_lines") > 0.5 * n_lines)),
-        Rule("few_letters", share_of_words(r"[^\p{L}\x20\x09-\x0D]++") > 0.3),
-        Rule("shouting", share_of_words(r"\p{Lu}{2}[^\p{Ll}\x20\x09-\x0D]*+") > 0.5),
-        Rule("stuttering", share_of_words(rf"({WORD}+)(?={SPACE}++\1{_WORD_END})") > 0.3),
-        Rule("mostly_bullets", count_matches(text, r"(?m)^[ \t]*+[-*•◦▪] ") > 0.9 * n_lines),
-        Rule("cut_off_lines", count_matches(text, r"(?m)(?:\.\.\.|…)[ \t]*+$") > 0.3 * n_lines),
+        Rule("duplicate_lines", share_of_lines(F.col("n_dup_lines")) > 0.5),
+        Rule("few_letters", share_of_words(r"[^\p{L}\s]++") > 0.3),
+        Rule("shouting", share_of_words(r"\p{Lu}{2}[^\p{Ll}\s]*+") > 0.5),
+        Rule("stuttering", share_of_words(r"(\S++)(?=\s++\1\s)") > 0.3),
+        Rule("mostly_bullets", share_of_lines(count_matches(framed, r"\n[ \t]*+[-*•◦▪] ")) > 0.9),
+        Rule("cut_off_lines", share_of_lines(n_cut_off) > 0.3),
         Rule("placeholder", text.rlike("(?i)lorem ipsum")),
     ]
 
