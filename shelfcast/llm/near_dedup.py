@@ -5,13 +5,14 @@ are candidates. Their whole sets are compared in the bounded tiles of ``neighbou
 a spanning forest of links comes back.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import with_roots
 from shelfcast.llm.corpus import KEY, attach_results, document_key, limit_batches, one_row_each, unused_name
 from shelfcast.llm.minhash import LINKS, SKETCHES, MinHash
-from shelfcast.llm.neighbourhoods import BLOCK_SIZE, group_columns, verified_components
+from shelfcast.llm.neighbourhoods import BLOCK_SIZE, Comparison, group_columns, verified_components
 from shelfcast.sources.scratch import materialize
 
 
@@ -61,8 +62,13 @@ def _components(docs: DataFrame, minhash: MinHash, block_size: int, id_col: str,
     def link(tiled: DataFrame) -> DataFrame:
         return tiled.repartition("tile").sortWithinPartitions("tile", KEY).mapInArrow(minhash.links, LINKS)
 
+    @F.arrow_udf("array<bigint>")
+    def shingles(batch: pa.Array) -> pa.Array:
+        return pa.array([found.view("int64") for found in minhash.shingle_sets(batch)], pa.list_(pa.int64()))
+
+    comparison = Comparison(shingles("text"), minhash.threshold, F.octet_length("text"), link)
     entries, contents = representatives.select(KEY, F.explode("buckets").alias("bucket")), one_row_each(texts, KEY)
-    components = verified_components(entries, contents.drop("id"), F.octet_length("text"), link, block_size)
+    components = verified_components(entries, contents.drop("id"), comparison, block_size)
     roots = with_roots(representatives, KEY, components)
     rooted = sketches.drop("buckets").join(roots.select("digest", "root"), "digest", "left")
     return rooted.withColumn("root", F.coalesce("root", KEY))

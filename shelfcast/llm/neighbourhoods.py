@@ -5,44 +5,60 @@ sent once to each neighbourhood that it is in. There it is compared exactly with
 bounded size.
 
 A neighbourhood too large for one tile is dealt into blocks twice, in different ways, which joins up a large
-group of near copies in linear time. Whatever then lies outside its largest component is compared with all the
-rest, block against block, so no link is lost. Only that remainder costs more than linear time.
+group of near copies in linear time. Documents that merely share a passage or a form are told apart in linear
+time too, by counting what each has that no other has. That leaves a *core* whose members need not meet, because
+they are connected already or cannot be similar. Whatever lies outside it is compared with all the rest, block
+against block, so no link is lost. Only that remainder costs more than linear time.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, with_roots
-from shelfcast.llm.corpus import KEY, NULL_ID_RANK, attach_results
+from shelfcast.llm.corpus import KEY, NULL_ID_RANK, attach_results, with_fields
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.sources.scratch import materialize
 
 BLOCK_SIZE = 128
 # Towards the size of a block, a document counts once more for every so many bytes.
 _BYTES_PER_PLACE = 64 << 10
+# Counting a document's elements moves about as much data as sending it to this many tiles.
+_TILES_PER_COUNT = 4
+_ROUNDING = 1e-9
+
+
+@dataclass(frozen=True, eq=False)
+class Comparison:
+    """How contents are compared: as sets of ``elements``, which are similar from a Jaccard ``threshold`` on.
+
+    ``n_bytes`` tells the size of a content. Given contents with a ``tile``, ``link`` returns pairs of keys that
+    connect the similar ones of each tile.
+    """
+
+    elements: Column
+    threshold: float
+    n_bytes: Column
+    link: Callable[[DataFrame], DataFrame]
 
 
 def verified_components(
-    entries: DataFrame,
-    contents: DataFrame,
-    n_bytes: Column,
-    link: Callable[[DataFrame], DataFrame],
-    block_size: int = BLOCK_SIZE,
+    entries: DataFrame, contents: DataFrame, comparison: Comparison, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The ``connected_components`` of the similar documents among those that share a bucket.
 
-    ``entries`` has a ``bucket`` and a ``key``. ``contents`` has, once per ``key``, what is compared, and ``n_bytes``
-    tells its size. Given contents with a ``tile``, ``link`` returns pairs of keys that connect the similar ones.
+    ``entries`` has a ``bucket`` and a ``key``. ``contents`` has, once per ``key``, what is compared.
     """
-    members = _neighbourhoods(entries, contents.withColumn("places", 1 + F.floor(n_bytes / _BYTES_PER_PLACE)))
+    places = 1 + F.floor(comparison.n_bytes / _BYTES_PER_PLACE)
+    members = _neighbourhoods(entries, contents.withColumn("places", places))
     sizes = members.groupBy("hub").agg(F.ceil(F.sum("places") / block_size).alias("n_blocks"))
     crowded = Lookup.store(sizes.where("n_blocks > 1"), "hub")
     members = attach(members, crowded)
 
     def links(among: DataFrame, tiles: Column) -> DataFrame:
-        return link(among.select(F.explode(tiles).alias("tile"), *contents.columns))
+        return comparison.link(among.select(F.explode(tiles).alias("tile"), *contents.columns))
 
     dealt_twice = F.array(*(F.xxhash64("hub", F.lit(deal), _block("n_blocks", deal)) for deal in (1, 2)))
     first_tiles = F.when(F.isnull("n_blocks"), F.array("hub")).otherwise(dealt_twice)
@@ -51,13 +67,7 @@ def verified_components(
         return components
 
     members = materialize(with_roots(members.where(F.isnotnull("n_blocks")), KEY, components))
-    parts = members.groupBy("hub", "root").agg(F.sum("places").alias("places"))
-    layout = parts.groupBy("hub").agg(
-        F.max(F.struct("places", "root"))["root"].alias("core"),
-        F.ceil(F.max("places") / block_size).alias("n_inner"),
-        F.ceil((F.sum("places") - F.max("places")) / block_size).alias("n_outer"),
-    )
-    unsettled = attach(members, Lookup.store(layout, "hub")).where("n_outer > 0")
+    unsettled = _unsettled(members.withColumn("part", F.col("root")), comparison, block_size)
     # Each stands for its component here, so links within one become loops and fall away.
     delegates = unsettled.withColumn("tiles", _remaining_tiles()).withColumn(KEY, F.col("root"))
     further = connected_components(links(delegates, F.col("tiles")))
@@ -80,9 +90,50 @@ def _neighbourhoods(entries: DataFrame, contents: DataFrame) -> DataFrame:
     return materialize(candidates.withColumn("hub", F.explode("hubs")).drop("hubs"))
 
 
+def _unsettled(members: DataFrame, comparison: Comparison, block_size: int) -> DataFrame:
+    """The members that may have links still to be found, with the ``_layout`` of their neighbourhood."""
+    layout = _layout(members, block_size)
+    is_sprawling = F.col("n_outer") > _TILES_PER_COUNT
+    if not layout.table.where(is_sprawling).isEmpty():
+        laid_out, member = attach(members, layout), F.xxhash64("hub", KEY)
+        aloof = materialize(_aloof(laid_out.where(is_sprawling), member, comparison))
+        hopeful = attach_results(laid_out, member, aloof).where("is_alone IS NOT TRUE")
+        # The aloof members outside the core form one part, the null one.
+        part = F.when(F.isnull("is_alone") | (F.col("part") == F.col("core")), F.col("part"))
+        members = hopeful.withColumn("part", part).select(members.columns)
+        layout = _layout(members, block_size)
+    return attach(members, layout).where("n_outer > 0")
+
+
+def _layout(members: DataFrame, block_size: int) -> Lookup:
+    """For each ``hub``, its largest ``part`` as its ``core``, and the number of blocks inside and outside that."""
+    parts = members.groupBy("hub", "part").agg(F.sum("places").alias("places"))
+    layout = parts.groupBy("hub").agg(
+        F.max(F.struct("places", "part"))["part"].alias("core"),
+        F.ceil(F.max("places") / block_size).alias("n_inner"),
+        F.ceil((F.sum("places") - F.max("places")) / block_size).alias("n_outer"),
+    )
+    return Lookup.store(layout, "hub")
+
+
+def _aloof(members: DataFrame, member: Column, comparison: Comparison) -> DataFrame:
+    """As ``key``, members of which no two in a neighbourhood are similar. One that ``is_alone`` is like no member.
+
+    Let a set have ``n`` elements, of which ``own`` are in no other. Its similarity to any set is at most
+    ``(n - own) / n``, and that of two sets is at most the greater of their ``(n - own) / (n + own)``.
+    """
+    sets = with_fields(members, F.struct(comparison.elements.alias("elements")))
+    sized = sets.select("hub", member.alias(KEY), F.array_size("elements").alias("n"), "elements")
+    holders = sized.withColumn("element", F.explode("elements")).groupBy(F.xxhash64("hub", "element"))
+    unshared = holders.agg(F.min(KEY).alias(KEY), F.min("n").alias("n"), F.count("*").alias("times")).where("times = 1")
+    counted = unshared.groupBy(KEY, "n").agg(F.count("*").alias("own"))
+    n, own, needed = F.col("n"), F.col("own"), comparison.threshold - _ROUNDING
+    return counted.where((n - own) / (n + own) < needed).select(KEY, ((n - own) / n < needed).alias("is_alone"))
+
+
 def _remaining_tiles() -> Column:
     """A member's tiles when each block outside the core meets every block, and no two of the core meet."""
-    in_core = F.col("root") == F.col("core")
+    in_core = F.col("part").eqNullSafe(F.col("core"))
     own = F.when(in_core, F.col("n_outer") + _block("n_inner")).otherwise(_block("n_outer"))
     n_partners = F.col("n_outer") + F.when(in_core, 0).otherwise(F.col("n_inner"))
     partners = F.sequence(F.lit(0).cast("bigint"), n_partners - 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.components import with_roots
 from shelfcast.llm.corpus import KEY, document_key, with_fields
 from shelfcast.llm.expressions import let, or_empty
-from shelfcast.llm.neighbourhoods import BLOCK_SIZE, group_columns, verified_components
+from shelfcast.llm.neighbourhoods import BLOCK_SIZE, Comparison, group_columns, verified_components
 from shelfcast.sources.scratch import materialize
 
 # Articles and the commonest forms of "to be" in English, German, French and Spanish.
@@ -162,8 +162,8 @@ def group_by_signatures(
         tiles = tiled.groupBy("tile").agg(F.collect_list(F.struct(KEY, "signatures")).alias("members"))
         return tiles.select(F.inline(F.flatten(F.transform("members", links_back))))
 
-    n_bytes = 8 * F.array_size("signatures")
-    components = verified_components(_index(sets, method), sets.drop("digest"), n_bytes, link, block_size)
+    comparison = Comparison(F.col("signatures"), method.min_likeness, 8 * F.array_size("signatures"), link)
+    components = verified_components(_index(sets, method), sets.drop("digest"), comparison, block_size)
     rooted = signed.join(with_roots(sets, KEY, components).select("digest", "root"), "digest")
     return rooted.select(F.col("id").alias(id_col), *group_columns())
 
