@@ -12,6 +12,8 @@ from shelfcast.sources.literal import literal_table
 
 # Hot keys are cut into pieces this many times smaller than an average shuffle partition.
 PIECES_PER_PARTITION = 8
+# With this many draws for each piece, a key of two pieces lies ten standard deviations above the bar.
+DRAWS_PER_PIECE = 200
 
 
 def left_join(df: DataFrame, table: DataFrame, on: Mapping[str, Column]) -> DataFrame:
@@ -22,12 +24,15 @@ def left_join(df: DataFrame, table: DataFrame, on: Mapping[str, Column]) -> Data
 def hot_keys(df: DataFrame, keys: Iterable[Column], n_rows: int) -> DataFrame | None:
     """The hashes of the keys that are too frequent for one task, if any, each with its number of pieces.
 
-    Each holds more than ``1 / n_pieces`` of the rows, so there are fewer than ``n_pieces`` of them.
+    Each holds more than ``1 / n_pieces`` of the rows, so there are about ``n_pieces`` of them at most. As with
+    the bounds of Spark's range partitions, shares are estimated from draws whose number does not grow with the
+    table. They decide only which task joins a row, never what the join returns.
     """
     n_pieces = PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     piece = n_rows // n_pieces + 1
-    counts = df.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    hot = counts.where(F.col("count") > piece).select("_key_hash", F.ceil(F.col("count") / piece)).collect()
+    n_draws = min(piece, DRAWS_PER_PIECE)
+    counts = df.sample(n_draws / piece, seed=0).groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    hot = counts.where(F.col("count") > n_draws).select("_key_hash", F.ceil(F.col("count") / n_draws)).collect()
     return literal_table(df.sparkSession, hot, "_key_hash bigint, _n_salts bigint") if hot else None
 
 

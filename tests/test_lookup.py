@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import BROADCAST_BUDGET, BROADCAST_SETTING, Lookup, attach
+from shelfcast.operators.skew import PIECES_PER_PARTITION, hot_keys
+from shelfcast.session import shuffle_partitions
 from tests.support import assert_same_rows, final_plan, session_settings
 
 N_ROWS = 30_000
@@ -40,6 +42,13 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffle_join(spark, as_if_large
     assert_same_rows(joined, rows.join(lookup.table, "k", "left").select("row_id", "k", "n"))
 
 
+def test_hot_keys_among_unique_ones_get_pieces_in_proportion_to_their_share(spark):
+    n_rows, n_pieces = 3_000_000, PIECES_PER_PARTITION * shuffle_partitions(spark)
+    key = F.when(F.col("id") % 3 == 0, None).when(F.col("id") < n_rows // 8, -1).otherwise(F.col("id"))
+    found = sorted(n_salts for _, n_salts in hot_keys(spark.range(n_rows), [key], n_rows).collect())
+    assert found == pytest.approx([n_pieces / 12, n_pieces / 3], abs=2)
+
+
 def test_few_rows_meet_a_large_lookup_without_any_shuffle(spark):
     rows = rows_with_hot_key(spark, None)
     lookup, batch = Lookup.store(rows.groupBy("k").count(), "k"), rows.where("row_id < 40")
