@@ -1,13 +1,17 @@
 """Follow a cross-validation that runs elsewhere, through the predictions that it logs."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.columns import FOLD, LABEL, MODEL, PREDICTION, ROW_ID, SEED
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.metrics import rmse
 from shelfcast.plans.blending import labelled_rows
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.store import Store
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_stream, upsert_into_table
 
@@ -19,12 +23,33 @@ def stream_fold_errors(
 
     A copy of an entry may arrive at any later time, so the key of every counted entry stays in the
     stream's state. Entries without a label or a prediction are dropped before they get that far.
+    The labels are read once, when the stream starts.
     """
     fit = [MODEL, SEED, FOLD]
     entries = read_stream(spark, data_dir, "fold_predictions", pace).dropna(subset=PREDICTION)
-    labelled = _thin_out_copies(entries).join(labelled_rows(spark, data_dir).select(ROW_ID, LABEL), ROW_ID)
-    errors = rmse(labelled.dropDuplicates([ROW_ID, *fit]), by=fit)
-    return upsert_into_table(errors, fit, Store.at(spark, output_dir), pace)
+    with ready_to_join(labelled_rows(spark, data_dir).select(ROW_ID, LABEL), ROW_ID) as labels:
+        labelled = _thin_out_copies(entries).join(labels, ROW_ID)
+        errors = rmse(labelled.dropDuplicates([ROW_ID, *fit]), by=fit)
+        return upsert_into_table(errors, fit, Store.at(spark, output_dir), pace)
+
+
+@contextmanager
+def ready_to_join(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A snapshot of a table with a unique key, which batch after batch can join without shuffling it.
+
+    It is broadcast if its measured size allows, and otherwise cached in sorted partitions of the key.
+    """
+    lookup = Lookup.store(table, key)
+    if lookup.is_small:
+        yield F.broadcast(lookup.table)
+        return
+    laid_out = lookup.table.repartition(shuffle_partitions(table.sparkSession), key).sortWithinPartitions(key).persist()
+    try:
+        # Spark knows how a cached table is partitioned only once it is filled.
+        laid_out.count()
+        yield laid_out
+    finally:
+        laid_out.unpersist()
 
 
 def _thin_out_copies(stream: DataFrame) -> DataFrame:

@@ -108,3 +108,15 @@ def test_a_polling_stream_takes_files_in_until_it_is_stopped(spark, tmp_path):
 def test_a_stream_without_any_file_yet_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "train_rows.parquet").mkdir()
     assert lookups.stream_target_table(spark, str(tmp_path)).collect() == []
+
+
+def test_batches_join_large_labels_without_reading_or_shuffling_them_again(spark, tmp_path, as_if_large):
+    spark.range(0, 1000, 7, 2).write.parquet(str(tmp_path / "entries"))
+    entries = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "entries"))
+    with monitoring.ready_to_join(spark.range(500).selectExpr("id", "id / 2 AS label"), "id") as labels:
+        writer = entries.join(labels, "id").writeStream.format("memory").queryName("labelled_entries")
+        query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+        query.awaitTermination()
+        above_labels, is_cached, _ = query._jsq.explainInternal(False).partition("InMemoryTableScan")
+    assert is_cached and above_labels.count("Exchange") == 1 and not labels.is_cached
+    assert sorted(spark.table("labelled_entries").collect()) == [(i, i / 2) for i in range(0, 500, 7)]
