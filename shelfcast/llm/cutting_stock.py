@@ -3,6 +3,7 @@
 The input is a histogram of widths, so the work depends on the capacity and not on the number of pieces.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -21,6 +22,26 @@ class Pattern:
     repeats: int
 
 
+def plan_with_cuts(histogram: Mapping[int, int], capacity: int, max_waste: float) -> tuple[int, list[Pattern]]:
+    """A width at whose multiples pieces are cut, unless they fill a bin, and the patterns for the parts.
+
+    Some widths combine badly, such as those just over half a bin. The width starts as the capacity, which cuts
+    nothing. It drops to a divisor about half as large until at most ``max_waste`` of the bins could be spared.
+    """
+    fewest_bins, widest = -(-sum(width * count for width, count in histogram.items()) // capacity), capacity
+    while True:
+        parts = Counter()
+        for width, count in histogram.items():
+            n_whole, rest = (0, width) if width == capacity else divmod(width, widest)
+            parts[widest] += n_whole * count
+            parts[rest] += count if rest else 0
+        patterns = plan_patterns(+parts, capacity)
+        n_bins = sum(pattern.repeats for pattern in patterns)
+        if n_bins - fewest_bins <= max_waste * n_bins or widest == 1:
+            return widest, patterns
+        widest = next(width for width in range(widest // 2, 0, -1) if capacity % width == 0)
+
+
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly the pieces of the histogram in nearly the fewest bins.
 

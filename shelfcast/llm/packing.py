@@ -1,8 +1,9 @@
 """Packing tokenised documents into training sequences of a fixed length.
 
-A document is cut only where it is longer than a sequence. The histogram of the pieces' lengths makes a
-cutting-stock problem, whose solution says how many sequences hold which combination of lengths. Each piece is
-then ranked among those of its length, and its rank alone tells its sequence.
+A document is cut where it is longer than a sequence, and elsewhere only if whole documents would leave too much
+padding. The histogram of the pieces' lengths makes a cutting-stock problem, whose solution says how many sequences
+hold which combination of lengths. Each piece is then ranked among those of its length, and its rank alone tells
+its sequence.
 """
 
 import os
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import in_slices
 from shelfcast.llm.corpus import document_key, limit_batches
-from shelfcast.llm.cutting_stock import Pattern, plan_patterns
+from shelfcast.llm.cutting_stock import Pattern, plan_with_cuts
 from shelfcast.llm.tokenizing import ID_BYTES, Encoder
 from shelfcast.sources import filesystem
 from shelfcast.sources.literal import literal_table
@@ -58,17 +59,19 @@ def pack_documents(
     end_id: int,
     sequence_length: int = 2048,
     granularity: int = 8,
+    max_waste: float = 0.02,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Packing:
     """Tokenise each whole text, append ``end_id``, and pack all tokens into sequences with little padding.
 
     Lengths are planned in steps of ``granularity`` tokens, which keeps the linear program small and costs half a
-    step of padding per document. The tokenizer file is read once, from a local path or from any URI that Spark
-    can reach, and sent to the executors.
+    step of padding per document. If lengths combine so badly that more than ``max_waste`` of the sequences could be
+    spared, pieces are cut at every half of a sequence, or else every quarter, and so on; 1 forbids that.
+    The tokenizer file is read once, from a local path or any URI that Spark can reach, and sent to the executors.
 
-    A null or empty text is the one token ``end_id``. A long one fills whole sequences and leaves one shorter
-    piece. Every row is packed, also a repeated one or one with a null id. Pieces of equal length are ranked by
+    A null or empty text is the one token ``end_id``. A long one fills whole sequences and leaves a shorter
+    rest. Every row is packed, also a repeated one or one with a null id. Pieces of equal length are ranked by
     a hash of id and text, so reruns agree. No other input column is read. No rows give no pieces.
     """
     if granularity < 1 or sequence_length < 1 or sequence_length % granularity:
@@ -80,9 +83,10 @@ def pack_documents(
     pieces = materialize(cut.withColumn("piece_id", F.monotonically_increasing_id()))
 
     width = F.ceil(F.col("length") / granularity).alias("width")
-    ranked = _ranked(pieces.select("piece_id", "length", width, F.xxhash64("draw", "start").alias("draw")))
     histogram = dict(pieces.groupBy(width).count().collect())
-    slots = _slots(spark, plan_patterns(histogram, sequence_length // granularity))
+    widest, patterns = plan_with_cuts(histogram, sequence_length // granularity, max_waste)
+    pieces, slots = _cut_further(pieces, widest * granularity, sequence_length), _slots(spark, patterns)
+    ranked = _ranked(pieces.select("piece_id", "length", width, F.xxhash64("draw", "start").alias("draw")))
 
     fits = F.expr("width = slot_width AND rank >= first_rank AND rank < end_rank")
     sequence = F.expr("first_sequence + (rank - first_rank) div per_sequence")
@@ -124,6 +128,21 @@ def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, end_id: int, length:
     return texts.mapInArrow(cut, _PIECES)
 
 
+def _cut_further(pieces: DataFrame, longest: int, sequence_length: int) -> DataFrame:
+    """``pieces`` with each that does not fill a sequence cut after every ``longest`` tokens."""
+    if longest == sequence_length:
+        return pieces
+    length, skipped = F.col("length"), F.col("skipped")
+    step = F.when(length == sequence_length, length).otherwise(longest)
+    part = {
+        "piece_id": F.col("piece_id") * (sequence_length // longest) + (skipped / longest).cast("bigint"),
+        "start": F.col("start") + skipped,
+        "length": F.least(step, length - skipped),
+        "ids": F.substring("ids", (skipped * ID_BYTES + 1).cast("int"), (step * ID_BYTES).cast("int")),
+    }
+    return pieces.withColumn("skipped", F.explode(F.sequence(F.lit(0), length - 1, step))).withColumns(part)
+
+
 def _ranked(pieces: DataFrame) -> DataFrame:
     """``pieces`` with their ``rank`` from 0 within each ``width``, of which a frequent one spans many partitions.
 

@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import queries
 from shelfcast.llm.corpus import read_documents
-from shelfcast.llm.cutting_stock import best_pattern, plan_patterns, solve_relaxation
+from shelfcast.llm.cutting_stock import best_pattern, plan_patterns, plan_with_cuts, solve_relaxation
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.tokenizing import Encoder
+from tests.llm.support import table
 from tests.support import AS_IF_LARGE, assert_same_rows, session_settings
 
 AWKWARD_PARTS = [*"aZéßİǅΣд漢😀1.,'<! \t\n\v\x1c\x85\xa0 ̸́\0", "'s", "'LL", "word", "<|endoftext|>"]
@@ -52,9 +53,7 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(tokenizer_dir):
     assert Encoder(tokenizer.to_str()).encode(pa.array([text])).to_pylist() == [id_bytes(tokenizer, text)]
 
 
-def test_every_token_of_the_sample_lies_in_one_piece_with_little_padding(spark, larger_sample_dir, tokenizer):
-    pieces = queries.packed_pieces(spark, larger_sample_dir).toPandas()
-    texts = dict(read_documents(spark, larger_sample_dir).select("doc_id", "text").collect())
+def assert_every_token_lies_in_one_piece_with_little_padding(pieces, texts, tokenizer):
     assert set(pieces.doc_id) == set(texts)
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
         ids, ends = id_bytes(tokenizer, texts[doc_id], 1), own.length.cumsum()
@@ -66,6 +65,30 @@ def test_every_token_of_the_sample_lies_in_one_piece_with_little_padding(spark,
     assert pieces.length.sum() / (2048 * (pieces.sequence_id.max() + 1)) > 0.985
 
 
+def test_the_sample_is_packed_without_cutting_what_fits_a_sequence(spark, larger_sample_dir, tokenizer):
+    pieces = queries.packed_pieces(spark, larger_sample_dir).toPandas()
+    texts = dict(read_documents(spark, larger_sample_dir).select("doc_id", "text").collect())
+    assert_every_token_lies_in_one_piece_with_little_padding(pieces, texts, tokenizer)
+    assert not (pieces.start % 2048).any()
+
+
+@pytest.mark.parametrize("n_tokens", [700, 1100, 2048 + 1500])
+def test_lengths_that_combine_badly_are_cut_in_place_of_padded(spark, tokenizer, n_tokens):
+    texts = {i: " ".join(map(str, np.random.default_rng(i).integers(10, size=n_tokens + i % 3))) for i in range(600)}
+    pieces = queries.packing_manifest(table(spark, texts.items())).toPandas()
+    assert_every_token_lies_in_one_piece_with_little_padding(pieces, texts, tokenizer)
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 18), st.integers(1, 10**11)))
+def test_cuts_bring_any_histogram_near_the_fewest_bins(histogram):
+    _, patterns = plan_with_cuts(histogram, 18, 0.02)
+    total = sum(width * count for width, count in histogram.items())
+    assert sum(width * count * p.repeats for p in patterns for width, count in p.pieces.items()) == total
+    assert 0.98 * sum(pattern.repeats for pattern in patterns) <= total / 18 + 1
+    assert plan_with_cuts(histogram, 18, 1) == (18, plan_patterns(histogram, 18))
+
+
 def test_sequences_of_odd_rows_hold_each_rows_tokens(odd_docs, tokenizer, tokenizer_dir):
     packing = pack_documents(odd_docs, f"{tokenizer_dir}/{queries.TOKENIZER_FILE}", end_id=1, sequence_length=128)
     sequences = {row.sequence_id: row for row in packing.sequences(pad_id=7).collect()}
