@@ -32,8 +32,12 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines, and the documents that then have no word. ``n_chars`` is counted anew."""
-    cleaned = remove_boilerplate_lines(docs.select(F.struct("*").dropFields("text").alias("row"), "source", "text"))
+    """Drop each source's boilerplate lines, and the documents that then have no word. ``n_chars`` is counted anew.
+
+    Copies count as one page, so a much copied document stays whole for the next stage, which keeps one of it.
+    """
+    pages = docs.select(F.struct("*").dropFields("text").alias("row"), "source", "text")
+    cleaned = remove_boilerplate_lines(pages, count_copies=False)
     kept = cleaned.where(F.col("text").rlike(WORD)).select("row.*", "text")
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).to(docs.schema.toNullable())
 

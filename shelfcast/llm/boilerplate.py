@@ -17,13 +17,15 @@ def remove_boilerplate_lines(
     site: Column | str = "source",
     max_ratio: float = 0.02,
     min_pages: int = 3,
+    count_copies: bool = True,
     text_col: str = "text",
 ) -> DataFrame:
     """Drop each line that is on more than ``max_ratio`` of its site's pages, and on ``min_pages`` at least.
 
     ``site`` is a column or an expression such as ``host_of(F.col("url"))``. Lines end at a line feed and are
     compared without the white space around them. A page counts once for a line however often it has it, and
-    blank lines stay. Boilerplate is dropped from every page of the site, the first included.
+    blank lines stay. Boilerplate is dropped from every page of the site, the first included, so a much copied
+    document loses all its lines. To prevent that, turn ``count_copies`` off: pages with the same lines count once.
 
     Every row comes back with the remaining text and ``n_removed_lines``, which replace input columns of those
     names. Each row is a page, also a repeated one and one whose text is null or empty; such a text is unchanged.
@@ -32,8 +34,10 @@ def remove_boilerplate_lines(
     """
     site = F.col(site) if isinstance(site, str) else site
     site_name, listed = unused_name(docs, "site"), unused_name(docs, "boilerplate")
-    by_site = boilerplate_lines(docs.select(site.alias("site"), F.col(text_col).alias("text")), max_ratio, min_pages)
-    lookup = Lookup.store(by_site.toDF(site_name, listed), {site_name: site})
+    digests = F.array_distinct(F.array_compact(F.transform(F.split(text_col, "\n"), _digest)))
+    pages = docs.select(site.alias("site"), digests.alias("digests"))
+    pages = pages if count_copies else materialize(pages.distinct())
+    lookup = Lookup.store(boilerplate_lines(pages, max_ratio, min_pages).toDF(site_name, listed), {site_name: site})
 
     def is_content(digest: Column) -> Column:
         return F.coalesce(F.get(listed, last_at_most(F.col(listed), digest)) != digest, F.lit(True))
@@ -49,15 +53,15 @@ def remove_boilerplate_lines(
 
 
 def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """For each ``site`` that has any, the sorted ``digests`` of the lines that are too frequent in its ``text``.
+    """For each ``site`` that has any, those ``digests`` of its pages' lines that are too frequent, sorted.
 
     However many pages a site has, its list is shorter than the lines of its average page over ``max_ratio``.
     """
     n_pages = Lookup.store(pages.groupBy("site").agg(F.count("*").alias("n_pages")), "site")
-    digests = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _digest)))
-    counts = pages.select("site", F.explode(digests).alias("digest")).groupBy("site", "digest").count()
+    # Ahead of an inner explode, Spark would compute the digests once more just to see whether there are any.
+    counts = pages.select("site", F.explode_outer("digests").alias("digest")).groupBy("site", "digest").count()
     recurring = attach(materialize(counts.where(F.col("count") >= min_pages)), n_pages)
-    frequent = recurring.where(F.col("count") / F.col("n_pages") > max_ratio)
+    frequent = recurring.where(F.isnotnull("digest") & (F.col("count") / F.col("n_pages") > max_ratio))
     return frequent.groupBy("site").agg(F.sort_array(F.collect_list("digest")).alias("digests"))
 
 

@@ -10,6 +10,7 @@ from shelfcast.sources.tables import table_path
 from tests.llm.support import DOCUMENTS, odd_documents, prose, table
 
 BANNER = "the same banner on every page"
+MUCH_COPIED = range(1100, 1120)
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +22,7 @@ def results(spark, sample_dir, tmp_path_factory):
     texts = [original, original, f"{original} more", "1 2 3", BANNER]
     texts += [f"{BANNER}\n{prose(seed, 80, english)}" for seed in (1, 2, 3)]
     planted = [(1000 + i, text, "en", f"src{i}" if i < 3 else "own", len(text)) for i, text in enumerate(texts)]
+    planted += [(doc_id, prose(4, 90, english), "en", "mirror", 0) for doc_id in MUCH_COPIED]
     odd = [(None if doc_id is None else 2000 + doc_id, *rest) for doc_id, *rest in odd_documents()]
     data_dir = str(tmp_path_factory.mktemp("corpus"))
     sample.union(table(spark, planted + odd, DOCUMENTS)).write.parquet(table_path(data_dir, "documents"))
@@ -62,6 +64,10 @@ def test_one_document_of_each_group_of_copies_stays(results):
     assert (kept[2020], kept[2021]) == (1, 2) and len({row.text for row in results["mixing"]}) == kept.total()
 
 
+def test_a_document_that_fills_its_source_with_copies_is_kept_once(results):
+    assert set(ids(results["mixing"])) & set(MUCH_COPIED) == {MUCH_COPIED[0]}
+
+
 def test_the_mix_takes_some_documents_twice_and_none_more_often(results):
     taken = Counter(results["packing"])
     assert {taken[row] for row in results["mixing"]} >= {1, 2} and set(taken) <= set(results["mixing"])

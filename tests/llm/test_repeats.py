@@ -117,6 +117,14 @@ def test_boilerplate_is_relative_to_the_host(spark, as_if_large):
     assert sorted(map(tuple, cleaned), key=str) == sorted([*expected, (None, "", 1), (None, "", 1)], key=str)
 
 
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_a_much_copied_document_is_boilerplate_only_if_copies_count(spark, count_copies):
+    texts = [*["menu\nstory\nits end"] * 30, *(f"menu\nown{i}" for i in range(10)), *["", None] * 3]
+    cleaned = remove_boilerplate_lines(table(spark, enumerate(texts)), site=F.lit("one"), count_copies=count_copies)
+    expected = [*["" if count_copies else "story\nits end"] * 30, *(f"own{i}" for i in range(10)), *["", None] * 3]
+    assert [row.text for row in sorted(cleaned.collect())] == expected
+
+
 def test_of_odd_rows_only_the_line_on_three_pages_of_a_site_goes(odd_docs):
     result = remove_boilerplate_lines(odd_docs.withColumn("original", F.col("text"))).collect()
     assert {row.doc_id: row.text for row in result if row.text != row.original} == {6: "", 7: "", 8: prose(2, 30)}
