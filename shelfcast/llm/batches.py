@@ -18,8 +18,13 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into ``slices`` by their ``text`` column, which bounds the memory for working on them."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], n_bytes))
+    """The batches cut into ``slices`` by their ``text`` column, which bounds the memory for working on them.
+
+    A worker outlives its task, so what Arrow has freed goes back to the system after each batch.
+    """
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(batch["text"], n_bytes))
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str, min_rows: int = 1) -> Iterator[pa.RecordBatch]:

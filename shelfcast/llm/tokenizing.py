@@ -11,7 +11,7 @@ from shelfcast.llm.words import CodedWords
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED = 300_000
+_MAX_REMEMBERED = 150_000
 _MAX_REMEMBERED_LENGTH = 32
 _STEMS_AT_ONCE = 256
 # A word's opening run of Latin or Cyrillic letters, if ASCII punctuation, a digit or nothing follows, and its rest.
