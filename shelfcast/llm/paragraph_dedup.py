@@ -3,6 +3,7 @@
 import re
 import string
 import unicodedata
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import KEY, keyed_texts, later_occurrences, limit_batches
-from shelfcast.llm.spans import cut_out
+from shelfcast.llm.spans import cut_spans, merged
 from shelfcast.sources.scratch import materialize
 
 # What ends a unit. Blank lines belong to the unit before them. A clause ends with its line, or at a punctuation
@@ -23,6 +24,8 @@ SEPARATORS = {
     "clause": re.compile(rf"[{_MARKS}](?<=[^{_MARKS}\n]{{16}}.)(?:[^\w\s]*+\s++|(?<![ -~]))|{_LINE_END}"),
 }
 _DISREGARDED = (string.punctuation + " \t\v\f\r").encode()
+# Keeps the digest of a clause apart from that of a whole line with the same words.
+_CLAUSE_MARK = b"\n"
 
 
 def remove_repeated_units(
@@ -32,8 +35,11 @@ def remove_repeated_units(
 
     Clauses are lines that are cut further at punctuation. They also reveal a passage that was pasted into the
     middle of a line, which whole lines cannot. Units are compared by a 64-bit digest of their ``normalised`` form.
-    The earliest is that in the document of lowest id, and there the topmost. Consecutive repeated units are cut
-    together if they have ``min_words`` words between them. That spares short ones that recur by chance.
+    The earliest is that in the document of lowest id, and there the topmost.
+
+    A repeated paragraph or line is cut however short it is, and ``"clause"`` cuts all that ``"line"`` does. One of
+    punctuation alone is compared as written, and a blank one is no repeat. The repeated clauses of a line that is
+    itself new are cut if their run of repeats has ``min_words`` words. That spares phrases that recur by chance.
 
     Every row comes back with the remaining text, ``removed_spans`` (code points of the original, end exclusive)
     and ``n_removed_chars``, which replace input columns of those names. Null and empty texts come back
@@ -43,20 +49,30 @@ def remove_repeated_units(
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")
     limit_batches(docs.sparkSession)
-    separator = SEPARATORS[unit]
+    with_clauses = unit == "clause"
+    separator = SEPARATORS["line" if with_clauses else unit]
+
+    def digests_of(text: str) -> list[int | None]:
+        """A text's whole lines or paragraphs are numbered first, and its clauses after them."""
+        clauses = _clause_digests(SEPARATORS["clause"].split(text)) if with_clauses else []
+        return _whole_digests(separator.split(text)) + clauses
 
-    def unit_starts(text: str) -> list[int]:
-        return [0, *(found.end() for found in separator.finditer(text))]
+    def spans_of(text: str, stretches: list[dict[str, int]]) -> list[tuple[int, int]]:
+        wholes, places = _unit_spans(separator, text), [stretch["first"] for stretch in stretches]
+        spans = wholes + (_unit_spans(SEPARATORS["clause"], text) if with_clauses else [])
+        runs = merged(spans[place] for place in places)
+        long_runs = [(start, end) for start, end in runs if len(text[start:end].split(None, min_words)) >= min_words]
+        return merged([*long_runs, *(spans[place] for place in places if place < len(wholes))])
 
     @F.arrow_udf("array<bigint>")
     def digests(texts: pa.Array) -> pa.Array:
-        unsigned = [_digests(separator.split(text)) if text else [] for text in texts.to_pylist()]
+        unsigned = [digests_of(text) if text else [] for text in texts.to_pylist()]
         return pa.array(unsigned, pa.list_(pa.uint64())).view(pa.list_(pa.int64()))
 
     digested = materialize(keyed_texts(docs, id_col, text_col).select(KEY, digests("text").alias("digests")))
-    units = digested.select(KEY, F.posexplode("digests").alias("first", "digest"))
+    units = digested.select(KEY, F.posexplode("digests").alias("first", "digest")).where(F.isnotnull("digest"))
     repeats = later_occurrences(units, ["digest"], "first").withColumn("end", F.col("first") + 1)
-    return cut_out(docs, repeats, unit_starts, id_col=id_col, text_col=text_col, min_words=min_words)
+    return cut_spans(docs, repeats, spans_of, id_col=id_col, text_col=text_col)
 
 
 def normalised(lines: str) -> list[bytes]:
@@ -64,6 +80,19 @@ def normalised(lines: str) -> list[bytes]:
     return unicodedata.normalize("NFKC", lines).casefold().encode().translate(None, _DISREGARDED).split(b"\n")
 
 
-def _digests(units: list[str]) -> list[int]:
+def _unit_spans(separator: re.Pattern[str], text: str) -> list[tuple[int, int]]:
+    return list(pairwise([0, *(found.end() for found in separator.finditer(text)), len(text)]))
+
+
+def _whole_digests(units: list[str]) -> list[int | None]:
+    forms = (form or "".join(unit.split()).encode() for unit, form in zip(units, _forms(units)))
+    return [xxhash.xxh3_64_intdigest(form) if form else None for form in forms]
+
+
+def _clause_digests(clauses: list[str]) -> list[int]:
+    return [xxhash.xxh3_64_intdigest(_CLAUSE_MARK + form) for form in _forms(clauses)]
+
+
+def _forms(units: list[str]) -> list[bytes]:
     """Normalising a text's units together, one to a line, is several times faster than one by one."""
-    return list(map(xxhash.xxh3_64_intdigest, normalised("\n".join([unit.replace("\n", " ") for unit in units]))))
+    return normalised("\n".join([unit.replace("\n", " ") for unit in units]))

@@ -29,7 +29,7 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines and clauses that occur earlier, and where those were."""
+    """Each document without the lines and the long runs of clauses that occur earlier, and where those were."""
     return remove_repeated_units(read_documents(spark, data_dir).select("doc_id", "text"))
 
 

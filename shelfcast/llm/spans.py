@@ -13,26 +13,34 @@ _ADDED = "removed_spans array<struct<start: bigint, end: bigint>>, n_removed_cha
 
 
 def cut_out(
+    docs: DataFrame, repeats: DataFrame, unit_starts: Callable[[str], list[int]], *, id_col: str, text_col: str
+) -> DataFrame:
+    """``docs`` without the units from ``first`` up to ``end`` that ``repeats`` lists under their ``key``.
+
+    Units, such as words or lines, are numbered from 0. Each begins where ``unit_starts`` says and reaches
+    to the next. Stretches that touch are merged. Adds the columns that ``cut_spans`` does.
+    """
+
+    def spans_of(text: str, stretches: list[dict[str, int]]) -> list[tuple[int, int]]:
+        bounds = [*unit_starts(text), len(text)]
+        return merged((bounds[stretch["first"]], bounds[stretch["end"]]) for stretch in stretches)
+
+    return cut_spans(docs, repeats, spans_of, id_col=id_col, text_col=text_col)
+
+
+def cut_spans(
     docs: DataFrame,
     repeats: DataFrame,
-    unit_starts: Callable[[str], list[int]],
+    spans_of: Callable[[str, list[dict[str, int]]], list[tuple[int, int]]],
     *,
     id_col: str,
     text_col: str,
-    min_words: int = 0,
 ) -> DataFrame:
-    """``docs`` without the units from ``first`` up to ``end`` that ``repeats`` lists under their ``key``.
+    """``docs`` without the ordered, disjoint spans that ``spans_of`` makes of a text and its stretches in ``repeats``.
 
-    Units, such as words or lines, are numbered from 0. Each begins where ``unit_starts`` says and reaches
-    to the next. Stretches that touch are merged, and one with fewer than ``min_words`` words is left in place.
     Adds ``removed_spans``, half-open ranges of code points in the original text, and ``n_removed_chars``.
     """
 
-    def spans_of(text: str, stretches: list[dict[str, int]]) -> list[tuple[int, int]]:
-        bounds = [*unit_starts(text), len(text)]
-        merged = _merged((bounds[stretch["first"]], bounds[stretch["end"]]) for stretch in stretches)
-        return [(start, end) for start, end in merged if len(text[start:end].split(None, min_words)) >= min_words]
-
     @F.arrow_udf(f"`{text_col}` string, {_ADDED}")
     def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
         remains, removed = texts.to_pylist(), [[]] * len(texts)
@@ -50,14 +58,15 @@ def cut_out(
     return with_fields(marked, cut(text_col, name)).drop(name)
 
 
-def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
-    merged: list[list[int]] = []
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that touch or overlap made one."""
+    runs: list[tuple[int, int]] = []
     for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:
-            merged.append([start, end])
-    return merged
+            runs.append((start, end))
+    return runs
 
 
 def _without(text: str, spans: list[tuple[int, int]]) -> str:

@@ -75,10 +75,29 @@ def test_only_the_earliest_occurrence_of_each_line_stays(spark, as_if_large):
     assert remaining_texts(remove_repeated_units(table(spark, rows), unit="line", min_words=0), rows) == expected
 
 
-def test_short_repeated_lines_go_only_as_part_of_a_longer_run(spark):
+def test_short_repeated_lines_go_alone_and_as_part_of_a_longer_run(spark):
     rows = [(1, "a b c\nd e f\n"), (2, "a b c\nown"), (3, "😀 own\nA,  b C!\n\nｄ e f\r\nend")]
     remains = remaining_texts(remove_repeated_units(table(spark, rows), min_words=5), rows)
-    assert remains == {**dict(rows), 3: "😀 own\nend"}
+    assert remains == {**dict(rows), 2: "own", 3: "😀 own\nend"}
+
+
+@pytest.mark.parametrize(("unit", "gap"), [("clause", "\n"), ("line", "\n"), ("paragraph", "\n\n")])
+def test_a_whole_repeat_goes_however_short_it_is(spark, unit, gap):
+    rows = [(1, "read on"), (2, "read on"), (3, gap.join(["left", "Read on!", "right", "left"]))]
+    remains = remaining_texts(remove_repeated_units(table(spark, rows), unit=unit), rows)
+    assert remains == {1: "read on", 2: "", 3: f"left{gap}right{gap}"}
+
+
+def test_a_short_clause_stays_in_a_new_line_and_punctuation_hides_no_repeated_line(spark):
+    one, two = prose(1, 5), prose(2, 5)
+    rows = [(1, f"{one}, {two}"), (2, f"{one}, own"), (3, f"{one} {two}\nend"), (4, two), (5, two)]
+    assert remaining_texts(remove_repeated_units(table(spark, rows)), rows) == {**dict(rows), 3: "end", 5: ""}
+
+
+def test_lines_of_punctuation_are_compared_as_written_and_blank_ones_stay(spark):
+    rows = [(1, "\none\n---\n"), (2, "\ntwo\n***\n"), (3, "\nsix\n---\n")]
+    found = {row.doc_id: row.removed_spans for row in remove_repeated_units(table(spark, rows)).collect()}
+    assert found == {1: [], 2: [], 3: [(5, 9)]}
 
 
 @pytest.mark.parametrize("mark", [", ", '." ', "。"])
