@@ -1,11 +1,11 @@
 """The main text of web pages, by wrappers that are induced from the pages of each host."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,11 +14,13 @@ from shelfcast.llm.batches import whole_groups
 from shelfcast.llm.corpus import limit_batches
 from shelfcast.llm.dom import parse, without_furniture
 from shelfcast.llm.expressions import host_of, or_empty
-from shelfcast.llm.wrapper import Wrapper
-from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.llm.wrapper import CONSTANT_SHARE, MIN_STORIES_AMID_CONTENT, Sighting, Wrapper, sightings
+from shelfcast.operators.lookup import Lookup, attach, rows_with_keys
+from shelfcast.sources.scratch import materialize
 
 # Towards the size of a cohort, a page counts once more for every so many bytes.
 _BYTES_PER_PLACE = 128 << 10
+_SIGHTINGS = "host bigint, cohort bigint, slot bigint, text bigint, story bigint, needs_many boolean"
 
 
 def extract_main_text(
@@ -29,8 +31,9 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out.
     Character references are decoded, white space in a block becomes one space, and an empty line parts blocks.
 
-    A host's pages are dealt by a hash into cohorts of up to about ``cohort_size``, and each cohort
-    induces a wrapper from all its pages. So every page is parsed once, and a huge host is many small tasks.
+    A host's pages are dealt by a hash into cohorts of up to about ``cohort_size``, and each cohort aligns
+    all its pages into a wrapper, so a huge host is many small tasks. Which texts are constant is counted over
+    the whole host. For that, the pages of a host with several cohorts are parsed once more, where they lie.
 
     Null or empty HTML gives an empty text, and a long page is read whole. Pages without a host are aligned with
     each other. Repeated rows and other copies count once towards a wrapper, and each gets the text. Of equally
@@ -45,24 +48,55 @@ def extract_main_text(
     places = F.sum(1 + F.floor(F.octet_length("html") / _BYTES_PER_PLACE))
     sizes = hosted.groupBy("host").agg(F.ceil(places / cohort_size).alias("n_cohorts"))
     sized = attach(hosted, Lookup.store(sizes.where("n_cohorts > 1"), "host"))
-    cohort = F.xxhash64("host", F.pmod("draw", "n_cohorts"))
-    cohorts = sized.select(cohort.alias("cohort"), "html", "row").repartition("cohort")
+    dealt = sized.withColumn("cohort", F.xxhash64("host", F.pmod("draw", "n_cohorts")))
+
+    is_split = F.isnotnull("n_cohorts")
+    of_split_hosts = dealt.where(is_split).select(F.xxhash64("host").alias("host"), "cohort", "html")
+    seen = materialize(of_split_hosts.mapInArrow(_sight, _SIGHTINGS))
+    # A cohort's constants travel with its pages, in one more row that has no HTML.
+    constants = _constant_sightings(seen).groupBy("cohort").agg(F.collect_set("text").alias("constants"))
+    members = dealt.select("cohort", is_split.alias("is_split"), "html", "row")
+    cohorts = members.unionByName(constants, allowMissingColumns=True).repartition("cohort")
 
     schema = StructType([hosted.schema["row"], StructField("text", StringType())])
     extracted = cohorts.sortWithinPartitions("cohort", "html").mapInArrow(_extract, schema)
     return extracted.select("row.*", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def main_texts(htmls: list[str]) -> list[str]:
-    """The article of each of some pages of one site."""
+def main_texts(htmls: list[str], site_constants: Set[int] | None = None) -> list[str]:
+    """The article of each of some pages of one site. ``site_constants`` is as for a ``Wrapper``."""
     trees = {html: without_furniture(parse(html)) for html in dict.fromkeys(htmls)}
-    wrapper = Wrapper(list(trees.values()))
+    wrapper = Wrapper(list(trees.values()), site_constants)
     texts = {html: "\n\n".join(wrapper.content(tree)) for html, tree in trees.items()}
     return [texts[html] for html in htmls]
 
 
+def _sight(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = (without_furniture(parse(html)) for html in batch["html"].to_pylist())
+        if found := [(row, *sighting) for row, page in enumerate(pages) for sighting in sightings(page)]:
+            rows, *fields = map(pa.array, zip(*found))
+            origins = {name: batch[name].take(rows) for name in ("host", "cohort")}
+            yield pa.record_batch(origins | dict(zip(Sighting._fields, fields)))
+
+
+def _constant_sightings(seen: DataFrame) -> DataFrame:
+    """The sightings of texts that are constant over their host. A story counts once, in however many cohorts."""
+    slot, n_stories, n_seen = ["host", "slot"], F.count_distinct("story"), F.count("*")
+    slots = Lookup.learn(seen, slot, slot_stories=n_stories, slot_seen=n_seen, needs_many=F.bool_or("needs_many"))
+    texts = seen.groupBy(*slot, "text").agg(n_stories.alias("n_stories"), n_seen.alias("n_seen"))
+    recurring = attach(materialize(texts.where("n_stories > 1")), slots)
+    usual = recurring.where(F.col("n_stories") >= CONSTANT_SHARE * F.col("slot_stories"))
+    judged = usual.withColumn("varies", F.sum("n_seen").over(Window.partitionBy(*slot)) < F.col("slot_seen"))
+    is_proven = (F.col("slot_stories") >= MIN_STORIES_AMID_CONTENT) | ~(F.col("varies") | F.col("needs_many"))
+    return rows_with_keys(seen, judged.where(is_proven).select(*slot, "text"))
+
+
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "cohort", min_rows=32):
-        cohorts = groupby(zip(batch["cohort"].to_pylist(), batch["html"].to_pylist()), itemgetter(0))
-        texts = [text for _, cohort in cohorts for text in main_texts([html for _, html in cohort])]
-        yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, batch["html"].type)})
+        pages, notes, texts = batch.filter(batch["html"].is_valid()), batch.filter(batch["html"].is_null()), []
+        constants = dict(zip(notes["cohort"].to_pylist(), notes["constants"].to_pylist()))
+        members = zip(*(pages[name].to_pylist() for name in ("cohort", "is_split", "html")))
+        for (cohort, is_split), group in groupby(members, itemgetter(0, 1)):
+            texts += main_texts([html for *_, html in group], set(constants.get(cohort, ())) if is_split else None)
+        yield pa.record_batch({"row": pages["row"], "text": pa.array(texts, batch["html"].type)})

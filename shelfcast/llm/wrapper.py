@@ -7,6 +7,10 @@ links and signed records, less any boxes that the template sets into it.
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Set
+from typing import NamedTuple
+
+import xxhash
 
 from shelfcast.llm.dom import TEXT, Node
 from shelfcast.llm.tree_matching import Slot, template_of
@@ -25,10 +29,25 @@ _CONTAINERS = ("article", "body", "div", "main", "section", "td")
 _COUNT_BESIDE_WORD = re.compile(r"(?<=[^\W\d] )\d+|\d+(?= [^\W\d])")
 
 
+class Sighting(NamedTuple):
+    """A story has a text in a slot. These are digests that agree all over a site, and ``text`` covers the slot too.
+
+    With ``needs_many``, the slot takes ``MIN_STORIES_AMID_CONTENT`` stories even if none of its texts varies.
+    """
+
+    slot: int
+    text: int
+    story: int
+    needs_many: bool
+
+
 class Wrapper:
-    """The template of some pages of one site. With a single page, markup and text mass alone decide."""
+    """The template of some pages of one site. With a single page, markup and text mass alone decide.
 
-    def __init__(self, pages: list[Node]):
+    If the site has further pages, ``site_constants`` tells which texts are constant by the ``sightings`` of them all.
+    """
+
+    def __init__(self, pages: list[Node], site_constants: Set[int] | None = None):
         self._story_of: dict[Node, int] = {}
         self._slot_of: dict[Node, Slot] = {}
         self._template_text: set[Node] = set()
@@ -38,7 +57,9 @@ class Wrapper:
         self._mean_mass: dict[Slot, float] = {}
         for page in pages:
             self._story_of |= dict.fromkeys(page.walk(), _story(page))
-        self._classify(template_of(pages), in_record=False)
+        template = template_of(pages)
+        self._constant_text = self._constant_blocks(template, pages, site_constants)
+        self._classify(template, in_record=False)
 
     def content(self, page: Node) -> list[str]:
         """The blocks of the article on one of the pages. Signed records at its end are readers' comments."""
@@ -92,10 +113,10 @@ class Wrapper:
             self._classify(child, in_record)
         self._slot_of |= dict.fromkeys(slot.nodes, slot)
         if slot.label == TEXT:
-            fixed, weight = self._fixed_texts(slot.nodes), _RECORD_WEIGHT if in_record else 1
+            is_menu, weight = _is_menu(slot.nodes), _RECORD_WEIGHT if in_record else 1
             self._record_text.update(slot.nodes if in_record else ())
             for node in slot.nodes:
-                if node.text in fixed:
+                if is_menu or node in self._constant_text:
                     self._template_text.add(node)
                 else:
                     self._mass[_container(node)] += weight * (len(node.text) - node.link_chars)
@@ -114,11 +135,21 @@ class Wrapper:
         has_headline = any(block.parent.tag == "h1" for blocks in texts for block in blocks)
         return not has_headline and max(*captions.values(), n_rotating) >= max(3, CONSTANT_SHARE * len(texts))
 
+    def _constant_blocks(self, template: Slot, pages: list[Node], site_constants: Set[int] | None) -> set[Node]:
+        """The site's totals decide. Slots of one path, which only alignment can tell apart, are also counted here."""
+        slots, constant = [(slot, path) for slot, path, _ in _text_slots(template)], set()
+        if site_constants is not None:
+            n_slots = Counter(path for _, path in slots)
+            slots = [(slot, path) for slot, path in slots if n_slots[path] > 1]
+        if site_constants:
+            constant = {block for page in pages for block, _, text, _ in _placed_texts(page) if text in site_constants}
+        for slot, _ in slots:
+            fixed = self._fixed_texts(slot.nodes)
+            constant.update(block for block in slot.nodes if block.text in fixed)
+        return constant
+
     def _fixed_texts(self, blocks: list[Node]) -> set[str]:
-        """Of the texts in one slot, those that are constant; all of them if the slot is mostly links."""
-        is_menu = sum(block.link_chars for block in blocks) > MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
-        if is_menu and blocks[0].parent.tag != "h1":
-            return {block.text for block in blocks}
+        """Of the texts in one slot, those that are constant on these pages."""
         stories_with = Counter(text for _, text in {(self._story_of[block], block.text) for block in blocks})
         n_stories = len({self._story_of[block] for block in blocks})
         constant = {text for text, n in stories_with.items() if n >= max(2, CONSTANT_SHARE * n_stories)}
@@ -126,11 +157,59 @@ class Wrapper:
         return set() if is_amid_content and n_stories < MIN_STORIES_AMID_CONTENT else constant
 
 
+def sightings(page: Node) -> set[Sighting]:
+    """What a page adds to the totals of its site. It depends on no other page."""
+    story = _story(page)
+    return {Sighting(slot, text, story, needs_many) for _, slot, text, needs_many in _placed_texts(page)}
+
+
+def _placed_texts(page: Node) -> Iterator[tuple[Node, int, int, bool]]:
+    """Each block with the ``slot``, ``text`` and ``needs_many`` of a sighting, once for each of its two paths."""
+    for slot, path, exact_path in _text_slots(Slot.of(page)):
+        is_in_article = _container(slot.nodes[0]).tag == "article"
+        for name in {path, exact_path}:
+            for block in slot.nodes:
+                yield block, name, _digest(f"{name} {block.text}"), is_in_article or name != path
+
+
+def _text_slots(slot: Slot, path: int = 0, exact_path: int = 0) -> Iterator[tuple[Slot, int, int]]:
+    """The slots of text below one, each with the digests of two paths to it.
+
+    The first has only labels, so an optional element does not shift it. The exact one tells namesakes apart, by
+    their rank and, for unnamed ``div`` elements, by the label ahead of them.
+    """
+    if slot.label == TEXT:
+        yield slot, path, exact_path
+        return
+    n_namesakes, ranks, ahead = Counter(child.label for child in slot.children), {}, ""
+    for child in slot.children:
+        step = label = child.label
+        ranks[label] = ranks.get(label, 0) + 1
+        if n_namesakes[label] > 1:
+            step += f" {ranks[label]}/{n_namesakes[label]}"
+        if label == "div":
+            step += f" {ahead}"
+        else:
+            ahead = label
+        yield from _text_slots(child, _digest(f"{path} {label}"), _digest(f"{exact_path} {step}"))
+
+
+def _digest(text: str) -> int:
+    """A hash that fits a ``bigint`` and is the same in every process."""
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def _is_menu(blocks: list[Node]) -> bool:
+    """Whether the texts in one slot are mostly links, and no headlines."""
+    is_linked = sum(block.link_chars for block in blocks) > MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
+    return is_linked and blocks[0].parent.tag != "h1"
+
+
 def _story(page: Node) -> int:
     """A hash of the text under the page's headline, or else of all its text. Copies so count as one page."""
     headline = next((node for node in page.walk() if node.tag == "h1"), page)
     text = "\n".join(node.text for node in _container(headline).walk())
-    return hash(text if len(text) >= MIN_STORY_CHARS else "\n".join(node.text for node in page.walk()))
+    return _digest(text if len(text) >= MIN_STORY_CHARS else "\n".join(node.text for node in page.walk()))
 
 
 def _holds_signed_records(slot: Slot) -> bool:
