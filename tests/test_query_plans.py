@@ -17,6 +17,12 @@ def n_shuffles(plan: str) -> int:
     return len(re.findall(r"[-+] Exchange ", plan))
 
 
+def longest_generated_method(df, capsys) -> int:
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.select("*").explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
@@ -77,3 +83,7 @@ def test_a_small_load_of_updates_filters_the_stored_table_before_any_shuffle(spa
         plan = final_plan(table.changes(read_table(spark, sample_dir, "train_updates")))
     above_stored_table = plan.partition("FileScan parquet [row_id")[0]
     assert above_stored_table.rindex("BroadcastHashJoin") > above_stored_table.rindex("Exchange hashpartitioning")
+
+
+def test_the_jvm_can_compile_the_joins_of_the_feature_table(spark, sample_dir, capsys):
+    assert longest_generated_method(feature_table(all_rows(spark, sample_dir)), capsys) < 8000
