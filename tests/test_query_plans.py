@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from shelfcast.operators.scaling import Scale, apply_scales, scaled_features
 from shelfcast.plans import audit, blending, feature_groups, feature_lookups, repair, validation
 from shelfcast.plans.corrections import TrainingTable
 from shelfcast.plans.definitions import all_rows
 from shelfcast.plans.features import feature_table
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan, session_settings
@@ -87,3 +89,11 @@ def test_a_small_load_of_updates_filters_the_stored_table_before_any_shuffle(spa
 
 def test_the_jvm_can_compile_the_joins_of_the_feature_table(spark, sample_dir, capsys):
     assert longest_generated_method(feature_table(all_rows(spark, sample_dir)), capsys) < 8000
+
+
+def test_the_jvm_can_compile_the_scaling_of_a_wide_table(spark, capsys):
+    scales = {f"c{place}": Scale(1.0, 2.0, 4.0) for place in range(58)}
+    table = materialize(spark.range(1).selectExpr("id", *(f"double(id) AS {name}" for name in scales)))
+    matrix = scaled_features(table, scales, keep=["id"])
+    assert matrix.collect() == [(0, [-0.5] * 58)]
+    assert all(longest_generated_method(df, capsys) < 8000 for df in (matrix, apply_scales(table, scales)))
