@@ -282,3 +282,16 @@ def test_the_network_keeps_its_best_epoch(fitting_and_held_out):
     stopped_there = replace(restless, max_epochs=best_epoch).fit(*fitting_and_held_out, seed=1)
     np.testing.assert_array_equal(model.weights, stopped_there.weights)
     assert math.isfinite(held_out_error(model, fitting_and_held_out[1]))
+
+
+def test_the_network_trains_no_epoch_beyond_the_last(fitting_and_held_out, monkeypatch):
+    tallies, add_up = [], neural._add_up
+
+    def watched(parts, count):
+        tallies.append(add_up(parts, count))
+        return tallies[-1]
+
+    monkeypatch.setattr(neural, "_add_up", watched)
+    model = NeuralRegressor(hidden=(8,), max_epochs=2, rows_per_shard=600).fit(*fitting_and_held_out, seed=1)
+    assert [tally["n_fitted"] > 0 for tally in tallies] == [True, True, False]
+    assert tallies[0]["n_checked"] == tallies[2]["n_checked"] > 0 and model.facts["best_epoch"] == 2
