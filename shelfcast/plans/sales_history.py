@@ -106,7 +106,7 @@ def encoding_strength_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of the twelve encodings alone predicts held-out sales, against always guessing the prior."""
     train, keys = with_encoding_fold(with_category(training_rows(spark, data_dir))), encoding_keys()
     prior, prior_rmse = train.agg(F.avg(SALES), F.stddev_pop(SALES)).first()
-    errors = with_every_key_name(encoding.encoding_errors(train, keys, SALES, FOLD, prior, SMOOTHING), keys)
+    errors = with_every_key_name(encoding.encoding_errors(train, keys, SALES, FOLD, N_FOLDS, prior, SMOOTHING), keys)
     return errors.fillna(0, ["n_rows", "n_fallback"]).select(
         F.concat(KEY_NAME, F.lit("_te")).alias("feature_name"),
         "n_rows",

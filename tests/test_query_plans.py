@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfcast.operators.scaling import Scale, apply_scales, scaled_features
-from shelfcast.plans import audit, blending, feature_groups, feature_lookups, repair, validation
+from shelfcast.plans import audit, blending, feature_groups, feature_lookups, repair, sales_history, validation
 from shelfcast.plans.corrections import TrainingTable
 from shelfcast.plans.definitions import all_rows
 from shelfcast.plans.features import feature_table
@@ -97,3 +97,8 @@ def test_the_jvm_can_compile_the_scaling_of_a_wide_table(spark, capsys):
     matrix = scaled_features(table, scales, keep=["id"])
     assert matrix.collect() == [(0, [-0.5] * 58)]
     assert all(longest_generated_method(df, capsys) < 8000 for df in (matrix, apply_scales(table, scales)))
+
+
+def test_encodings_are_compared_without_sorting_their_values(spark, sample_dir, as_if_large):
+    plan = final_plan(sales_history.encoding_strength_report(spark, sample_dir))
+    assert "Window" not in plan and len(re.findall(r"Exchange hashpartitioning\(.*key_value", plan)) == 1
