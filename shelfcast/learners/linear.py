@@ -10,10 +10,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FEATURES, FOLD, LABEL, PREDICTION, SEED
+from shelfcast.columns import FOLD, LABEL, PREDICTION, SEED
 from shelfcast.learners.base import Learner, Model
 from shelfcast.learners.splits import RepeatedKFold, Split
 from shelfcast.operators.moments import LinearFunction, Moments, moments_by, moments_of
+from shelfcast.operators.vectors import feature_array
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class LinearModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """``df`` with ``prediction``."""
-        return df.withColumn(PREDICTION, self.function(_features(len(self.function.coefficients))))
+        return df.withColumn(PREDICTION, self.function(_features(df, len(self.function.coefficients))))
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class LeastSquares(Learner):
 
     def fit(self, fitting: DataFrame, held_out: DataFrame, seed: int) -> LinearModel:
         """The exact solution, from one aggregation."""
-        return LinearModel(moments_of(fitting, _features(self.n_features), LABEL).fit(self.penalty))
+        return LinearModel(moments_of(fitting, _features(fitting, self.n_features), LABEL).fit(self.penalty))
 
     def fit_splits(self, rows: DataFrame, folds: RepeatedKFold) -> dict[Split, Model]:
         """The exact solutions of all splits, still from one aggregation."""
@@ -56,12 +57,12 @@ def penalty_scores(rows: DataFrame, n_features: int, penalties: Sequence[float],
     return [fmean(held_out.rmse(fitting.fit(penalty)) for fitting, held_out in pairs) for penalty in penalties]
 
 
-def _features(n_features: int) -> list[Column]:
-    return [F.col(FEATURES)[index] for index in range(n_features)]
+def _features(df: DataFrame, n_features: int) -> list[Column]:
+    return [feature_array(df)[index] for index in range(n_features)]
 
 
 def _moments_by_fold(folded: DataFrame, n_features: int, folds: RepeatedKFold) -> dict[Split, Moments]:
-    found = moments_by(folds.by_split(folded), _features(n_features), LABEL, by=[SEED, FOLD])
+    found = moments_by(folds.by_split(folded), _features(folded, n_features), LABEL, by=[SEED, FOLD])
     return {Split(*key): found[key] for key in sorted(found)}
 
 
